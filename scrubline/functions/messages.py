@@ -37,6 +37,14 @@ def _struct_ddl(fields, type_name: str) -> str:
     return "struct<" + ", ".join(f"`{f}`: {type_name}" for f in fields) + ">"
 
 
+def message_documents(text_payload: Column | str, fields=MESSAGE_FIELDS) -> Column:
+    """The payload read as an array of JSON documents (NULL when the text is
+    not a JSON value list); ``parse_message`` keeps it when it holds exactly
+    one object."""
+    return F.from_json(_as_one_document(_col(text_payload)), "array<" + _struct_ddl(fields, "string") + ">",
+                       JSON_OPTIONS)
+
+
 def parse_message(text_payload: Column | str, fields=MESSAGE_FIELDS) -> Column:
     """Parse decoded payload text as one JSON object with the given fields.
 
@@ -45,8 +53,7 @@ def parse_message(text_payload: Column | str, fields=MESSAGE_FIELDS) -> Column:
     give their value, other JSON values their compact JSON text.  Member
     names are case-sensitive; other members are ignored.
     """
-    arr = F.from_json(_as_one_document(_col(text_payload)), "array<" + _struct_ddl(fields, "string") + ">",
-                      JSON_OPTIONS)
+    arr = message_documents(text_payload, fields)
     return F.when(F.size(arr) == 1, arr[0])
 
 

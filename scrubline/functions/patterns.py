@@ -18,10 +18,14 @@ SPACE_CHARS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
 SPACE_CLASS = "[" + SPACE_CHARS + "]"
-NON_SPACE_RUN = "[^" + SPACE_CHARS + "]+"
 
-# ASCII white space only, as Java's \s (used by the word count's splitter).
-ASCII_SPACE_RUN = r"[ \t\n\x{0b}\f\r]+"
+# The same white space as code points, and as a string for F.translate,
+# which maps each of them to a plain space in one cheap pass.
+SPACE_CODE_POINTS = (
+    list(range(0x09, 0x0E)) + list(range(0x1C, 0x21)) + [0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B)) + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+SPACE_STRING = "".join(chr(c) for c in SPACE_CODE_POINTS)
 
 # Web links: scheme, an optional "www" plus any one character but a line
 # feed, two host labels and plain path segments, optional final slash.

@@ -45,9 +45,15 @@ def remove_digits(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), P.DIGIT_CLASS, "")
 
 
+def spaces_to_blanks(c: Column | str) -> Column:
+    """Map every white-space character to a plain space (one pass)."""
+    return F.translate(_col(c), P.SPACE_STRING, " " * len(P.SPACE_STRING))
+
+
 def whitespace_tokens(c: Column | str) -> Column:
     """Split on runs of (Unicode) white space; blank text gives []."""
-    return F.regexp_extract_all(_col(c), F.lit(P.NON_SPACE_RUN), 0)
+    trimmed = F.trim(spaces_to_blanks(c))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " +"))
 
 
 def strip_whitespace(c: Column | str) -> Column:
@@ -62,10 +68,9 @@ def keep_plain_words(c: Column | str, word: str = P.PLAIN_WORD) -> Column:
     When the first token is dropped and a later one kept, the result starts
     with one space, as the live job's cleaner produces it.
     """
-    c = _col(c)
-    ns = "[^" + P.SPACE_CHARS + "]"
-    kept = F.regexp_extract_all(c, F.lit("(?<!" + ns + ")" + word + "(?!" + ns + ")"), 0)
-    first_kept = c.rlike(r"\A" + P.SPACE_CLASS + "*" + word + "(?:" + P.SPACE_CLASS + r"|\z)")
+    c = spaces_to_blanks(c)
+    kept = F.regexp_extract_all(c, F.lit("(?<![^ ])" + word + "(?![^ ])"), 0)
+    first_kept = c.rlike(r"\A *" + word + r"(?: |\z)")
     joined = F.array_join(kept, " ")
     return F.when(first_kept | (F.size(kept) == 0), joined).otherwise(F.concat(F.lit(" "), joined))
 
@@ -168,9 +173,8 @@ def clean_message_text(c: Column | str, stop_words: Iterable[str]) -> Column:
     x = lowercase(c)
     x = remove_urls(x)
     x = remove_mentions(x)
-    x = F.regexp_replace(x, P.PUNCTUATION_CLASS[:-1] + P.DIGIT_CLASS + "]", "")
-    ns = "[^" + P.SPACE_CHARS + "]"
-    kept = F.regexp_extract_all(x, F.lit("(?<!" + ns + ")[a-z]{3,}(?!" + ns + ")"), 0)
+    x = spaces_to_blanks(F.regexp_replace(x, P.PUNCTUATION_CLASS[:-1] + P.DIGIT_CLASS + "]", ""))
+    kept = F.regexp_extract_all(x, F.lit("(?<![^ ])[a-z]{3,}(?![^ ])"), 0)
     x = apply_abbreviation_rules(F.array_join(kept, " "), _REACHABLE_AFTER_NOISE, "[a-z]")
     tokens = F.split(x, " ")
     if words:

@@ -40,8 +40,7 @@ def clean_messages(df: DataFrame, stop_words: Iterable[str], text_col: str = "te
     """The live job's cleaning as a batch or streaming step: remove noise,
     expand abbreviations, remove stop words, then drop rows whose text is
     NULL or empty.  Other columns pass through unchanged."""
-    return drop_empty_text(with_cleaned_text(df.where(F.col(text_col).isNotNull()), stop_words, text_col),
-                           text_col)
+    return drop_empty_text(with_cleaned_text(df, stop_words, text_col), text_col)
 
 
 def kept_flag(df: DataFrame, stop_words: Iterable[str], text_col: str = "text",

@@ -7,17 +7,23 @@ authors) never concentrate raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.functions import patterns as P
+_ASCII_SPACES = " \t\n\x0b\x0c\r"
+
+
+def ascii_tokens(c: Column | str) -> Column:
+    """Split on runs of ASCII white space only; blank text gives []."""
+    c = F.col(c) if isinstance(c, str) else c
+    trimmed = F.trim(F.translate(c, _ASCII_SPACES, " " * len(_ASCII_SPACES)))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " +"))
 
 
 def tokenize_words(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per word: the text split on runs of ASCII white space only,
     empty pieces dropped.  Unicode spaces do not split."""
-    words = F.regexp_extract_all(F.col(text_col), F.lit(r"[^ \t\n\x{0b}\f\r]+"), 0)
-    return df.where(F.col(text_col).isNotNull()).select(*keep, F.explode(words).alias("word"))
+    return df.where(F.col(text_col).isNotNull()).select(*keep, F.explode(ascii_tokens(text_col)).alias("word"))
 
 
 def space_words(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -51,5 +57,3 @@ def vocabulary_size(df: DataFrame, by: str, text_col: str = "text") -> DataFrame
     return per_word.groupBy(by).agg(F.count(F.lit(1)).alias("distinct_words"),
                                     F.sum("count").alias("total_words"))
 
-
-ASCII_SPACE_RUN = P.ASCII_SPACE_RUN

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from scrubline.functions import patterns as P
 from scrubline.functions.text import whitespace_tokens
+from scrubline.operators.counting import ascii_tokens
 from scrubline.operators.joins import broadcast_if_small
 from scrubline.sources.wordlists import MAX_INLINE_WORDS, collect_word_list
 
@@ -121,5 +122,4 @@ def lemma_words(words: DataFrame, lookup: DataFrame, word_col: str = "word") ->
     lex = broadcast_if_small(lookup.select(F.col("word").alias("_w"), "lemma"))
     joined = words.join(lex, words[word_col] == lex["_w"], "left")
     lemma = F.coalesce("lemma", word_col)
-    pieces = F.regexp_extract_all(lemma, F.lit(r"[^ \t\n\x{0b}\f\r]+"), 0)
-    return joined.select(F.explode(pieces).alias("word"))
+    return joined.select(F.explode(ascii_tokens(lemma)).alias("word"))

@@ -29,8 +29,11 @@ SAMPLE_SEED = 20260601
 
 # ---------------------------------------------------------------- inputs
 
-def raw_records(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "raw_messages")
+def raw_records(spark: SparkSession, tables: str, spread: bool = False) -> DataFrame:
+    """The topic's records.  ``spread`` is for jobs whose per-record text
+    work dominates: a table with few splits is spread over all tasks."""
+    raw = read_table(spark, tables, "raw_messages")
+    return S.spread(raw) if spread else raw
 
 
 def stop_words(spark: SparkSession, tables: str) -> list[str]:
@@ -38,7 +41,7 @@ def stop_words(spark: SparkSession, tables: str) -> list[str]:
 
 
 def messages(spark: SparkSession, tables: str) -> DataFrame:
-    return S.parse_messages(raw_records(spark, tables))
+    return S.parse_messages(raw_records(spark, tables, spread=True))
 
 
 def cleaned(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,7 +51,8 @@ def cleaned(spark: SparkSession, tables: str) -> DataFrame:
 
 def cleaned_with_position(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned messages with topic, partition, offset and ts (repeats kept)."""
-    return cleaning.clean_messages(S.topic_messages(raw_records(spark, tables)), stop_words(spark, tables))
+    return cleaning.clean_messages(S.topic_messages(raw_records(spark, tables, spread=True)),
+                                   stop_words(spark, tables))
 
 
 def backfill_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -150,7 +154,7 @@ def clean_text(spark, tables):
 
 def clean_documents(spark, tables):
     """The live job's cleaning over the documents table."""
-    docs = read_table(spark, tables, "documents").select(
+    docs = S.spread(read_table(spark, tables, "documents")).select(
         F.col("doc_id").cast("string").alias("author_id"), "text")
     return cleaning.clean_messages(docs, stop_words(spark, tables))
 
@@ -187,13 +191,13 @@ def add_record_id(spark, tables):
 def quarantine_bad_messages(spark, tables):
     """Write failing records with their reason to a quarantine folder."""
     out = new_work_dir(spark, "quarantine")
-    records.quarantine(raw_records(spark, tables)).write.mode("overwrite").parquet(out)
+    records.quarantine(raw_records(spark, tables, spread=True)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def payload_validation_report(spark, tables):
     """Records per validation outcome."""
-    return records.validation_report(raw_records(spark, tables))
+    return records.validation_report(raw_records(spark, tables, spread=True))
 
 
 # ------------------------------------------------------------ counting
@@ -236,7 +240,7 @@ def author_vocabulary_size(spark, tables):
 
 
 def _flagged(spark, tables, with_position=False):
-    src = S.topic_messages(raw_records(spark, tables)) if with_position else messages(spark, tables)
+    src = S.topic_messages(raw_records(spark, tables, spread=True)) if with_position else messages(spark, tables)
     return cleaning.kept_flag(src, stop_words(spark, tables))
 
 
@@ -285,8 +289,8 @@ def noise_counts_per_author(spark, tables):
     """Per author: messages, links and mentions the cleaner removes."""
     m = messages(spark, tables).where(F.col("text").isNotNull())
     low = T.lowercase(F.col("text"))
-    urls = F.size(F.regexp_extract_all(low, F.lit(P.URL_PATTERN), 0))
-    mentions = F.size(F.regexp_extract_all(T.remove_urls(low), F.lit(P.MENTION_PATTERN), 0))
+    urls = F.regexp_count(low, F.lit(P.URL_PATTERN))
+    mentions = F.regexp_count(T.remove_urls(low), F.lit(P.MENTION_PATTERN))
     per = m.select("author_id", urls.alias("u"), mentions.alias("mn"))
     return per.groupBy("author_id").agg(F.count(F.lit(1)).alias("messages"), F.sum("u").alias("urls"),
                                         F.sum("mn").alias("mentions"))
@@ -360,14 +364,18 @@ def sample_cleaned_messages(spark, tables):
     return sketches.bernoulli_sample(rows, "id", 0.01, SAMPLE_SEED)
 
 
+def message_store(spark: SparkSession, tables: str) -> DataFrame:
+    return S.spread(read_table(spark, tables, "message_store"))
+
+
 def reclean_message_store(spark, tables):
     """Today's cleaning over the stored texts."""
-    return store.reclean(read_table(spark, tables, "message_store"), stop_words(spark, tables))
+    return store.reclean(message_store(spark, tables), stop_words(spark, tables))
 
 
 def clean_to_fixed_point(spark, tables):
     """Clean stored texts until a pass changes nothing."""
-    return store.clean_to_fixed_point(read_table(spark, tables, "message_store"), stop_words(spark, tables))
+    return store.clean_to_fixed_point(message_store(spark, tables), stop_words(spark, tables))
 
 
 def store_drift_report(spark, tables):

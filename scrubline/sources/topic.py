@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.functions.messages import parse_payload
+from scrubline.functions.messages import MESSAGE_FIELDS, decode_payload, message_documents
 
 RAW_SCHEMA = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
               "timestamp TIMESTAMP, timestamptype INT")
@@ -49,14 +49,28 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.format("kafka").options(**opts).load()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the session's parallelism over
+    that many tasks (a small table in one row group would otherwise be
+    cleaned by one task).  Inputs with enough splits are left as they are."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def _parsed(raw: DataFrame, keep: list[str]) -> DataFrame:
+    # The one-element explode evaluates the JSON reader once per record and
+    # keeps later filters on the parsed fields from being rewritten into a
+    # second copy of the parse below it.
+    docs = raw.select(*keep, F.explode(F.array(message_documents(decode_payload("value")))).alias("_d"))
+    one = F.when(F.size("_d") == 1, F.col("_d")[0])
+    return docs.select(*keep, *[one[f].alias(f) for f in MESSAGE_FIELDS])
+
+
 def parse_messages(raw: DataFrame) -> DataFrame:
     """One row per record: author_id, text parsed leniently from the payload."""
-    m = raw.select(parse_payload("value").alias("m"))
-    return m.select(F.col("m.author_id").alias("author_id"), F.col("m.text").alias("text"))
+    return _parsed(raw, [])
 
 
 def topic_messages(raw: DataFrame) -> DataFrame:
     """One row per record: its position and time beside the parsed message."""
-    m = raw.select(*POSITION, F.col("timestamp").alias("ts"), parse_payload("value").alias("m"))
-    return m.select(*POSITION, "ts", F.col("m.author_id").alias("author_id"),
-                    F.col("m.text").alias("text"))
+    return _parsed(raw.withColumnRenamed("timestamp", "ts"), [*POSITION, "ts"])

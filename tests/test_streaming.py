@@ -117,7 +117,7 @@ def test_author_counts_and_fan_out(spark, scratch):
     src = os.path.join(scratch, "src")
     write_part(spark, src, records(0))
     write_part(spark, src, records(10, 1))
-    p = lambda n: os.path.join(scratch, n)
+    p = lambda n: os.path.join(scratch, n)
     jobs.start_author_counts(stream(spark, src), p("authors"), p("ck1"), STOP).awaitTermination()
     authors = {r["author_id"]: r["kept"] for r in sinks.read_keyed(spark, p("authors"), ["author_id"]).collect()}
     assert authors == {"1": 2, "2": 2, "4": 2, "6": 2, "7": 2}
