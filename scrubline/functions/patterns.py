@@ -48,8 +48,13 @@ NON_ASCII_CLASS = r"[^\x{01}-\x{7e}]"
 
 
 def whole_word(body: str, word_class: str = WORD_CLASS) -> str:
-    """Pattern matching ``body`` only where no word character touches it."""
-    return "(?<!" + word_class + ")" + body + "(?!" + word_class + ")"
+    """Pattern matching ``body`` only where no word character touches it.
+
+    ``body`` starts with one literal letter; the pattern tests that letter
+    first and only then looks behind it, which lets the regex engine skip
+    quickly over positions that cannot match."""
+    first, rest = body[0], body[1:]
+    return first + "(?<!" + word_class + first + ")" + rest + "(?!" + word_class + ")"
 
 
 def word_end(body: str, word_class: str = WORD_CLASS) -> str:
