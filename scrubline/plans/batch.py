@@ -296,6 +296,32 @@ def noise_counts_per_author(spark, tables):
                                         F.sum("mn").alias("mentions"))
 
 
+def cleaning_stage_survival(spark, tables):
+    """How many messages with text are still non-empty after each cleaning
+    stage (remove_noise, then expand_abbreviations, then remove_stop_words),
+    to see which stage empties messages."""
+    words = stop_words(spark, tables)
+    m = messages(spark, tables).where(F.col("text").isNotNull())
+    staged = m.select(F.explode(F.array(T.remove_noise("text"))).alias("s1"))
+    staged = staged.select("s1", F.explode(F.array(T.expand_abbreviations("s1"))).alias("s2"))
+    staged = staged.select("s1", "s2", F.explode(F.array(T.remove_stop_words("s2", words))).alias("s3"))
+    agg = staged.agg(F.count(F.lit(1)).alias("n0"), F.count(F.when(F.col("s1") != "", 1)).alias("n1"),
+                     F.count(F.when(F.col("s2") != "", 1)).alias("n2"),
+                     F.count(F.when(F.col("s3") != "", 1)).alias("n3"))
+    stack = ("stack(4, 0, 'input', n0, 1, 'remove_noise', n1, 2, 'expand_abbreviations', n2, "
+             "3, 'remove_stop_words', n3) as (stage_no, stage, messages)")
+    return agg.selectExpr(stack).select(F.col("stage_no").cast("int"), "stage", F.col("messages").cast("bigint"))
+
+
+def mentioned_accounts(spark, tables):
+    """How often each @handle is mentioned: the matches remove_mentions
+    deletes from the lower-cased, link-free text, counted per handle."""
+    m = messages(spark, tables).where(F.col("text").isNotNull())
+    low = T.remove_urls(T.lowercase(F.col("text")))
+    handles = F.regexp_extract_all(low, F.lit("@(" + P.WORD_CLASS + "+)"), 1)
+    return m.select(F.explode(handles).alias("account")).groupBy("account").agg(F.count(F.lit(1)).alias("count"))
+
+
 # ------------------------------------------------------ record reports
 
 def author_activity_span(spark, tables):

@@ -261,3 +261,19 @@ def test_sketches(spark, case):
     for q, v in rows(batch.approx_text_length_quantiles(spark, folder)):
         assert sum(1 for x in lengths if x <= v) >= (q - 0.005) * k
         assert sum(1 for x in lengths if x >= v) >= (1 - q - 0.005) * k
+
+
+def test_stage_survival_and_mentions(spark, case):
+    folder, m = case
+    got = {r[0]: (r[1], r[2]) for r in rows(batch.cleaning_stage_survival(spark, folder))}
+    texts = [r["text"] for r in m.raw if r["text"] is not None]
+    s1 = [M.remove_noise(t) for t in texts]
+    s2 = [M.expand(t) for t in s1]
+    s3 = [M.remove_stop(t, m.stop) for t in s2]
+    assert got == {0: ("input", len(texts)), 1: ("remove_noise", sum(1 for t in s1 if t)),
+                   2: ("expand_abbreviations", sum(1 for t in s2 if t)),
+                   3: ("remove_stop_words", sum(1 for t in s3 if t))}
+    assert got[3][1] == sum(m.clean_text().values())
+    mentions = keyed(batch.mentioned_accounts(spark, folder))
+    want = Counter(x.group(0)[1:] for t in texts for x in M.MENTION.finditer(M.URL.sub("", t.lower())))
+    assert mentions == dict(want)
