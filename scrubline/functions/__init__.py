@@ -5,6 +5,7 @@ from scrubline.functions.messages import (
     MESSAGE_SCHEMA,
     decode_payload,
     encode_message,
+    key_id,
     parse_message,
     parse_payload,
     record_id,
@@ -31,7 +32,7 @@ from scrubline.functions.text import (
 )
 
 __all__ = [
-    "MESSAGE_FIELDS", "MESSAGE_SCHEMA", "decode_payload", "encode_message", "parse_message", "parse_payload",
+    "MESSAGE_FIELDS", "MESSAGE_SCHEMA", "decode_payload", "encode_message", "key_id", "parse_message", "parse_payload",
     "record_id", "validation_reason", "blank_flag", "clean_message_text", "clean_pass",
     "expand_abbreviations", "filter_stop_word_tokens", "is_blank", "keep_plain_words",
     "lowercase", "remove_digits", "remove_mentions", "remove_noise", "remove_punctuation",

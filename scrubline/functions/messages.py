@@ -75,6 +75,15 @@ def record_id(topic: Column | str = "topic", partition: Column | str = "partitio
                     _col(offset).cast("string"))
 
 
+def key_id(*key_cols: Column | str) -> Column:
+    """Stable id from real key columns (SHA-256 of their values); with no
+    key columns, a random UUID, which is not replay-safe."""
+    if not key_cols:
+        return F.expr("uuid()")
+    parts = [F.coalesce(_col(c).cast("string"), F.lit("\u0000")) for c in key_cols]
+    return F.sha2(F.concat_ws("\u0001", *parts), 256)
+
+
 # Validation outcomes, in the order they are tested.
 REASONS = ("null_payload", "bad_utf8", "not_json", "not_object", "no_text",
            "text_not_string", "no_author")

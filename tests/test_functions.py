@@ -137,3 +137,10 @@ def test_encode_and_id(spark):
         ['{"author_id":"1","text":"hi"}', '{"text":"hi"}', '{"author_id":"1"}', "{}"]
     pos = spark.createDataFrame([("social.posts.raw", 3, 1048576)], "topic string, partition int, offset bigint")
     assert pos.select(MS.record_id()).first()[0] == "social.posts.raw/3/1048576"
+
+
+def test_key_id(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), (None, 1)], "k string, n int")
+    ids = [r[0] for r in df.select(MS.key_id("k", "n")).collect()]
+    assert ids[0] == ids[1] and len(set(ids)) == 3
+    assert len({r[0] for r in df.select(MS.key_id()).collect()}) == 4
