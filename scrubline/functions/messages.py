@@ -91,20 +91,23 @@ REASONS = ("null_payload", "bad_utf8", "not_json", "not_object", "no_text",
 
 def validation_reason(value: Column | str) -> Column:
     """The first validation failure of a binary payload, or NULL when the
-    payload is a usable message."""
+    payload is a usable message.
+
+    A valid payload is read once, as VARIANT documents, which tells the
+    member types apart.  The string reads run only where the VARIANT read
+    failed (invalid JSON, or duplicate keys inside a nested value)."""
     value = _col(value)
     raw = value.cast("string")
     s = F.make_valid_utf8(raw)
     wrapped = _as_one_document(s)
+    typed = F.from_json(wrapped, "array<variant>", JSON_OPTIONS)
     any_doc = F.from_json(wrapped, "array<string>", JSON_OPTIONS)
-    one_doc = F.coalesce(F.size(any_doc) == 1, F.lit(False))
+    one_doc = F.coalesce(F.size(typed) == 1, F.size(any_doc) == 1, F.lit(False))
     is_object = s.rlike(r"\A" + _JSON_SPACE + r"*\{")
-    typed = F.from_json(wrapped, "array<" + _struct_ddl(MESSAGE_FIELDS, "variant") + ">", JSON_OPTIONS)[0]
-    plain = F.from_json(wrapped, "array<" + _struct_ddl(MESSAGE_FIELDS, "string") + ">", JSON_OPTIONS)[0]
-    text_v = typed["text"]
-    author_v = typed["author_id"]
-    # The typed read fails only on duplicate keys inside nested values; the
-    # plain read still tells presence then.
+    doc = typed[0]
+    text_v = F.variant_get(doc, "$.text", "variant")
+    author_v = F.variant_get(doc, "$.author_id", "variant")
+    plain = message_documents(s)[0]
     no_text = F.when(typed.isNull(), plain["text"].isNull()).otherwise(
         text_v.isNull() | F.coalesce(F.is_variant_null(text_v), F.lit(False)))
     text_not_string = F.coalesce(F.schema_of_variant(text_v) != "STRING", F.lit(False))

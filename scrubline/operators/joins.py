@@ -10,10 +10,16 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcasting when it has at most ``max_rows`` rows.
+    """Mark a lookup table for broadcasting when it has at most ``max_rows``
+    rows.
 
-    The check counts at most ``max_rows + 1`` rows.  Beyond the bound the
-    frame is returned unmarked and Spark plans a shuffled join instead.
+    The table is first checkpointed to the shared checkpoint directory, so
+    the size check and the join read it once instead of recomputing it (a
+    lexicon is resolved by an aggregation).  The check counts at most
+    ``max_rows + 1`` rows.  Beyond the bound the table is returned unmarked
+    and Spark plans a shuffled join instead.
     """
+    if not df.isStreaming:
+        df = df.checkpoint()
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
