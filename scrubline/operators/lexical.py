@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from scrubline.functions import patterns as P
 from scrubline.functions.text import whitespace_tokens
 from scrubline.operators.counting import ascii_tokens
-from scrubline.operators.joins import broadcast_if_small
+from scrubline.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from scrubline.sources.wordlists import MAX_INLINE_WORDS, collect_word_list
 
 
@@ -44,9 +44,10 @@ def content_words_column(text: Column, drop_words: Iterable[str]) -> Column:
     return F.concat(F.lit(" "), joined)
 
 
-def tag_words(words: DataFrame, resolved_pos: DataFrame, word_col: str = "word") -> DataFrame:
+def tag_words(words: DataFrame, resolved_pos: DataFrame, word_col: str = "word",
+              max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Add ``tag`` to a frame of words: lexicon tag, or NN when unknown."""
-    lex = broadcast_if_small(resolved_pos.select(F.col("word").alias("_w"), F.col("tag")))
+    lex = broadcast_if_small(resolved_pos.select(F.col("word").alias("_w"), F.col("tag")), max_broadcast_rows)
     out = words.join(lex, words[word_col] == lex["_w"], "left").drop("_w")
     return out.withColumn("tag", F.coalesce("tag", F.lit(P.DEFAULT_TAG)))
 
@@ -101,14 +102,15 @@ def _regroup(words: DataFrame, key_cols: list[str], carry: list[str], entry: Col
             .select(*key_cols, *carry, F.array_join(F.transform("_p", lambda e: e["w"]), sep).alias(text_col)))
 
 
-def lemmatize(df: DataFrame, lookup: DataFrame, key_cols: Sequence[str], text_col: str = "text") -> DataFrame:
+def lemmatize(df: DataFrame, lookup: DataFrame, key_cols: Sequence[str], text_col: str = "text",
+              max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Replace every word by its lemma (``lookup``: word -> lemma), keeping
     order; words without an entry stay.  ``key_cols`` must be a unique key
     of ``df``; when ``df`` is hash-partitioned by it, the regroup adds no
     shuffle."""
     key_cols = list(key_cols)
     others = [c for c in df.columns if c not in key_cols and c != text_col]
-    lex = broadcast_if_small(lookup.select(F.col("word").alias("_w"), "lemma"))
+    lex = broadcast_if_small(lookup.select(F.col("word").alias("_w"), "lemma"), max_broadcast_rows)
     words = _exploded_outer(df, key_cols, text_col, others)
     joined = words.join(lex, words["word"] == lex["_w"], "left")
     entry = F.when(F.col("word").isNotNull(),
@@ -116,10 +118,11 @@ def lemmatize(df: DataFrame, lookup: DataFrame, key_cols: Sequence[str], text_co
     return _regroup(joined, key_cols, others, entry, " ", text_col).select(*df.columns)
 
 
-def lemma_words(words: DataFrame, lookup: DataFrame, word_col: str = "word") -> DataFrame:
+def lemma_words(words: DataFrame, lookup: DataFrame, word_col: str = "word",
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Map a frame of words to the words of their lemmas (a lemma with inner
     ASCII white space gives several words)."""
-    lex = broadcast_if_small(lookup.select(F.col("word").alias("_w"), "lemma"))
+    lex = broadcast_if_small(lookup.select(F.col("word").alias("_w"), "lemma"), max_broadcast_rows)
     joined = words.join(lex, words[word_col] == lex["_w"], "left")
     lemma = F.coalesce("lemma", word_col)
     return joined.select(F.explode(ascii_tokens(lemma)).alias("word"))
