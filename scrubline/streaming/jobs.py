@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scrubline.functions.messages import encode_message, record_id
-from scrubline.operators import cleaning, counting, lexical
+from scrubline.operators import cleaning, counting, lexical, records
 from scrubline.sources.topic import POSITION, parse_messages, topic_messages
 from scrubline.streaming import sinks
 
@@ -143,3 +143,37 @@ def start_windowed_word_count(raw: DataFrame, path: str, checkpoint: str, stop_w
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"))
     w = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     return sinks._trigger(w, trigger).format("parquet").start(path)
+
+
+def resume_writer(out_path: str, commit_path: str):
+    """``foreachBatch`` function that writes a batch's cleaned rows under its
+    batch id, then appends one commit per topic partition it read (the next
+    offset to read), so the commit log advances as batches finish."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            kept = batch.where(F.col("text") != "").select(*POSITION, "author_id", "text")
+            sinks.write_batch(kept, out_path, batch_id)
+            commits = (batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset"))
+                       .withColumn("committed_at", F.current_timestamp()))
+            sinks.write_batch(commits, commit_path, batch_id)
+        finally:
+            batch.unpersist()
+    return write
+
+
+def start_resume_from_commits(raw: DataFrame, effective_commits: DataFrame, out_path: str, commit_path: str,
+                              checkpoint: str, stop_words: Iterable[str],
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Clean only the records at or above their partition's effective
+    commit (all records of partitions without one), writing the kept rows
+    and new commits batch by batch.
+
+    With Kafka, pass ``sources.kafka_starting_offsets(effective_commits)``
+    as the source's starting offsets as well; the filter then only guards
+    against records the source delivers from before a rewind point.
+    """
+    todo = records.unprocessed_records(raw, effective_commits)
+    cleaned = cleaning.with_cleaned_text(topic_messages(todo), stop_words)
+    w = cleaned.writeStream.option("checkpointLocation", checkpoint)
+    return sinks._trigger(w, trigger).foreachBatch(resume_writer(out_path, commit_path)).start()

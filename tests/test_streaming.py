@@ -152,3 +152,19 @@ def test_windowed_word_count_closes_windows(spark, scratch):
     assert sum(r["count"] for r in spark_rows) == 3
     assert all(r["window_end"] - r["window_start"] == dt.timedelta(hours=1) for r in got.collect())
     assert M.clean_pass("Spark spark STREAMS 2024", set(STOP)) == "spark spark streams"
+
+
+def test_resume_from_commits_stream(spark, scratch):
+    from scrubline.sources.commits import latest_committed_offsets
+    src, out, log, ck = (os.path.join(scratch, n) for n in ("src", "out", "log", "ck"))
+    write_part(spark, src, records(0, 0) + records(0, 1))
+    commits = spark.createDataFrame(
+        [("t", 0, 3, T0), ("t", 0, 6, T0 + dt.timedelta(hours=1)), ("t", 0, 2, T0 + dt.timedelta(hours=2))],
+        "topic string, partition int, offset bigint, committed_at timestamp")
+    eff = latest_committed_offsets(commits)
+    jobs.start_resume_from_commits(stream(spark, src), eff, out, log, ck, STOP).awaitTermination()
+    got = {(r["partition"], r["offset"]) for r in spark.read.parquet(out).collect()}
+    kept_offsets = {0, 1, 3, 5, 6}  # offsets of the messages that survive cleaning
+    assert got == {(0, o) for o in kept_offsets if o >= 2} | {(1, o) for o in kept_offsets}
+    new = {r["partition"]: r["offset"] for r in spark.read.parquet(log).collect()}
+    assert new == {0: 9, 1: 9}
