@@ -271,17 +271,21 @@ def trending_words_per_hour(spark, tables):
 
 
 def abbreviation_rule_hits(spark, tables):
-    """Messages in which each abbreviation rule fires at least once."""
+    """Messages in which each abbreviation rule fires at least once, on the
+    text as it stands just before that rule.  The seventeen flags are
+    computed in one projection, so each intermediate text is built once,
+    then summed in one partial aggregation."""
     x = T.lowercase(F.col("text"))
     flags = []
     for i, (body, scope, rep) in enumerate(P.ABBREVIATION_RULES, start=1):
         pat = P.rule_pattern(body, scope)
-        flags.append(F.count(F.when(x.rlike(pat), 1)).alias(f"r{i}"))
+        flags.append(x.rlike(pat).cast("int").alias(f"r{i}"))
         x = F.regexp_replace(x, pat, rep)
-    hits = messages(spark, tables).where(F.col("text").isNotNull()).agg(*flags)
     n = len(P.ABBREVIATION_RULES)
+    hits = (messages(spark, tables).where(F.col("text").isNotNull()).select(*flags)
+            .agg(*[F.sum(f"r{i}").alias(f"r{i}") for i in range(1, n + 1)]))
     stack = "stack({}, {}) as (rule_no, messages)".format(
-        n, ", ".join(f"{i}, r{i}" for i in range(1, n + 1)))
+        n, ", ".join(f"{i}, coalesce(r{i}, 0)" for i in range(1, n + 1)))
     return hits.selectExpr(stack).select(F.col("rule_no").cast("int"), F.col("messages").cast("bigint"))
 
 
