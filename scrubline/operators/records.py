@@ -184,3 +184,12 @@ def hourly_counts(flagged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_r"), F.count(F.when(F.col("kept"), 1)).alias("_k"))
     return per_author.groupBy("window_start").agg(
         F.sum("_r").alias("records"), F.sum("_k").alias("kept"), F.count("author_id").alias("authors"))
+
+
+def export_by_day(rows: DataFrame, path: str, ts_col: str = "ts") -> None:
+    """Write rows to ``path`` partitioned by the UTC day of ``ts_col``.
+
+    The folder is replaced as a whole, so running the export again on the
+    same input leaves the same content rather than a second copy."""
+    out = rows.withColumn("day", utc_day(ts_col)).drop(ts_col)
+    out.write.mode("overwrite").partitionBy("day").parquet(path)

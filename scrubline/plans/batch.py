@@ -383,8 +383,7 @@ def backfill_clean_messages(spark, tables):
 def export_cleaned_by_day(spark, tables):
     """Write cleaned rows to a folder partitioned by UTC day (overwrite)."""
     out = new_work_dir(spark, "export")
-    rows = backfill_rows(spark, tables).select(records.utc_day("ts").alias("day"), "id", "author_id", "text")
-    rows.write.mode("overwrite").partitionBy("day").parquet(out)
+    records.export_by_day(backfill_rows(spark, tables).select("ts", "id", "author_id", "text"), out)
     return spark.read.parquet(out).select("day", "id", "author_id", "text")
 
 

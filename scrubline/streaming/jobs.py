@@ -91,7 +91,7 @@ def start_fan_out(raw: DataFrame, topic_path: str, table_path: str, kv_path: str
     """One cleaning pass feeding an output topic, a keyed table and a
     key-value store; stopping the returned query stops all three."""
     w = cleaned_records(raw, stop_words).writeStream.option("checkpointLocation", checkpoint)
-    w = sinks._trigger(w, trigger)
+    w = sinks.with_trigger(w, trigger)
     return w.foreachBatch(fan_out_writer(topic_path, table_path, kv_path)).start()
 
 
@@ -101,7 +101,7 @@ def start_drop_replayed(raw: DataFrame, path: str, checkpoint: str,
     seen position, across micro-batches and restarts)."""
     deduped = raw.dropDuplicates(list(POSITION))
     w = deduped.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return sinks._trigger(w, trigger).format("parquet").start(path)
+    return sinks.with_trigger(w, trigger).format("parquet").start(path)
 
 
 def start_word_count(raw: DataFrame, path: str, checkpoint: str, stop_words: Iterable[str],
@@ -142,7 +142,7 @@ def start_windowed_word_count(raw: DataFrame, path: str, checkpoint: str, stop_w
     counts = (words.groupBy(F.window("ts", window).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"))
     w = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return sinks._trigger(w, trigger).format("parquet").start(path)
+    return sinks.with_trigger(w, trigger).format("parquet").start(path)
 
 
 def resume_writer(out_path: str, commit_path: str):
@@ -176,4 +176,4 @@ def start_resume_from_commits(raw: DataFrame, effective_commits: DataFrame, out_
     todo = records.unprocessed_records(raw, effective_commits)
     cleaned = cleaning.with_cleaned_text(topic_messages(todo), stop_words)
     w = cleaned.writeStream.option("checkpointLocation", checkpoint)
-    return sinks._trigger(w, trigger).foreachBatch(resume_writer(out_path, commit_path)).start()
+    return sinks.with_trigger(w, trigger).foreachBatch(resume_writer(out_path, commit_path)).start()

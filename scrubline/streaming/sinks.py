@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def _trigger(writer, trigger: dict | None):
+def with_trigger(writer, trigger: dict | None):
+    """Apply a trigger (keyword arguments of DataStreamWriter.trigger);
+    by default process what is available now, then stop."""
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
@@ -28,7 +30,7 @@ def start_json_lines(values: DataFrame, path: str | None, checkpoint: str, trigg
     w = values.select("value").writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         w = w.queryName(query_name)
-    w = _trigger(w, trigger)
+    w = with_trigger(w, trigger)
     if kafka:
         return w.format("kafka").options(**kafka).start()
     return w.format("text").start(path)
@@ -50,7 +52,7 @@ def start_keyed_sink(rows: DataFrame, path: str, checkpoint: str, output_mode: s
                      trigger: dict | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Stream rows into a keyed store (see ``read_keyed``)."""
     w = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return _trigger(w, trigger).foreachBatch(keyed_batch_writer(path, fmt)).start()
+    return with_trigger(w, trigger).foreachBatch(keyed_batch_writer(path, fmt)).start()
 
 
 def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], fmt: str = "parquet",

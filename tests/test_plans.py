@@ -277,3 +277,16 @@ def test_stage_survival_and_mentions(spark, case):
     mentions = keyed(batch.mentioned_accounts(spark, folder))
     want = Counter(x.group(0)[1:] for t in texts for x in M.MENTION.finditer(M.URL.sub("", t.lower())))
     assert mentions == dict(want)
+
+
+def test_export_rerun_replaces(spark, scratch):
+    import datetime as dt
+    from scrubline.operators import records
+    rows = spark.createDataFrame(
+        [(dt.datetime(1969, 12, 31, 23, 59, 59, 999000), "a", "1", "x"), (dt.datetime(2026, 6, 1, 5), "b", None, "y")],
+        "ts timestamp, id string, author_id string, text string")
+    path = os.path.join(scratch, "export")
+    records.export_by_day(rows, path)
+    records.export_by_day(rows, path)
+    got = sorted((str(r["day"]), r["id"]) for r in spark.read.parquet(path).collect())
+    assert got == [("1969-12-31", "a"), ("2026-06-01", "b")]
