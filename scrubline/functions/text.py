@@ -147,7 +147,7 @@ def blank_flag(c: Column | str) -> Column:
 def clean_pass(c: Column | str, stop_words: Iterable[str]) -> Column:
     """One pass of the live job's cleaning, composed from the three cleaners.
 
-    The result may be the empty string.  This is the reference form; see
+    The result may be the empty string.  This is the composed form; see
     ``clean_message_text`` for the faster equivalent used by the jobs.
     """
     return remove_stop_words(expand_abbreviations(remove_noise(c)), stop_words)

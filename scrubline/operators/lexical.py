@@ -35,7 +35,7 @@ def non_content_words(resolved_pos: DataFrame, content_tags: Sequence[str] = P.C
 
 
 def content_words_column(text: Column, drop_words: Iterable[str]) -> Column:
-    """Keep content words with the original padding: a single space, then
+    """Keep content words with padding: a single space, then
     each kept word followed by one space (' ' when none is kept)."""
     words = sorted(set(drop_words))
     tokens = whitespace_tokens(text)
