@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.functions.text import clean_message_text
+from scrubline.functions.text import clean_message_text, whitespace_tokens
+from scrubline.operators.joins import broadcast_if_small
 
 
 def transform_text(df: DataFrame, fn: Callable[[Column], Column], text_col: str = "text") -> DataFrame:
@@ -48,3 +49,26 @@ def kept_flag(df: DataFrame, stop_words: Iterable[str], text_col: str = "text",
     """Add a Boolean: does the row survive cleaning (all rows are kept)."""
     out = with_cleaned_text(df, stop_words, text_col, "_cleaned")
     return out.withColumn(flag_col, F.coalesce(F.col("_cleaned") != "", F.lit(False))).drop("_cleaned")
+
+
+def remove_stop_words_joined(df: DataFrame, stop_words: DataFrame, key_cols: list[str],
+                             text_col: str = "text") -> DataFrame:
+    """Stop-word removal for word lists too large to inline in an expression.
+
+    Words are exploded with their positions, joined with the list (broadcast
+    when its size check allows, shuffled otherwise), and the kept ones are
+    regrouped by ``key_cols``, which must be a unique key of ``df``.  Gives
+    the same text as ``functions.text.remove_stop_words``; NULL stays NULL.
+    """
+    others = [c for c in df.columns if c not in key_cols and c != text_col]
+    words = df.select(*key_cols, *others, F.col(text_col).isNull().alias("_null"),
+                      F.posexplode_outer(whitespace_tokens(text_col)).alias("_pos", "_w"))
+    stop = broadcast_if_small(stop_words.select(F.col("word").alias("_w")).distinct()
+                              .withColumn("_stop", F.lit(True)))
+    marked = words.join(stop, "_w", "left")
+    entry = F.when(F.col("_w").isNotNull() & F.col("_stop").isNull(), F.struct("_pos", "_w"))
+    grouped = marked.groupBy(*key_cols).agg(*[F.any_value(c).alias(c) for c in others],
+                                            F.max("_null").alias("_null"),
+                                            F.array_sort(F.collect_list(entry)).alias("_p"))
+    text = F.when(~F.col("_null"), F.array_join(F.transform("_p", lambda e: e["_w"]), " "))
+    return grouped.select(*key_cols, *others, text.alias(text_col)).select(*df.columns)

@@ -124,8 +124,16 @@ def strip_non_ascii(spark, tables):
 
 
 def remove_stop_words(spark, tables):
-    """The third cleaner of the live job."""
-    words = stop_words(spark, tables)
+    """The third cleaner of the live job.  A stop-word list too large to
+    inline is applied by a join, per record position."""
+    try:
+        words = stop_words(spark, tables)
+    except ValueError:
+        rows = S.topic_messages(raw_records(spark, tables, spread=True)).select(*S.POSITION, "author_id", "text")
+        collapsed = records.collapse_copies(rows)
+        stop = WL.load_stop_words(read_table(spark, tables, "stop_words"))
+        out = cleaning.remove_stop_words_joined(collapsed, stop, list(S.POSITION))
+        return records.expand_copies(out).select("author_id", "text")
     return _text_job(spark, tables, lambda c: T.remove_stop_words(c, words))
 
 

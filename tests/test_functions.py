@@ -144,3 +144,15 @@ def test_key_id(spark):
     ids = [r[0] for r in df.select(MS.key_id("k", "n")).collect()]
     assert ids[0] == ids[1] and len(set(ids)) == 3
     assert len({r[0] for r in df.select(MS.key_id()).collect()}) == 4
+
+
+def test_stop_words_by_join_equals_inline(spark):
+    from scrubline.operators.cleaning import remove_stop_words_joined
+    stop = ["the", "is", "not", "i", "a"]
+    values = ["the quick  brown\tfox", "The fox, the.", "is not", "i would", "fox fox", "", None, "a b", "  "]
+    df = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "id string, text string")
+    words = spark.createDataFrame([(w,) for w in stop + ["the"]], "word string")
+    for bound_df in (words,):
+        got = {r["id"]: r["text"] for r in remove_stop_words_joined(df, bound_df, ["id"]).collect()}
+        want = {str(i): (None if v is None else M.remove_stop(v, set(stop))) for i, v in enumerate(values)}
+        assert got == want
