@@ -89,18 +89,24 @@ REASONS = ("null_payload", "bad_utf8", "not_json", "not_object", "no_text",
            "text_not_string", "no_author")
 
 
-def validation_reason(value: Column | str) -> Column:
+def typed_documents(value: Column | str) -> Column:
+    """The decoded payload read as an array of VARIANT documents."""
+    return F.from_json(_as_one_document(decode_payload(value)), "array<variant>", JSON_OPTIONS)
+
+
+def validation_reason(value: Column | str, typed: Column | None = None) -> Column:
     """The first validation failure of a binary payload, or NULL when the
     payload is a usable message.
 
     A valid payload is read once, as VARIANT documents, which tells the
-    member types apart.  The string reads run only where the VARIANT read
-    failed (invalid JSON, or duplicate keys inside a nested value)."""
+    member types apart (pass ``typed`` when that read is already a column).
+    The string reads run only where the VARIANT read failed (invalid JSON,
+    or duplicate keys inside a nested value)."""
     value = _col(value)
     raw = value.cast("string")
     s = F.make_valid_utf8(raw)
     wrapped = _as_one_document(s)
-    typed = F.from_json(wrapped, "array<variant>", JSON_OPTIONS)
+    typed = typed_documents(value) if typed is None else typed
     any_doc = F.from_json(wrapped, "array<string>", JSON_OPTIONS)
     one_doc = F.coalesce(F.size(typed) == 1, F.size(any_doc) == 1, F.lit(False))
     is_object = s.rlike(r"\A" + _JSON_SPACE + r"*\{")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrubline.functions.messages import decode_payload, record_id, validation_reason
+from scrubline.functions.messages import decode_payload, record_id, typed_documents, validation_reason
 from scrubline.operators.joins import broadcast_if_small
 from scrubline.sources.topic import POSITION
 
@@ -64,24 +64,34 @@ def with_record_id(df: DataFrame, id_col: str = "id") -> DataFrame:
     return df.withColumn(id_col, record_id())
 
 
+def with_validation_reason(raw: DataFrame, reason_col: str = "reason") -> DataFrame:
+    """Add the validation reason (NULL for valid records).  The VARIANT read
+    of the payload is evaluated once, behind a one-element explode, and the
+    reason is a second projection over it."""
+    typed = raw.select("*", F.explode(F.array(typed_documents("value"))).alias("_typed"))
+    out = typed.withColumn(reason_col, validation_reason("value", F.col("_typed")))
+    return out.drop("_typed")
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """Failing records with their reason: topic, partition, offset, decoded
     value, reason.  Valid records are not returned."""
-    return (raw.select(*POSITION, decode_payload("value").alias("value"),
-                       validation_reason("value").alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    checked = with_validation_reason(raw.select(*POSITION, "value"))
+    return (checked.where(F.col("reason").isNotNull())
+            .select(*POSITION, decode_payload("value").alias("value"), "reason"))
 
 
 def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid records unchanged, quarantined records with reason)."""
-    valid = raw.where(validation_reason("value").isNull())
+    valid = with_validation_reason(raw, "_reason").where(F.col("_reason").isNull()).drop("_reason")
     return valid, quarantine(raw)
 
 
 def validation_report(raw: DataFrame) -> DataFrame:
     """Records per validation outcome ('ok' for valid ones)."""
-    reason = F.coalesce(validation_reason("value"), F.lit("ok")).alias("reason")
-    return raw.select(reason).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+    checked = with_validation_reason(raw.select("value"))
+    return (checked.select(F.coalesce("reason", F.lit("ok")).alias("reason"))
+            .groupBy("reason").agg(F.count(F.lit(1)).alias("records")))
 
 
 def consumer_lag(raw: DataFrame, effective_commits: DataFrame) -> DataFrame:
