@@ -43,10 +43,19 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
     ``scrubline.sources.commits.kafka_starting_offsets``.
     """
     reader = spark.readStream if stream else spark.read
+    opts = kafka_source_options(bootstrap_servers, topic, starting_offsets, options)
+    return reader.format("kafka").options(**opts).load()
+
+
+def kafka_source_options(bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
+                         options: dict | None = None) -> dict[str, str]:
+    """Options of the Kafka source: subscribe to ``topic``; a missing offset
+    (retention) is skipped rather than failing the query; ``options`` (e.g.
+    ``maxOffsetsPerTrigger``) override."""
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic,
             "startingOffsets": starting_offsets, "failOnDataLoss": "false"}
     opts.update(options or {})
-    return reader.format("kafka").options(**opts).load()
+    return opts
 
 
 def spread(df: DataFrame) -> DataFrame:

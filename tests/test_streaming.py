@@ -168,3 +168,15 @@ def test_resume_from_commits_stream(spark, scratch):
     assert got == {(0, o) for o in kept_offsets if o >= 2} | {(1, o) for o in kept_offsets}
     new = {r["partition"]: r["offset"] for r in spark.read.parquet(log).collect()}
     assert new == {0: 9, 1: 9}
+
+
+def test_kafka_options_and_starting_offsets(spark):
+    from scrubline.sources.commits import kafka_starting_offsets, latest_committed_offsets
+    from scrubline.sources.topic import kafka_source_options
+    opts = kafka_source_options("b:9092", "social.posts.raw", options={"maxOffsetsPerTrigger": "1000"})
+    assert opts == {"kafka.bootstrap.servers": "b:9092", "subscribe": "social.posts.raw",
+                    "startingOffsets": "earliest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "1000"}
+    commits = spark.createDataFrame(
+        [("t", 0, 10, T0), ("t", 0, 7, T0 + dt.timedelta(hours=1)), ("t", 1, 3, T0), ("t", 1, 3, T0)],
+        "topic string, partition int, offset bigint, committed_at timestamp")
+    assert json.loads(kafka_starting_offsets(latest_committed_offsets(commits))) == {"t": {"0": 7, "1": 3}}
