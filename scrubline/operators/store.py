@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.operators.cleaning import with_cleaned_text
+from scrubline.runtime import materialize
 
 
 def reclean(store: DataFrame, stop_words: Iterable[str]) -> DataFrame:
@@ -23,9 +24,9 @@ def clean_to_fixed_point(texts: DataFrame, stop_words: Iterable[str], key: str =
                          text_col: str = "text", max_passes: int = 1000) -> DataFrame:
     """Apply cleaning passes until a pass returns its input unchanged.
 
-    Each round cleans only the rows still changing and checkpoints the
-    round's result to the shared checkpoint directory, which cuts lineage;
-    finished rows leave the loop.  Returns key, text (stable result) and
+    Each round cleans only the rows still changing and writes the round's
+    result to the shared checkpoint directory, which cuts lineage; finished
+    rows leave the loop.  Returns key, text (stable result) and
     passes (number of passes that changed the text).
     """
     stop_words = list(stop_words)
@@ -33,7 +34,7 @@ def clean_to_fixed_point(texts: DataFrame, stop_words: Iterable[str], key: str =
     finished = []
     for _ in range(max_passes):
         stepped = with_cleaned_text(active, stop_words, text_col, "_next")
-        stepped = stepped.withColumn("_stable", F.col("_next") == F.col(text_col)).checkpoint()
+        stepped = materialize(stepped.withColumn("_stable", F.col("_next") == F.col(text_col)), "fixed_point")
         finished.append(stepped.where("_stable").select(key, text_col, "passes"))
         active = stepped.where(~F.col("_stable")).select(
             key, F.col("_next").alias(text_col), (F.col("passes") + 1).alias("passes"))

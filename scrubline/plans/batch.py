@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from scrubline.functions import messages as M
 from scrubline.functions import patterns as P
 from scrubline.functions import text as T
-from scrubline.operators import cleaning, counting, lexical, ranking, records, sketches, store
+from scrubline.operators import cleaning, context_tagger, counting, lexical, ranking, records, sketches, store
 from scrubline.plans.tables import read_table
-from scrubline.runtime import new_work_dir
+from scrubline.runtime import materialize, new_work_dir
 from scrubline.sources import commits as C
 from scrubline.sources import lexicons as LX
 from scrubline.sources import topic as S
@@ -496,6 +496,39 @@ def lemma_word_count(spark, tables):
     return counting.count_words(lexical.lemma_words(words, _lemma_lookup(spark, tables)))
 
 
+def _context_tagged(spark, tables):
+    """Backfilled rows (checkpointed: they feed training and decoding) and
+    the hidden Markov tagger trained on them."""
+    rows = materialize(backfill_rows(spark, tables).select("id", "author_id", "text"), "tagger_corpus")
+    words = rows.select("id", F.posexplode(F.split("text", " ")).alias("position", "word"))
+    first = context_tagger.first_pass_tags(words, resolved_pos(spark, tables))
+    tagger = context_tagger.train_tagger(read_table(spark, tables, "pos_lexicon"), first, ["id"])
+    return rows, tagger
+
+
+def tag_with_context_model(spark, tables):
+    """Tags from a bigram hidden Markov model that decodes each cleaned
+    message as a whole, one row per word: id, position, word, tag."""
+    rows, tagger = _context_tagged(spark, tables)
+    return context_tagger.tag_in_context(rows, tagger, ["id"])
+
+
+def lemmatize_in_context(spark, tables):
+    """Lemmatize each cleaned message with the context tagger's tags (verb
+    lemma for tags containing 'v', noun lemma otherwise): id, author_id,
+    text."""
+    rows, tagger = _context_tagged(spark, tables)
+    tagged = context_tagger.tag_in_context(rows, tagger, ["id", "author_id"])
+    pos = F.when(F.lower("tag").contains("v"), "v").otherwise("n")
+    lemmas = lexical.broadcast_if_small(resolved_lemmas(spark, tables).select(
+        F.col("word").alias("_w"), F.col("pos").alias("_p"), "lemma"))
+    joined = tagged.withColumn("_pos", pos).join(
+        lemmas, (F.col("word") == F.col("_w")) & (F.col("_pos") == F.col("_p")), "left")
+    entry = F.struct("position", F.coalesce("lemma", "word").alias("w"))
+    return (joined.groupBy("id", "author_id").agg(F.array_sort(F.collect_list(entry)).alias("_e"))
+            .select("id", "author_id", F.array_join(F.transform("_e", lambda e: e["w"]), " ").alias("text")))
+
+
 # ------------------------------------------------------------ sketches
 
 def approx_distinct_words(spark, tables):
