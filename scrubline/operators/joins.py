@@ -5,23 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.runtime import materialize
-
 # Most rows a lookup table may have to be broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a lookup table for broadcasting when it has at most ``max_rows``
     rows.
 
-    The table is first written to the shared checkpoint directory, so the
-    size check and the join read it instead of recomputing it (a lexicon is
-    resolved by an aggregation).  The check counts at most
-    ``max_rows + 1`` rows.  Beyond the bound the table is returned unmarked
-    and Spark plans a shuffled join instead.
+    The check counts at most ``max_rows + 1`` rows (a small job over a
+    lookup table such as a resolved lexicon).  Beyond the bound the table is
+    returned unmarked and Spark plans a shuffled join instead.
     """
-    if not df.isStreaming:
-        df = materialize(df, "lookup")
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
