@@ -290,3 +290,12 @@ def test_export_rerun_replaces(spark, scratch):
     records.export_by_day(rows, path)
     got = sorted((str(r["day"]), r["id"]) for r in spark.read.parquet(path).collect())
     assert got == [("1969-12-31", "a"), ("2026-06-01", "b")]
+
+
+@pytest.mark.parametrize("block", [7, 64, 1000])
+def test_late_records_across_offset_blocks(spark, case, block):
+    from scrubline.operators import records
+    from scrubline.plans.tables import read_table
+    folder, m = case
+    got = keyed(records.late_records(read_table(spark, folder, "raw_messages"), block=block), 2)
+    assert got == m.late()
