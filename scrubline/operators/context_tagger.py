@@ -32,8 +32,8 @@ START = "<s>"
 MAX_LEXICON_ROWS = 2_000_000
 
 
-def viterbi_decoder(tags, log_start, log_trans, log_emit, log_unknown, chunk: int = 256,
-                    slots: int = 32768):
+def viterbi_decoder(tags, log_start, log_trans, log_emit, log_unknown, chunk: int = 512,
+                    slots: int = 131072):
     """A function [words, ...] -> [tags, ...] (Viterbi, most likely tags).
 
     Messages are decoded together: sorted by length and cut into chunks of
@@ -42,6 +42,10 @@ def viterbi_decoder(tags, log_start, log_trans, log_emit, log_unknown, chunk: in
     array.  The returned closure refers to numpy only, so Spark ships it to
     Python workers by value."""
     n_tags = len(tags)
+    # [next, previous]: the maximum runs over the last, contiguous axis.
+    trans_next_prev = np.ascontiguousarray(log_trans.T)
+
+    tag_names = np.array(tags, dtype=object)
 
     def decode_chunk(chunk_words):
         lengths = np.array([len(w) for w in chunk_words])
@@ -49,28 +53,27 @@ def viterbi_decoder(tags, log_start, log_trans, log_emit, log_unknown, chunk: in
         if longest == 0:
             return [[] for _ in chunk_words]
         emit = np.zeros((b, longest, n_tags))
-        for j, words in enumerate(chunk_words):
-            if words:
-                emit[j, :len(words)] = np.stack([log_emit.get(w, log_unknown) for w in words])
+        flat = [w for words in chunk_words for w in words]
+        emit[np.repeat(np.arange(b), lengths), np.concatenate([np.arange(n) for n in lengths])] = \
+            np.stack([log_emit.get(w, log_unknown) for w in flat])
         score = log_start + emit[:, 0]
         back = np.zeros((longest, b, n_tags), dtype=np.int16)
         for i in range(1, longest):
-            cand = score[:, :, None] + log_trans[None, :, :]
-            back[i] = cand.argmax(axis=1)
-            step = cand.max(axis=1) + emit[:, i]
+            cand = score[:, None, :] + trans_next_prev[None, :, :]
+            best = cand.argmax(axis=2)
+            back[i] = best
+            step = np.take_along_axis(cand, best[:, :, None], 2)[:, :, 0] + emit[:, i]
             score = np.where((lengths > i)[:, None], step, score)
-        out = []
-        for j, n in enumerate(lengths):
-            if n == 0:
-                out.append([])
-                continue
-            k = int(score[j].argmax())
-            path = [k]
-            for i in range(n - 1, 0, -1):
-                k = int(back[i, j, k])
-                path.append(k)
-            out.append([tags[t] for t in reversed(path)])
-        return out
+        # Walk back all messages at once; a message's walk starts at its own
+        # last position (its score stopped changing there).
+        rows = np.arange(b)
+        k = score.argmax(axis=1)
+        path = np.zeros((b, longest), dtype=np.int16)
+        for i in range(longest - 1, -1, -1):
+            path[:, i] = k
+            if i > 0:
+                k = np.where(lengths > i, back[i, rows, k], k)
+        return [tag_names[path[j, :n]].tolist() for j, n in enumerate(lengths)]
 
     def decode_many(messages):
         order = sorted(range(len(messages)), key=lambda m: len(messages[m]))
