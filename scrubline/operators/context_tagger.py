@@ -1,10 +1,11 @@
 """A context-dependent part-of-speech tagger: a bigram hidden Markov model.
 
 Emissions come from the part-of-speech counts (P(word | tag) from freq);
-words the lexicon lacks share the tag distribution of the lexicon's rare
-words (total freq 1).  Transitions P(tag | previous tag) are counted with
-Spark over the corpus itself, tagged first by each word's most frequent tag
-(one self-training step), with add-one smoothing.  Each message is then
+words the lexicon lacks take open-class tags, weighted like the lexicon's
+rare words (total freq 1).  Transitions P(tag | previous tag) are counted
+over the corpus itself, labelled first by each word's most frequent tag
+(one self-training step), with add-one smoothing: each task counts its own
+tags x tags table and Spark sums them.  Each message is then
 decoded with the Viterbi algorithm, so a word's tag depends on its
 neighbours ("to book" vs "the book").
 
@@ -12,7 +13,7 @@ The model is bounded by the lexicon (tags x tags transitions plus one
 vector per lexicon word) and travels to the tasks once, inside the pickled
 decoding function; decoding runs per Arrow batch with numpy inside
 ``mapInPandas``.  Training aggregates partially
-before every shuffle.
+before its one shuffle.
 """
 
 from __future__ import annotations
@@ -22,11 +23,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.functions import patterns as P
-from scrubline.sources.wordlists import collect_word_list
 
 START = "<s>"
 MAX_LEXICON_ROWS = 2_000_000
@@ -117,36 +117,53 @@ def _bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
     return rows
 
 
-def first_pass_tags(words: DataFrame, resolved_pos: DataFrame) -> DataFrame:
-    """Most-frequent-tag labels for (key..., position, word) rows."""
-    from scrubline.operators.lexical import tag_words
-    return tag_words(words, resolved_pos)
+def _transition_counter(first_tag: dict, n_tags: int, default: int, text_col: str):
+    """Per-partition counts of (previous tag, tag) pairs under the
+    most-frequent-tag labelling; row ``n_tags`` of the matrix is the start
+    state.  The closure refers to numpy and pandas only."""
+    def count(batches):
+        counts = np.zeros((n_tags + 1, n_tags), dtype=np.int64)
+        for pdf in batches:
+            for text in pdf[text_col].fillna("").tolist():
+                idx = [first_tag.get(w, default) for w in text.split(" ") if w]
+                if idx:
+                    np.add.at(counts, ([n_tags] + idx[:-1], idx), 1)
+        prev, tag = np.nonzero(counts)
+        yield pd.DataFrame({"prev": prev.astype("int32"), "tag": tag.astype("int32"),
+                            "count": counts[prev, tag]})
+    return count
 
 
-def train_tagger(pos_lexicon: DataFrame, tagged_words: DataFrame, key_cols: Sequence[str],
+def train_tagger(pos_lexicon: DataFrame, corpus: DataFrame, text_col: str = "text",
                  max_lexicon_rows: int = MAX_LEXICON_ROWS) -> HiddenMarkovTagger:
-    """Fit the tagger.  ``tagged_words`` holds (key..., position, tag) rows
-    of the training corpus, e.g. from ``first_pass_tags``."""
-    w = Window.partitionBy(*key_cols).orderBy("position")
-    pairs = tagged_words.select(F.coalesce(F.lag("tag").over(w), F.lit(START)).alias("prev"), "tag")
-    trans_rows = _bounded_rows(pairs.groupBy("prev", "tag").count(), 10_000, "tag transitions")
+    """Fit the tagger on the lexicon and a corpus of space-separated texts.
+
+    The lexicon (bounded by ``max_lexicon_rows``) is read on the driver.
+    Transitions are counted per partition under the most-frequent-tag
+    labelling (ties to the tag first in code-point order; unknown words NN)
+    and summed by Spark: no word rows are shuffled, only a tags x tags
+    table per task.
+    """
     lex = pos_lexicon.groupBy("word", "tag").agg(F.sum("freq").alias("freq"))
     lex_rows = _bounded_rows(lex, max_lexicon_rows, "part-of-speech lexicon")
-
-    tags = sorted({r["tag"] for r in lex_rows} | {r["tag"] for r in trans_rows} | {P.DEFAULT_TAG})
+    tags = sorted({r["tag"] for r in lex_rows} | {P.DEFAULT_TAG})
     index = {t: i for i, t in enumerate(tags)}
     n = len(tags)
-    counts = np.ones((n + 1, n))  # add-one smoothing; last row is the start state
-    for r in trans_rows:
-        i = n if r["prev"] == START else index[r["prev"]]
-        counts[i, index[r["tag"]]] += r["count"]
-    probs = counts / counts.sum(axis=1, keepdims=True)
-
     tag_total = np.zeros(n)
     per_word: dict[str, np.ndarray] = {}
     for r in lex_rows:
         tag_total[index[r["tag"]]] += r["freq"]
         per_word.setdefault(r["word"], np.zeros(n))[index[r["tag"]]] += r["freq"]
+    first_tag = {w: int(vec.argmax()) for w, vec in per_word.items()}
+
+    counter = _transition_counter(first_tag, n, index[P.DEFAULT_TAG], text_col)
+    partial = corpus.select(text_col).mapInPandas(counter, "prev int, tag int, count bigint")
+    trans_rows = partial.groupBy("prev", "tag").agg(F.sum("count").alias("count")).collect()
+    counts = np.ones((n + 1, n))  # add-one smoothing; last row is the start state
+    for r in trans_rows:
+        counts[r["prev"], r["tag"]] += r["count"]
+    probs = counts / counts.sum(axis=1, keepdims=True)
+
     rare = np.zeros(n)
     for vec in per_word.values():
         if vec.sum() == 1:

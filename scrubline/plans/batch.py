@@ -500,9 +500,7 @@ def _context_tagged(spark, tables):
     """Backfilled rows (checkpointed: they feed training and decoding) and
     the hidden Markov tagger trained on them."""
     rows = materialize(backfill_rows(spark, tables).select("id", "author_id", "text"), "tagger_corpus")
-    words = rows.select("id", F.posexplode(F.split("text", " ")).alias("position", "word"))
-    first = context_tagger.first_pass_tags(words, resolved_pos(spark, tables))
-    tagger = context_tagger.train_tagger(read_table(spark, tables, "pos_lexicon"), first, ["id"])
+    tagger = context_tagger.train_tagger(read_table(spark, tables, "pos_lexicon"), rows)
     return rows, tagger
 
 

@@ -6,12 +6,9 @@ import itertools
 import os
 
 import numpy as np
-from pyspark.sql import functions as F
-
 from conftest import DATA
 from scrubline.operators import context_tagger as CT
 from scrubline.plans import batch
-from scrubline.sources import lexicons as LX
 
 
 def test_viterbi_equals_brute_force():
@@ -39,9 +36,7 @@ def test_tags_follow_context(spark):
     sentences = ["i want to read the table", "i want to read the book", "to read the table",
                  "i want the table", "to read"] * 5
     df = spark.createDataFrame([(str(i), s) for i, s in enumerate(sentences)], "id string, text string")
-    words = df.select("id", F.posexplode(F.split("text", " ")).alias("position", "word"))
-    first = CT.first_pass_tags(words, LX.resolve_pos_lexicon(lex))
-    hmm = CT.train_tagger(lex, first, ["id"])
+    hmm = CT.train_tagger(lex, df)
     assert hmm.decode("i want to book the table".split()) == ["PRP", "VBP", "TO", "VB", "DT", "NN"]
     assert hmm.decode("i read the book".split())[-1] == "NN"
     assert hmm.decode("zorp".split()) == ["NN"]
