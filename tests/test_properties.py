@@ -47,3 +47,23 @@ def test_counts_sum_to_tokens(spark, values):
     words = counting.tokenize_words(df)
     total = counting.count_words(words).agg(F.sum("count")).first()[0] or 0
     assert total == words.count()
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(texts, min_size=50, max_size=80))
+def test_single_cleaners_match_model(spark, values):
+    got = evaluate(spark, values, T.remove_noise, T.expand_abbreviations, T.keep_plain_words,
+                   T.lowercase, T.remove_urls, T.remove_mentions, T.remove_punctuation, T.remove_digits,
+                   T.is_blank, lambda c: T.filter_stop_word_tokens(c, STOP))
+    lower_stop = {w.lower() for w in STOP}
+    for v, r in zip(values, got):
+        assert r["c0"] == M.remove_noise(v)
+        assert r["c1"] == M.expand(v)
+        assert r["c2"] == M.keep_plain(v)
+        assert r["c3"] == v.lower()
+        assert r["c4"] == M.URL.sub("", v)
+        assert r["c5"] == M.MENTION.sub("", v)
+        assert r["c6"] == "".join(ch for ch in v if ch not in M.PUNCT)
+        assert r["c7"] == M.DIGIT.sub("", v)
+        assert r["c8"] == M.blank(v)
+        assert r["c9"] == [t for t in v.split() if t.lower() not in lower_stop]
