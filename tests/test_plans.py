@@ -299,3 +299,15 @@ def test_late_records_across_offset_blocks(spark, case, block):
     folder, m = case
     got = keyed(records.late_records(read_table(spark, folder, "raw_messages"), block=block), 2)
     assert got == m.late()
+
+
+def test_split_valid_partitions_records(spark, case):
+    from scrubline.operators import records
+    from scrubline.plans.tables import read_table
+    folder, m = case
+    raw = read_table(spark, folder, "raw_messages")
+    valid, bad = records.split_valid(raw)
+    got_valid = Counter((r["partition"], r["offset"], r["value"]) for r in valid.collect())
+    assert got_valid == Counter((r["partition"], r["offset"], r["value"]) for r in m.raw if M.reason(r["value"]) is None)
+    assert valid.columns == raw.columns
+    assert valid.count() + bad.count() == len(m.raw)
