@@ -87,6 +87,15 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine(raw)
 
 
+def route_by_validation(raw: DataFrame, path: str) -> None:
+    """Write every record, unchanged, under ``path/outcome=<reason>``, with
+    outcome 'ok' for valid records: one pass passes valid records on and
+    sets the failing ones aside with their reason."""
+    checked = with_validation_reason(raw)
+    out = checked.withColumn("outcome", F.coalesce("reason", F.lit("ok"))).drop("reason")
+    out.write.mode("overwrite").partitionBy("outcome").parquet(path)
+
+
 def validation_report(raw: DataFrame) -> DataFrame:
     """Records per validation outcome ('ok' for valid ones)."""
     checked = with_validation_reason(raw.select("value"))

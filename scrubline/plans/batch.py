@@ -197,10 +197,14 @@ def add_record_id(spark, tables):
 
 
 def quarantine_bad_messages(spark, tables):
-    """Write failing records with their reason to a quarantine folder."""
-    out = new_work_dir(spark, "quarantine")
-    records.quarantine(raw_records(spark, tables, spread=True)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Route every record by validation outcome in one pass (valid records
+    unchanged under outcome=ok) and return the quarantined ones with their
+    reason and decoded payload."""
+    out = new_work_dir(spark, "validated")
+    records.route_by_validation(raw_records(spark, tables, spread=True), out)
+    routed = spark.read.parquet(out)
+    bad = routed.where(F.col("outcome") != "ok")
+    return bad.select(*S.POSITION, M.decode_payload("value").alias("value"), F.col("outcome").alias("reason"))
 
 
 def payload_validation_report(spark, tables):
