@@ -108,7 +108,8 @@ def validation_reason(value: Column | str, typed: Column | None = None) -> Colum
     wrapped = _as_one_document(s)
     typed = typed_documents(value) if typed is None else typed
     any_doc = F.from_json(wrapped, "array<string>", JSON_OPTIONS)
-    one_doc = F.coalesce(F.size(typed) == 1, F.size(any_doc) == 1, F.lit(False))
+    one_doc = F.when(typed.isNotNull(), F.size(typed) == 1).otherwise(
+        F.coalesce(any_doc.isNotNull() & (F.size(any_doc) == 1), F.lit(False)))
     is_object = s.rlike(r"\A" + _JSON_SPACE + r"*\{")
     doc = typed[0]
     text_v = F.variant_get(doc, "$.text", "variant")
