@@ -156,3 +156,11 @@ def test_stop_words_by_join_equals_inline(spark):
         got = {r["id"]: r["text"] for r in remove_stop_words_joined(df, bound_df, ["id"]).collect()}
         want = {str(i): (None if v is None else M.remove_stop(v, set(stop))) for i, v in enumerate(values)}
         assert got == want
+
+
+def test_command_line_lists_jobs(capsys):
+    from scrubline.__main__ import jobs, main
+    names = jobs()
+    assert "word_count_after_cleaning" in names and "stop_words" not in names and "raw_records" not in names
+    assert main(["--list"]) == 0
+    assert "clean_text" in capsys.readouterr().out.split()
