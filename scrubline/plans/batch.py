@@ -78,52 +78,52 @@ def _text_job(spark: SparkSession, tables: str, fn) -> DataFrame:
 
 # ------------------------------------------------------- text operators
 
-def lowercase_text(spark, tables):
+def lowercase_text(spark: SparkSession, tables: str) -> DataFrame:
     """Lower-case the message text."""
     return _text_job(spark, tables, T.lowercase)
 
 
-def remove_urls(spark, tables):
+def remove_urls(spark: SparkSession, tables: str) -> DataFrame:
     """Delete web links with the live job's narrow link pattern."""
     return _text_job(spark, tables, T.remove_urls)
 
 
-def remove_mentions(spark, tables):
+def remove_mentions(spark: SparkSession, tables: str) -> DataFrame:
     """Delete @mentions."""
     return _text_job(spark, tables, T.remove_mentions)
 
 
-def remove_punctuation(spark, tables):
+def remove_punctuation(spark: SparkSession, tables: str) -> DataFrame:
     """Delete ASCII punctuation."""
     return _text_job(spark, tables, T.remove_punctuation)
 
 
-def remove_digits(spark, tables):
+def remove_digits(spark: SparkSession, tables: str) -> DataFrame:
     """Delete decimal digits of any script."""
     return _text_job(spark, tables, T.remove_digits)
 
 
-def keep_plain_words(spark, tables):
+def keep_plain_words(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the plain a-z / digit / '_' / '.' words of three or more."""
     return _text_job(spark, tables, T.keep_plain_words)
 
 
-def remove_noise(spark, tables):
+def remove_noise(spark: SparkSession, tables: str) -> DataFrame:
     """The first cleaner of the live job."""
     return _text_job(spark, tables, T.remove_noise)
 
 
-def expand_abbreviations(spark, tables):
+def expand_abbreviations(spark: SparkSession, tables: str) -> DataFrame:
     """The second cleaner of the live job."""
     return _text_job(spark, tables, T.expand_abbreviations)
 
 
-def strip_non_ascii(spark, tables):
+def strip_non_ascii(spark: SparkSession, tables: str) -> DataFrame:
     """Keep code points 1 to 126."""
     return _text_job(spark, tables, T.strip_non_ascii)
 
 
-def remove_stop_words(spark, tables):
+def remove_stop_words(spark: SparkSession, tables: str) -> DataFrame:
     """The third cleaner of the live job.  A stop-word list too large to
     inline is applied by a join, per record position."""
     try:
@@ -137,30 +137,30 @@ def remove_stop_words(spark, tables):
     return _text_job(spark, tables, lambda c: T.remove_stop_words(c, words))
 
 
-def flag_blank_text(spark, tables):
+def flag_blank_text(spark: SparkSession, tables: str) -> DataFrame:
     """Blank flag as 'True'/'False' text and as a Boolean."""
     m = messages(spark, tables)
     return m.select("author_id", T.blank_flag("text").alias("blank"), T.is_blank("text").alias("is_blank"))
 
 
-def filter_stop_word_tokens(spark, tables):
+def filter_stop_word_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Token arrays without stop words, ignoring case."""
     words = stop_words(spark, tables)
     m = messages(spark, tables)
     return m.select("author_id", T.filter_stop_word_tokens("text", words).alias("tokens"))
 
 
-def drop_empty_text(spark, tables):
+def drop_empty_text(spark: SparkSession, tables: str) -> DataFrame:
     """Messages whose text is neither NULL nor empty, unchanged."""
     return cleaning.drop_empty_text(messages(spark, tables))
 
 
-def clean_text(spark, tables):
+def clean_text(spark: SparkSession, tables: str) -> DataFrame:
     """The live job's cleaning as a batch step."""
     return cleaned(spark, tables)
 
 
-def clean_documents(spark, tables):
+def clean_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The live job's cleaning over the documents table."""
     docs = S.spread(read_table(spark, tables, "documents")).select(
         F.col("doc_id").cast("string").alias("author_id"), "text")
@@ -169,34 +169,34 @@ def clean_documents(spark, tables):
 
 # ------------------------------------------------------------- messages
 
-def read_message_topic(spark, tables):
+def read_message_topic(spark: SparkSession, tables: str) -> DataFrame:
     """Records with position and time beside the parsed message."""
     return S.topic_messages(raw_records(spark, tables))
 
 
-def decode_payload(spark, tables):
+def decode_payload(spark: SparkSession, tables: str) -> DataFrame:
     """Payload bytes as UTF-8 text."""
     return raw_records(spark, tables).select(M.decode_payload("value").alias("value"))
 
 
-def parse_messages(spark, tables):
+def parse_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Lenient JSON parse of every payload."""
     return messages(spark, tables)
 
 
-def encode_messages(spark, tables):
+def encode_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Each parsed message back as one compact JSON record."""
     return messages(spark, tables).select(M.encode_message("author_id", "text").alias("value"))
 
 
-def add_record_id(spark, tables):
+def add_record_id(spark: SparkSession, tables: str) -> DataFrame:
     """Replay-safe id from the record position."""
     raw = raw_records(spark, tables)
     m = raw.select(M.record_id().alias("id"), M.parse_payload("value").alias("m"))
     return m.select("id", F.col("m.author_id").alias("author_id"), F.col("m.text").alias("text"))
 
 
-def quarantine_bad_messages(spark, tables):
+def quarantine_bad_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Route every record by validation outcome in one pass (valid records
     unchanged under outcome=ok) and return the quarantined ones with their
     reason and decoded payload."""
@@ -207,74 +207,74 @@ def quarantine_bad_messages(spark, tables):
     return bad.select(*S.POSITION, M.decode_payload("value").alias("value"), F.col("outcome").alias("reason"))
 
 
-def payload_validation_report(spark, tables):
+def payload_validation_report(spark: SparkSession, tables: str) -> DataFrame:
     """Records per validation outcome."""
     return records.validation_report(raw_records(spark, tables, spread=True))
 
 
 # ------------------------------------------------------------ counting
 
-def tokenize_words(spark, tables):
+def tokenize_words(spark: SparkSession, tables: str) -> DataFrame:
     """One row per ASCII-white-space separated word of the raw texts."""
     return counting.tokenize_words(messages(spark, tables))
 
 
-def count_words(spark, tables):
+def count_words(spark: SparkSession, tables: str) -> DataFrame:
     """Word count of the raw texts."""
     return counting.word_count(messages(spark, tables))
 
 
-def word_count_after_cleaning(spark, tables):
+def word_count_after_cleaning(spark: SparkSession, tables: str) -> DataFrame:
     """Word count of the cleaned texts."""
     return counting.cleaned_word_count(cleaned(spark, tables))
 
 
-def document_word_count(spark, tables):
+def document_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Word count of the cleaned documents."""
     return counting.cleaned_word_count(clean_documents(spark, tables))
 
 
-def top_words_after_cleaning(spark, tables):
+def top_words_after_cleaning(spark: SparkSession, tables: str) -> DataFrame:
     """Top hundred cleaned words, ties at the cut kept."""
     wc = word_count_after_cleaning(spark, tables)
     return ranking.top_k_with_ties(wc, "count", 100).select("word", "count", "rank")
 
 
-def word_count_per_author(spark, tables):
+def word_count_per_author(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned word count per author."""
     return counting.cleaned_word_count(cleaned(spark, tables), by=("author_id",)).select(
         "author_id", "word", "count")
 
 
-def author_vocabulary_size(spark, tables):
+def author_vocabulary_size(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct and total cleaned words per author."""
     return counting.vocabulary_size(cleaned(spark, tables), "author_id")
 
 
-def _flagged(spark, tables, with_position=False):
+def _flagged(spark: SparkSession, tables: str, with_position: bool = False) -> DataFrame:
     src = S.topic_messages(raw_records(spark, tables, spread=True)) if with_position else messages(spark, tables)
     return cleaning.kept_flag(src, stop_words(spark, tables))
 
 
-def cleaning_drop_report(spark, tables):
+def cleaning_drop_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per author: records, with text, kept and dropped."""
     return records.drop_report(_flagged(spark, tables)).select(
         "author_id", "records", "with_text", "kept", "dropped")
 
 
-def top_authors_by_kept_messages(spark, tables):
+def top_authors_by_kept_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Twenty authors with the most kept messages, ties kept."""
     report = records.drop_report(_flagged(spark, tables)).where(F.col("author_id").isNotNull())
     return ranking.top_k_with_ties(report, "kept", 20).select("author_id", "kept", "records", "rank")
 
 
-def hourly_message_counts(spark, tables):
+def hourly_message_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per UTC hour: records, kept records, distinct authors."""
     return records.hourly_counts(_flagged(spark, tables, with_position=True)).select(
         "window_start", "records", "kept", "authors")
 
 
-def trending_words_per_hour(spark, tables):
+def trending_words_per_hour(spark: SparkSession, tables: str) -> DataFrame:
     """Ten most used cleaned words per UTC hour, ties kept."""
     rows = cleaned_with_position(spark, tables).select(records.hour_start("ts").alias("window_start"), "text")
     wc = counting.cleaned_word_count(rows, by=("window_start",))
@@ -282,7 +282,7 @@ def trending_words_per_hour(spark, tables):
     return top.select("window_start", "word", "count", "rank")
 
 
-def abbreviation_rule_hits(spark, tables):
+def abbreviation_rule_hits(spark: SparkSession, tables: str) -> DataFrame:
     """Messages in which each abbreviation rule fires at least once, on the
     text as it stands just before that rule.  The seventeen flags are
     computed in one projection, so each intermediate text is built once,
@@ -301,7 +301,7 @@ def abbreviation_rule_hits(spark, tables):
     return hits.selectExpr(stack).select(F.col("rule_no").cast("int"), F.col("messages").cast("bigint"))
 
 
-def noise_counts_per_author(spark, tables):
+def noise_counts_per_author(spark: SparkSession, tables: str) -> DataFrame:
     """Per author: messages, links and mentions the cleaner removes."""
     m = messages(spark, tables).where(F.col("text").isNotNull())
     low = T.lowercase(F.col("text"))
@@ -312,7 +312,7 @@ def noise_counts_per_author(spark, tables):
                                         F.sum("mn").alias("mentions"))
 
 
-def cleaning_stage_survival(spark, tables):
+def cleaning_stage_survival(spark: SparkSession, tables: str) -> DataFrame:
     """How many messages with text are still non-empty after each cleaning
     stage (remove_noise, then expand_abbreviations, then remove_stop_words),
     to see which stage empties messages."""
@@ -329,7 +329,7 @@ def cleaning_stage_survival(spark, tables):
     return agg.selectExpr(stack).select(F.col("stage_no").cast("int"), "stage", F.col("messages").cast("bigint"))
 
 
-def mentioned_accounts(spark, tables):
+def mentioned_accounts(spark: SparkSession, tables: str) -> DataFrame:
     """How often each @handle is mentioned: the matches remove_mentions
     deletes from the lower-cased, link-free text, counted per handle."""
     m = messages(spark, tables).where(F.col("text").isNotNull())
@@ -340,34 +340,34 @@ def mentioned_accounts(spark, tables):
 
 # ------------------------------------------------------ record reports
 
-def author_activity_span(spark, tables):
+def author_activity_span(spark: SparkSession, tables: str) -> DataFrame:
     """Per author: distinct records, first and last record time."""
     return records.author_activity(S.topic_messages(raw_records(spark, tables)))
 
 
-def late_record_report(spark, tables):
+def late_record_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per partition: how late timestamps run against offset order."""
     return records.late_records(raw_records(spark, tables))
 
 
-def retried_payloads(spark, tables):
+def retried_payloads(spark: SparkSession, tables: str) -> DataFrame:
     """Producer retries: equal key and payload at two or more offsets."""
     return records.retried_payloads(raw_records(spark, tables)).select(
         "partition", "key", "value", "copies", "first_offset", "last_offset")
 
 
-def latest_committed_offsets(spark, tables):
+def latest_committed_offsets(spark: SparkSession, tables: str) -> DataFrame:
     """Per partition: the offset the job would resume from."""
     return C.latest_committed_offsets(read_table(spark, tables, "committed_offsets"))
 
 
-def consumer_lag_per_partition(spark, tables):
+def consumer_lag_per_partition(spark: SparkSession, tables: str) -> DataFrame:
     """Per partition: how far the committed position trails the end."""
     eff = latest_committed_offsets(spark, tables)
     return records.consumer_lag(raw_records(spark, tables), eff)
 
 
-def resume_from_committed_offsets(spark, tables):
+def resume_from_committed_offsets(spark: SparkSession, tables: str) -> DataFrame:
     """Process exactly the records at or above the effective commits and
     append the new commits (next offset per partition) to a commit log."""
     eff = latest_committed_offsets(spark, tables)
@@ -385,21 +385,21 @@ def resume_from_committed_offsets(spark, tables):
 
 # ------------------------------------------------------- backfill/store
 
-def backfill_clean_messages(spark, tables):
+def backfill_clean_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Clean every retained record once and write the rows to a table."""
     out = new_work_dir(spark, "backfill")
     backfill_rows(spark, tables).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def export_cleaned_by_day(spark, tables):
+def export_cleaned_by_day(spark: SparkSession, tables: str) -> DataFrame:
     """Write cleaned rows to a folder partitioned by UTC day (overwrite)."""
     out = new_work_dir(spark, "export")
     records.export_by_day(backfill_rows(spark, tables).select("ts", "id", "author_id", "text"), out)
     return spark.read.parquet(out).select("day", "id", "author_id", "text")
 
 
-def sample_cleaned_messages(spark, tables):
+def sample_cleaned_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Reproducible one-percent sample of the backfilled rows."""
     rows = backfill_rows(spark, tables).select("id", "author_id", "text")
     return sketches.bernoulli_sample(rows, "id", 0.01, SAMPLE_SEED)
@@ -409,22 +409,22 @@ def message_store(spark: SparkSession, tables: str) -> DataFrame:
     return S.spread(read_table(spark, tables, "message_store"))
 
 
-def reclean_message_store(spark, tables):
+def reclean_message_store(spark: SparkSession, tables: str) -> DataFrame:
     """Today's cleaning over the stored texts."""
     return store.reclean(message_store(spark, tables), stop_words(spark, tables))
 
 
-def clean_to_fixed_point(spark, tables):
+def clean_to_fixed_point(spark: SparkSession, tables: str) -> DataFrame:
     """Clean stored texts until a pass changes nothing."""
     return store.clean_to_fixed_point(message_store(spark, tables), stop_words(spark, tables))
 
 
-def store_drift_report(spark, tables):
+def store_drift_report(spark: SparkSession, tables: str) -> DataFrame:
     """Stored texts that differ from today's cleaning of the same record."""
     return store.drift(read_table(spark, tables, "message_store"), backfill_rows(spark, tables))
 
 
-def upsert_message_store(spark, tables):
+def upsert_message_store(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the backfilled rows into the message store and write it back."""
     merged = store.upsert(read_table(spark, tables, "message_store"), backfill_rows(spark, tables))
     out = new_work_dir(spark, "message_store")
@@ -434,24 +434,24 @@ def upsert_message_store(spark, tables):
 
 # --------------------------------------------------------- word lists
 
-def load_stop_words(spark, tables):
+def load_stop_words(spark: SparkSession, tables: str) -> DataFrame:
     """The clean stop-word set as a table."""
     return WL.load_stop_words(read_table(spark, tables, "stop_words"))
 
 
-def resolve_pos_lexicon(spark, tables):
+def resolve_pos_lexicon(spark: SparkSession, tables: str) -> DataFrame:
     """One tag per word form."""
     return resolved_pos(spark, tables)
 
 
-def resolve_lemma_lexicon(spark, tables):
+def resolve_lemma_lexicon(spark: SparkSession, tables: str) -> DataFrame:
     """One lemma per (word, pos)."""
     return resolved_lemmas(spark, tables)
 
 
 # ------------------------------------------------------------ lexical
 
-def tag_tokens(spark, tables):
+def tag_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """One row per word of each backfilled message, with its lexicon tag."""
     rows = backfill_rows(spark, tables)
     words = rows.select("id", F.posexplode(F.split("text", " ")).alias("position", "word"))
@@ -459,7 +459,7 @@ def tag_tokens(spark, tables):
     return tagged.select("id", F.col("position").cast("int"), "word", "tag")
 
 
-def keep_content_words(spark, tables):
+def keep_content_words(spark: SparkSession, tables: str) -> DataFrame:
     """Nouns, adjectives and verbs of each cleaned message, padded."""
     rows = cleaned_with_position(spark, tables)
     lex = resolved_pos(spark, tables)
@@ -472,17 +472,17 @@ def keep_content_words(spark, tables):
     return rows.select("author_id", lexical.content_words_column(F.col("text"), drop).alias("text"))
 
 
-def content_word_count(spark, tables):
+def content_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Count of the content words of the cleaned messages."""
     words = counting.space_words(keep_content_words(spark, tables))
     return counting.count_words(words)
 
 
-def _lemma_lookup(spark, tables):
+def _lemma_lookup(spark: SparkSession, tables: str) -> DataFrame:
     return LX.lemma_lookup(resolved_pos(spark, tables), resolved_lemmas(spark, tables))
 
 
-def lemmatize_text(spark, tables):
+def lemmatize_text(spark: SparkSession, tables: str) -> DataFrame:
     """Every cleaned word replaced by its lemma.
 
     Copies of a record are collapsed by position (one shuffle), lemmatized
@@ -494,13 +494,13 @@ def lemmatize_text(spark, tables):
     return records.expand_copies(lem).select("author_id", "text")
 
 
-def lemma_word_count(spark, tables):
+def lemma_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Count of the lemmatized cleaned words (no text is rebuilt)."""
     words = counting.space_words(cleaned(spark, tables))
     return counting.count_words(lexical.lemma_words(words, _lemma_lookup(spark, tables)))
 
 
-def _context_tagged(spark, tables):
+def _context_tagged(spark: SparkSession, tables: str) -> DataFrame:
     """Backfilled rows (checkpointed: they feed training and decoding) and
     the hidden Markov tagger trained on them."""
     rows = materialize(backfill_rows(spark, tables).select("id", "author_id", "text"), "tagger_corpus")
@@ -508,14 +508,14 @@ def _context_tagged(spark, tables):
     return rows, tagger
 
 
-def tag_with_context_model(spark, tables):
+def tag_with_context_model(spark: SparkSession, tables: str) -> DataFrame:
     """Tags from a bigram hidden Markov model that decodes each cleaned
     message as a whole, one row per word: id, position, word, tag."""
     rows, tagger = _context_tagged(spark, tables)
     return context_tagger.tag_in_context(rows, tagger, ["id"])
 
 
-def lemmatize_in_context(spark, tables):
+def lemmatize_in_context(spark: SparkSession, tables: str) -> DataFrame:
     """Lemmatize each cleaned message with the context tagger's tags (verb
     lemma for tags containing 'v', noun lemma otherwise): id, author_id,
     text."""
@@ -533,24 +533,24 @@ def lemmatize_in_context(spark, tables):
 
 # ------------------------------------------------------------ sketches
 
-def approx_distinct_words(spark, tables):
+def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
     """HyperLogLog estimate of the distinct cleaned words."""
     return sketches.approx_distinct(counting.space_words(cleaned(spark, tables)), "word")
 
 
-def approx_distinct_authors_per_hour(spark, tables):
+def approx_distinct_authors_per_hour(spark: SparkSession, tables: str) -> DataFrame:
     """HyperLogLog estimate of distinct authors per UTC hour."""
     m = S.topic_messages(raw_records(spark, tables)).select(
         records.hour_start("ts").alias("window_start"), "author_id")
     return sketches.approx_distinct(m, "author_id", by=("window_start",), alias="authors")
 
 
-def approx_top_words(spark, tables):
+def approx_top_words(spark: SparkSession, tables: str) -> DataFrame:
     """Heavy-hitter cleaned words (at least 1% of all words)."""
     return sketches.heavy_hitters(counting.space_words(cleaned(spark, tables)), 0.01)
 
 
-def approx_text_length_quantiles(spark, tables):
+def approx_text_length_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate quantiles of message length in code points."""
     m = messages(spark, tables).where(F.col("text").isNotNull()).select(F.length("text").alias("len"))
     return sketches.approx_quantiles(m, "len", [0.5, 0.9, 0.99, 0.999])
