@@ -164,3 +164,13 @@ def test_command_line_lists_jobs(capsys):
     assert "word_count_after_cleaning" in names and "stop_words" not in names and "raw_records" not in names
     assert main(["--list"]) == 0
     assert "clean_text" in capsys.readouterr().out.split()
+
+
+def test_sample_ignores_partitioning(spark):
+    from scrubline.operators.sketches import bernoulli_sample
+    df = spark.range(20000).selectExpr("cast(id as string) as id")
+    a = {r[0] for r in bernoulli_sample(df, "id", 0.01, 7).collect()}
+    b = {r[0] for r in bernoulli_sample(df.repartition(5), "id", 0.01, 7).collect()}
+    c = {r[0] for r in bernoulli_sample(df, "id", 0.01, 8).collect()}
+    assert a == b and a != c
+    assert abs(len(a) - 200) <= 5 * (0.0099 * 20000) ** 0.5 + 1
