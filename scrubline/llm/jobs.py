@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm import language, line_dedup, near_dedup, packing, toxicity
+from scrubline.llm import chat, language, line_dedup, near_dedup, packing, pieces, quality, toxicity, warc
 from scrubline.llm.splits import held_out
 from scrubline.plans.tables import read_table
 
@@ -58,3 +58,40 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     found = language.identify(docs, language_trees(spark, tables))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def rule_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Text statistics and the quality verdict for each document."""
+    return quality.assess(read_table(spark, tables, "documents"))
+
+
+def chat_records(rows: DataFrame) -> DataFrame:
+    """One JSON record per conversation from rows of conv_id, turn, role and text."""
+    message = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content"))
+    grouped = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(message)).alias("messages"))
+    return grouped.select("conv_id", F.to_json(F.struct(F.transform("messages", lambda m: F.struct(
+        m["role"].alias("role"), m["content"].alias("content"))).alias("messages"))).alias("record"))
+
+
+def formatted_chats(rows: DataFrame) -> DataFrame:
+    """Formatted conversations, with digests of what a reader gets back from the format."""
+    chats = chat.format_chats(chat_records(rows))
+    said = F.array_join(F.transform(chat.read_turns(F.col("formatted")),
+                                    lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = chat.learned_text(F.col("formatted"), F.col("loss_spans"))
+    return chats.select(
+        "conv_id", F.size(chat.read_turns(F.col("formatted"))).cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"), F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"), "formatted")
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to web archives and index what these hold."""
+    files = warc.write_archives(read_table(spark, tables, "pages"), warc.new_archive_folder(spark))
+    return warc.archive_index(warc.read_archives(files)).drop("url")
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Piece ids of each document, and the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.decode_texts(pieces.encode_texts(read_table(spark, tables, "documents"), model), model)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm import ragged
+from scrubline.runtime import materialize
 
 FEATURE_BITS = 20
 #: Most confirmed toxic and most unlabelled texts that training reads.
@@ -70,29 +71,20 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
 
 
-def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
+def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, features: np.ndarray,
         steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Minimize the non-negative positive-unlabelled risk with logistic loss.
 
-    The texts are given as arrays of distinct feature numbers, ``prior`` is
-    the share of toxic texts among the unlabelled ones."""
+    Each text is given as the distinct places in ``features`` of its words;
+    ``prior`` is the share of toxic texts among the unlabelled ones."""
     if not toxic or not unlabelled:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(1e-3)))
     prior = float(np.clip(prior, 1e-3, 0.999))
     texts = [*toxic, *unlabelled]
-    words = np.concatenate(texts)
+    cols = np.concatenate(texts)
     rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     n_p, n_u = len(toxic), len(unlabelled)
-    seen, in_toxic = (np.bincount(w, minlength=1 << FEATURE_BITS) for w in (words, np.concatenate(toxic)))
-    share = seen / len(texts)
-    error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / n_p + 1 / n_u))
-    differs = np.abs(in_toxic / n_p - (seen - in_toxic) / n_u) >= LEAST_DIFFERENCE * error
-    features = np.flatnonzero(differs & (seen >= min(LEAST_TEXTS, n_p)))
-    column = np.full(1 << FEATURE_BITS, -1, np.int64)
-    column[features] = np.arange(len(features))
-    cols, known = column[words], column[words] >= 0
-    rows, cols = rows[known], cols[known]
-    positive = np.arange(len(texts)) < len(toxic)
+    positive = np.arange(len(texts)) < n_p
     weights, bias = np.zeros(len(features)), float(np.log(prior / (1 - prior)))
     first, second = np.zeros((2, len(features) + 1))
     for step in range(1, steps + 1):
@@ -111,14 +103,34 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     return ToxicityModel(features, weights, bias)
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and how many unlabelled texts of the task each feature occurs."""
+    counts = np.zeros((2, 1 << FEATURE_BITS), np.int64)
     for part, data, offsets in ragged.slices(batches):
-        found, rows = words_of(data, offsets)
-        rows, found = _distinct(rows, found)
-        ends = np.searchsorted(rows, np.arange(part.num_rows + 1)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [part.column("toxic"), pa.ListArray.from_arrays(pa.array(ends), pa.array(found.astype(np.int32)))],
-            ["toxic", "words"])
+        toxic = part.column("toxic").to_numpy()
+        rows, found = _distinct(*words_of(data, offsets)[::-1])
+        for group in (0, 1):
+            counts[group] += np.bincount(found[toxic[rows] == group], minlength=1 << FEATURE_BITS)
+    seen = np.flatnonzero(counts.any(axis=0))
+    for at in range(0, len(seen), 100_000):
+        own = seen[at:at + 100_000]
+        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(counts[1, own]), pa.array(counts[0, own])],
+                                         ["feature", "toxic", "unlabelled"])
+
+
+def _places_in(features: np.ndarray):
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        column = np.full(1 << FEATURE_BITS, -1, np.int32)
+        column[features] = np.arange(len(features))
+        for part, data, offsets in ragged.slices(batches):
+            found, rows = words_of(data, offsets)
+            known = column[found] >= 0
+            rows, found = _distinct(rows[known], found[known])
+            ends = np.searchsorted(rows, np.arange(part.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("toxic"), pa.ListArray.from_arrays(pa.array(ends), pa.array(column[found]))],
+                ["toxic", "words"])
+    return places
 
 
 def train(docs: DataFrame, labels: DataFrame, toxic_texts: int = TOXIC_TEXTS,
@@ -133,11 +145,24 @@ def train(docs: DataFrame, labels: DataFrame, toxic_texts: int = TOXIC_TEXTS,
     confirmed = labels.where("toxic = 1").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(toxic_texts)
     others = (labels.orderBy(F.xxhash64("doc_id", F.lit(2))).limit(unlabelled_texts)
               .withColumn("toxic", F.lit(0)))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(confirmed.union(others)), "doc_id")
-            .select("toxic", "text").mapInArrow(_features, "toxic int, words array<int>").toPandas())
+    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(confirmed.union(others)), "doc_id")
+                         .select("toxic", "text"), "toxicity-sample")
+    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    n_p, n_u = sizes.get(1, 0), sizes.get(0, 0)
+    if not n_p or not n_u:
+        return fit([], [], prior, np.zeros(0, np.int64))
+    seen, share = F.col("toxic") + F.col("unlabelled"), (F.col("toxic") + F.col("unlabelled")) / (n_p + n_u)
+    difference = F.abs(F.col("toxic") / n_p - F.col("unlabelled") / n_u)
+    chosen = (sample.mapInArrow(_count_features, "feature long, toxic long, unlabelled long")
+              .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
+              .where((seen >= min(LEAST_TEXTS, n_p))
+                     & (difference >= LEAST_DIFFERENCE * F.sqrt(share * (1 - share) * (1 / n_p + 1 / n_u))))
+              .select("feature").toPandas()["feature"])
+    features = np.sort(chosen.to_numpy(np.int64))
+    rows = sample.mapInArrow(_places_in(features), "toxic int, words array<int>").toPandas()
     words = {k: sorted((np.asarray(w, np.int64) for w in own), key=lambda w: w.tobytes())
              for k, own in rows.groupby("toxic")["words"]}
-    return fit(words.get(1, []), words.get(0, []), prior)
+    return fit(words.get(1, []), words.get(0, []), prior, features)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
