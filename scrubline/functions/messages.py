@@ -3,6 +3,8 @@ parsing of the two-field message, encoding, record ids and validation."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,10 +29,22 @@ def decode_payload(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
+# Closes the array that a payload is read in.  It is new in every process, so
+# no payload can bring it along.
+_MARKER = uuid.uuid4().hex
+
+
 def _as_one_document(s: Column) -> Column:
-    # Wrapping the text in [...] makes the JSON reader reject trailing
-    # content after the first document and several concatenated documents.
-    return F.concat(F.lit("["), s, F.lit("]"))
+    # The JSON reader ignores what follows a complete document.  Read as
+    # [payload, marker], a payload that closes the array early, or holds
+    # several documents, leaves the marker in another place or none.
+    return F.concat(F.lit("["), s, F.lit(f',{{"{MESSAGE_FIELDS[0]}":"{_MARKER}"}}]'))
+
+
+def only_document(docs: Column) -> Column:
+    """The document of a payload read by ``message_documents``; NULL unless
+    the payload is exactly one."""
+    return F.when((F.size(docs) == 2) & (docs[1][MESSAGE_FIELDS[0]] == _MARKER), docs[0])
 
 
 def _struct_ddl(fields, type_name: str) -> str:
@@ -39,8 +53,7 @@ def _struct_ddl(fields, type_name: str) -> str:
 
 def message_documents(text_payload: Column | str, fields=MESSAGE_FIELDS) -> Column:
     """The payload read as an array of JSON documents (NULL when the text is
-    not a JSON value list); ``parse_message`` keeps it when it holds exactly
-    one object."""
+    not a JSON value list), followed by a marker; see ``only_document``."""
     return F.from_json(_as_one_document(_col(text_payload)), "array<" + _struct_ddl(fields, "string") + ">",
                        JSON_OPTIONS)
 
@@ -53,8 +66,7 @@ def parse_message(text_payload: Column | str, fields=MESSAGE_FIELDS) -> Column:
     give their value, other JSON values their compact JSON text.  Member
     names are case-sensitive; other members are ignored.
     """
-    arr = message_documents(text_payload, fields)
-    return F.when(F.size(arr) == 1, arr[0])
+    return only_document(message_documents(text_payload, fields))
 
 
 def parse_payload(value: Column | str, fields=MESSAGE_FIELDS) -> Column:
@@ -108,8 +120,9 @@ def validation_reason(value: Column | str, typed: Column | None = None) -> Colum
     wrapped = _as_one_document(s)
     typed = typed_documents(value) if typed is None else typed
     any_doc = F.from_json(wrapped, "array<string>", JSON_OPTIONS)
-    one_doc = F.when(typed.isNotNull(), F.size(typed) == 1).otherwise(
-        F.coalesce(any_doc.isNotNull() & (F.size(any_doc) == 1), F.lit(False)))
+    marked = F.try_variant_get(typed[1], f"$.{MESSAGE_FIELDS[0]}", "string") == _MARKER
+    one_doc = F.when(typed.isNotNull(), F.coalesce((F.size(typed) == 2) & marked, F.lit(False))).otherwise(
+        F.coalesce((F.size(any_doc) == 2) & F.contains(any_doc[1], F.lit(_MARKER)), F.lit(False)))
     is_object = s.rlike(r"\A" + _JSON_SPACE + r"*\{")
     doc = typed[0]
     text_v = F.variant_get(doc, "$.text", "variant")

@@ -28,8 +28,9 @@ SPACE_CODE_POINTS = (
 SPACE_STRING = "".join(chr(c) for c in SPACE_CODE_POINTS)
 
 # Web links: scheme, an optional "www" plus any one character but a line
-# feed, two host labels and plain path segments, optional final slash.
-URL_PATTERN = r"https?://(www[^\n])?" + WORD_CLASS + r"+\." + WORD_CLASS + r"+(/" + WORD_CLASS + r"+)*/?"
+# feed, two host labels and plain path segments, optional final slash.  The
+# path is matched without backtracking, so its length needs no stack.
+URL_PATTERN = r"https?://(www[^\n])?" + WORD_CLASS + r"+\." + WORD_CLASS + r"+(?:/" + WORD_CLASS + r"++)*+/?"
 
 # An @ followed by as many word characters as follow.
 MENTION_PATTERN = "@" + WORD_CLASS + "+"
@@ -54,6 +55,10 @@ def whole_word(body: str, word_class: str = WORD_CLASS) -> str:
     first and only then looks behind it, which lets the regex engine skip
     quickly over positions that cannot match."""
     first, rest = body[0], body[1:]
+    if word_class == WORD_CLASS:
+        # A literal character above U+FFFF makes the look-behind read whole
+        # characters instead of halves.
+        word_class = WORD_CLASS[:-1] + "\U00020000]"
     return first + "(?<!" + word_class + first + ")" + rest + "(?!" + word_class + ")"
 
 

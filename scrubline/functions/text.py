@@ -58,8 +58,7 @@ def whitespace_tokens(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Delete white space at both ends (inner spacing stays)."""
-    s = P.SPACE_CLASS
-    return F.regexp_replace(_col(c), r"\A" + s + r"+|" + s + r"+\z", "")
+    return F.btrim(_col(c), F.lit(P.SPACE_STRING))
 
 
 def keep_plain_words(c: Column | str, word: str = P.PLAIN_WORD) -> Column:

@@ -119,10 +119,10 @@ def lemmatize(df: DataFrame, lookup: DataFrame, key_cols: Sequence[str], text_co
 
 
 def lemma_words(words: DataFrame, lookup: DataFrame, word_col: str = "word",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Map a frame of words to the words of their lemmas (a lemma with inner
-    ASCII white space gives several words)."""
+    ASCII white space gives several words), with the columns in ``keep``."""
     lex = broadcast_if_small(lookup.select(F.col("word").alias("_w"), "lemma"), max_broadcast_rows)
     joined = words.join(lex, words[word_col] == lex["_w"], "left")
     lemma = F.coalesce("lemma", word_col)
-    return joined.select(F.explode(ascii_tokens(lemma)).alias("word"))
+    return joined.select(F.explode(ascii_tokens(lemma)).alias("word"), *keep)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.functions.text import clean_message_text
 from scrubline.operators.cleaning import with_cleaned_text
 from scrubline.runtime import materialize
 
@@ -20,32 +22,49 @@ def reclean(store: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     return rows.withColumn("changed", F.col("new_text") != F.col("old_text"))
 
 
+def _passes(text: Column, stop_words: list[str], most: int) -> Column:
+    """Up to ``most`` cleaning passes over a text: the last text, how many
+    passes changed it, and whether it is stable."""
+    def step(state: Column, _) -> Column:
+        after = F.transform(F.array(clean_message_text(state["text"], stop_words)), lambda new: F.struct(
+            new.alias("text"), (state["passes"] + F.when(new == state["text"], 0).otherwise(1)).alias("passes"),
+            (new == state["text"]).alias("stable")))[0]
+        return F.when(state["stable"], state).otherwise(after)
+    start = F.struct(text.alias("text"), F.lit(0).alias("passes"), F.lit(False).alias("stable"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(most)), start, step)
+
+
 def clean_to_fixed_point(texts: DataFrame, stop_words: Iterable[str], key: str = "id",
-                         text_col: str = "text", max_passes: int = 1000) -> DataFrame:
+                         text_col: str = "text", block: int = 4096) -> DataFrame:
     """Apply cleaning passes until a pass returns its input unchanged.
 
-    Each round cleans only the rows still changing and writes the round's
-    result to the shared checkpoint directory, which cuts lineage; finished
-    rows leave the loop.  Returns key, text (stable result) and
-    passes (number of passes that changed the text).
+    Returns key, text (stable result) and passes (number of passes that
+    changed the text).  After one pass a text is a list of plain words that
+    later passes rewrite independently.  So only the distinct words that the
+    next pass still changes are cleaned further, ``block`` passes per round
+    until all are stable, and the texts take their words' results.
     """
     stop_words = list(stop_words)
-    active = texts.where(F.col(text_col).isNotNull()).select(key, text_col, F.lit(0).alias("passes"))
-    finished = []
-    for _ in range(max_passes):
-        stepped = with_cleaned_text(active, stop_words, text_col, "_next")
-        stepped = materialize(stepped.withColumn("_stable", F.col("_next") == F.col(text_col)), "fixed_point")
-        finished.append(stepped.where("_stable").select(key, text_col, "passes"))
-        active = stepped.where(~F.col("_stable")).select(
-            key, F.col("_next").alias(text_col), (F.col("passes") + 1).alias("passes"))
+    first = with_cleaned_text(texts.where(F.col(text_col).isNotNull()).select(key, text_col), stop_words, text_col, "_next")
+    first = materialize(first.select(F.monotonically_increasing_id().alias("_row"), key, F.col("_next").alias("_text"),
+                                     (F.col("_next") != F.col(text_col)).cast("int").alias("_first")), "fixed_point")
+    words = first.select("_row", F.posexplode(F.split("_text", " ")).alias("_pos", "_word"))
+    active = words.select("_word").distinct().select("_word", F.col("_word").alias("_to"), F.lit(0).alias("_n"))
+    done, most = [], 2
+    while True:
+        stepped = active.withColumn("_s", F.explode(F.array(_passes(F.col("_to"), stop_words, most))))
+        stepped = materialize(stepped.select("_word", F.col("_s.text").alias("_to"), (F.col("_n") + F.col("_s.passes")).alias("_n"),
+                                             F.col("_s.stable").alias("_stable")), "fixed_point")
+        done.append(stepped.where("_stable").drop("_stable"))
+        active, most = stepped.where("not _stable").drop("_stable"), block
         if active.isEmpty():
             break
-    else:
-        raise RuntimeError(f"cleaning did not reach a fixed point within {max_passes} passes")
-    out = finished[0]
-    for f in finished[1:]:
-        out = out.unionByName(f)
-    return out.select(key, text_col, F.col("passes").cast("int"))
+    changed = reduce(DataFrame.unionByName, done).where("_n > 0")
+    rows = words.join(changed, "_word", "left").groupBy("_row").agg(
+        F.max(F.coalesce("_n", F.lit(0))).alias("_more"),
+        F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_to", "_word").alias("w")))).alias("_w"))
+    text = F.array_join(F.filter(F.transform("_w", lambda e: e["w"]), lambda w: w != ""), " ")
+    return first.join(rows, "_row").select(key, text.alias(text_col), (F.col("_first") + F.col("_more")).cast("int").alias("passes"))
 
 
 def drift(store: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -495,9 +495,11 @@ def lemmatize_text(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def lemma_word_count(spark: SparkSession, tables: str) -> DataFrame:
-    """Count of the lemmatized cleaned words (no text is rebuilt)."""
-    words = counting.space_words(cleaned(spark, tables))
-    return counting.count_words(lexical.lemma_words(words, _lemma_lookup(spark, tables)))
+    """Count of the lemmatized cleaned words: words are counted first, so the
+    lexicon joins distinct words only, and the counts summed per lemma."""
+    counts = counting.count_words(counting.space_words(cleaned(spark, tables)))
+    lemmas = lexical.lemma_words(counts, _lemma_lookup(spark, tables), keep=("count",))
+    return lemmas.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _context_tagged(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,15 +17,14 @@ def latest_committed_offsets(commits: DataFrame) -> DataFrame:
                     F.col("c.committed_at").alias("committed_at")))
 
 
-def kafka_starting_offsets(effective: DataFrame, max_partitions: int = 100_000) -> str:
+def kafka_starting_offsets(effective: DataFrame) -> str:
     """Kafka ``startingOffsets`` JSON for the effective commits.
 
     Partitions missing from the log are left out, so Kafka starts them at
-    the ``earliest`` default the caller passes for them.
+    the ``earliest`` default the caller passes for them.  The driver holds
+    one row per partition, as Kafka's own client does.
     """
-    rows = effective.select("topic", "partition", "offset").limit(max_partitions + 1).collect()
-    if len(rows) > max_partitions:
-        raise ValueError(f"more than {max_partitions} partitions in the commit log")
+    rows = effective.select("topic", "partition", "offset").collect()
     out: dict[str, dict[str, int]] = {}
     for r in rows:
         out.setdefault(r["topic"], {})[str(r["partition"])] = int(r["offset"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.functions.messages import MESSAGE_FIELDS, decode_payload, message_documents
+from scrubline.functions.messages import MESSAGE_FIELDS, decode_payload, message_documents, only_document
 
 RAW_SCHEMA = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
               "timestamp TIMESTAMP, timestamptype INT")
@@ -71,7 +71,7 @@ def _parsed(raw: DataFrame, keep: list[str]) -> DataFrame:
     # keeps later filters on the parsed fields from being rewritten into a
     # second copy of the parse below it.
     docs = raw.select(*keep, F.explode(F.array(message_documents(decode_payload("value")))).alias("_d"))
-    one = F.when(F.size("_d") == 1, F.col("_d")[0])
+    one = only_document(F.col("_d"))
     return docs.select(*keep, *[one[f].alias(f) for f in MESSAGE_FIELDS])
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -68,17 +68,21 @@ def start_key_value_store(raw: DataFrame, path: str, checkpoint: str, stop_words
                                   trigger=trigger, fmt="json")
 
 
-def fan_out_writer(topic_path: str, table_path: str, kv_path: str):
+def fan_out_writer(topic_path: str | None, table_path: str, kv_path: str, kafka: dict | None = None):
     """``foreachBatch`` function delivering one cleaned batch to three sinks.
 
     The batch is persisted once, so cleaning runs once for all three; each
     sink is written under the batch id, so a replayed batch rewrites the
-    same files everywhere."""
+    same files everywhere.  With ``kafka`` options the output topic is a Kafka
+    topic, else a folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            sinks.write_batch(batch.select(encode_message("author_id", "text").alias("value")),
-                              topic_path, batch_id, "text")
+            values = batch.select(encode_message("author_id", "text").alias("value"))
+            if kafka:
+                sinks.connector_writer("kafka", kafka)(values, batch_id)
+            else:
+                sinks.write_batch(values, topic_path, batch_id, "text")
             sinks.write_batch(batch, table_path, batch_id)
             sinks.write_batch(batch, kv_path, batch_id, "json")
         finally:
@@ -86,13 +90,16 @@ def fan_out_writer(topic_path: str, table_path: str, kv_path: str):
     return write
 
 
-def start_fan_out(raw: DataFrame, topic_path: str, table_path: str, kv_path: str, checkpoint: str,
-                  stop_words: Iterable[str], trigger: dict | None = None) -> StreamingQuery:
+def start_fan_out(raw: DataFrame, topic_path: str | None, table_path: str, kv_path: str, checkpoint: str,
+                  stop_words: Iterable[str], trigger: dict | None = None,
+                  kafka: dict | None = None) -> StreamingQuery:
     """One cleaning pass feeding an output topic, a keyed table and a
     key-value store; stopping the returned query stops all three."""
     w = cleaned_records(raw, stop_words).writeStream.option("checkpointLocation", checkpoint)
     w = sinks.with_trigger(w, trigger)
-    return w.foreachBatch(fan_out_writer(topic_path, table_path, kv_path)).start()
+    run = sinks.checkpoint_run(raw.sparkSession, checkpoint)
+    paths = [p and f"{p}/run={run}" for p in (topic_path, table_path, kv_path)]
+    return w.foreachBatch(fan_out_writer(*paths, kafka)).start()
 
 
 def start_drop_replayed(raw: DataFrame, path: str, checkpoint: str,
@@ -131,18 +138,23 @@ def start_author_counts(raw: DataFrame, path: str, checkpoint: str, stop_words:
 
 
 def start_windowed_word_count(raw: DataFrame, path: str, checkpoint: str, stop_words: Iterable[str],
-                              watermark: str = "6 hours", window: str = "1 hour",
-                              trigger: dict | None = None) -> StreamingQuery:
-    """Cleaned words per hour of record time.  The watermark trails the
-    largest record time seen; a window is written once the watermark passes
-    its end, and its state is then dropped.  Records older than the
-    watermark are late and not counted."""
-    kept = cleaning.clean_messages(topic_messages(raw), stop_words)
-    words = counting.space_words(kept, keep=("ts",)).withWatermark("ts", watermark)
-    counts = (words.groupBy(F.window("ts", window).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"))
-    w = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return sinks.with_trigger(w, trigger).format("parquet").start(path)
+                              window: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
+    """Cleaned words per hour of record time.  Every micro-batch writes its own
+    counts, which ``read_windowed_word_count`` adds up.  A late record corrects
+    its window, however late it is, and the job keeps no state."""
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.window("ts", window).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
+        sinks.write_batch(counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                        "word", "count"), folder, batch_id)
+    folder = f"{path}/run={sinks.checkpoint_run(raw.sparkSession, checkpoint)}"
+    words = counting.space_words(cleaning.clean_messages(topic_messages(raw), stop_words), keep=("ts",))
+    w = words.writeStream.option("checkpointLocation", checkpoint)
+    return sinks.with_trigger(w, trigger).foreachBatch(count).start()
+
+
+def read_windowed_word_count(spark: SparkSession, path: str) -> DataFrame:
+    """Window, word and count over all records counted so far."""
+    return spark.read.parquet(path).groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
 
 
 def resume_writer(out_path: str, commit_path: str):

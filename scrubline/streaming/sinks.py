@@ -2,14 +2,18 @@
 
 * ``start_json_lines``: append JSON lines to a folder (exactly once through
   the file sink's own commit log) or to a Kafka topic.
-* Keyed sinks write each micro-batch into its own ``batch=<id>`` folder with
-  overwrite, inside ``foreachBatch``.  A batch replayed after a failure or a
-  restart rewrites the same folder, so the store is unchanged by replays.
-  Reading resolves each key to its row from the latest batch.
+* Keyed sinks write each micro-batch into its own ``run=<n>/batch=<id>``
+  folder with overwrite, inside ``foreachBatch``.  The run belongs to the
+  checkpoint: a batch replayed after a failure or a restart rewrites the same
+  folder, while a job on a new checkpoint writes a new run beside the old ones.
+  Reading resolves each key to its row from the latest batch of the latest run.
+* External stores are written through their connector, which replaces rows by
+  key itself.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +40,26 @@ def start_json_lines(values: DataFrame, path: str | None, checkpoint: str, trigg
     return w.format("text").start(path)
 
 
+def checkpoint_run(spark: SparkSession, checkpoint: str) -> int:
+    """The run number of a checkpoint: the time in milliseconds at which a
+    keyed sink first used it, noted as a folder name inside the checkpoint."""
+    jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/sink-run")
+    files = folder.getFileSystem(conf)
+    if not files.exists(folder):
+        files.mkdirs(jvm.org.apache.hadoop.fs.Path(folder, str(time.time_ns() // 1_000_000)))
+    return min(int(f.getPath().getName()) for f in files.listStatus(folder))
+
+
+def connector_writer(fmt: str, options: dict[str, str], mode: str = "append"):
+    """``foreachBatch`` function for an external store (for example format
+    ``org.apache.spark.sql.cassandra`` with keyspace and table, or a key-value
+    store with its key column).  The store must replace rows by key."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.format(fmt).options(**options).mode(mode).save()
+    return write
+
+
 def write_batch(batch: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch to its own folder, replacing an earlier attempt."""
     batch.write.mode("overwrite").format(fmt).save(f"{path}/batch={batch_id}")
@@ -49,20 +73,27 @@ def keyed_batch_writer(path: str, fmt: str = "parquet"):
 
 
 def start_keyed_sink(rows: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
-                     trigger: dict | None = None, fmt: str = "parquet") -> StreamingQuery:
-    """Stream rows into a keyed store (see ``read_keyed``)."""
+                     trigger: dict | None = None, fmt: str = "parquet",
+                     options: dict[str, str] | None = None) -> StreamingQuery:
+    """Stream rows into a keyed store: a folder at ``path`` (see
+    ``read_keyed``), or with ``options`` an external store of format ``fmt``."""
+    if options is not None:
+        write = connector_writer(fmt, options)
+    else:
+        write = keyed_batch_writer(f"{path}/run={checkpoint_run(rows.sparkSession, checkpoint)}", fmt)
     w = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return with_trigger(w, trigger).foreachBatch(keyed_batch_writer(path, fmt)).start()
+    return with_trigger(w, trigger).foreachBatch(write).start()
 
 
 def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], fmt: str = "parquet",
                schema: str | None = None) -> DataFrame:
-    """Current content of a keyed store: per key, its row of the latest batch.
+    """Current content of a keyed store: per key, its row of the latest batch
+    of the latest run.
     NULL is a key value like any other."""
     reader = spark.read.format(fmt)
     if schema:
-        reader = reader.schema(schema + ", batch BIGINT")
+        reader = reader.schema(schema + ", run BIGINT, batch BIGINT")
     df = reader.load(path)
-    cols = [c for c in df.columns if c not in keys and c != "batch"]
-    latest = F.max_by(F.struct(*cols), "batch").alias("_r")
+    cols = [c for c in df.columns if c not in keys and c not in ("run", "batch")]
+    latest = F.max_by(F.struct(*cols), F.struct("run", "batch")).alias("_r")
     return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])

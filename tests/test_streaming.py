@@ -94,9 +94,10 @@ def test_keyed_sinks_replay_safe(spark, scratch):
     assert len(t) == len({r["id"] for r in t}) == 5
     assert {tuple(r) for r in t} == {(r["id"], r["author_id"], r["text"]) for r in k}
     # Replaying a batch id rewrites the same folder: content unchanged.
-    first = spark.read.parquet(os.path.join(table, "batch=0"))
+    run = os.path.join(table, f"run={sinks.checkpoint_run(spark, ck1)}")
+    first = spark.read.parquet(os.path.join(run, "batch=0"))
     batch0 = spark.createDataFrame(first.collect(), first.schema)
-    sinks.write_batch(batch0, table, 0)
+    sinks.write_batch(batch0, run, 0)
     assert sorted(map(tuple, sinks.read_keyed(spark, table, ["id"]).collect())) == sorted(map(tuple, t))
 
 
@@ -138,20 +139,30 @@ def test_drop_replayed_across_batches(spark, scratch):
     assert len(got) == len({(r["topic"], r["partition"], r["offset"]) for r in got}) == 18
 
 
-def test_windowed_word_count_closes_windows(spark, scratch):
+def test_keyed_sink_survives_a_new_checkpoint(spark, scratch):
+    old, new, table = (os.path.join(scratch, n) for n in ("old", "new", "table"))
+    write_part(spark, old, records(0))
+    write_part(spark, new, records(4))  # overlaps with the last of the old positions
+    jobs.start_keyed_table(stream(spark, old), table, os.path.join(scratch, "ck1"), STOP).awaitTermination()
+    before = {r["id"]: r["text"] for r in sinks.read_keyed(spark, table, ["id"]).collect()}
+    jobs.start_keyed_table(stream(spark, new), table, os.path.join(scratch, "ck2"), STOP).awaitTermination()
+    after = {r["id"]: r["text"] for r in sinks.read_keyed(spark, table, ["id"]).collect()}
+    fresh = {r["id"]: r["text"] for r in jobs.cleaned_records(spark.read.parquet(new), STOP).collect()}
+    assert after == {**before, **fresh} and len(after) > len(fresh)
+
+
+def test_windowed_word_count_counts_late_records(spark, scratch):
     src, out, ck = (os.path.join(scratch, n) for n in ("src", "out", "ck"))
-    rows = records(0)
-    late = (None, json.dumps({"author_id": "9", "text": "closing message words"}).encode(), "t", 0, 99,
-            T0 + dt.timedelta(days=2), 0)
-    write_part(spark, src, rows)
-    write_part(spark, src, [late])
-    write_part(spark, src, [(None, late[1], "t", 0, 100, T0 + dt.timedelta(days=3), 0)])
-    jobs.start_windowed_word_count(stream(spark, src), out, ck, STOP, watermark="1 hour").awaitTermination()
-    got = spark.read.parquet(out)
-    spark_rows = got.where(F.col("word") == "spark").collect()
-    assert sum(r["count"] for r in spark_rows) == 3
-    assert all(r["window_end"] - r["window_start"] == dt.timedelta(hours=1) for r in got.collect())
-    assert M.clean_pass("Spark spark STREAMS 2024", set(STOP)) == "spark spark streams"
+    text = json.dumps({"author_id": "9", "text": "closing message words"}).encode()
+    write_part(spark, src, [(None, text, "t", 0, 99, T0 + dt.timedelta(days=2), 0)])
+    write_part(spark, src, records(0))
+    write_part(spark, src, [(None, text, "t", 0, 100, dt.datetime(1969, 12, 31, 23, 59, 59), 0)])
+    jobs.start_windowed_word_count(stream(spark, src), out, ck, STOP).awaitTermination()
+    got = jobs.read_windowed_word_count(spark, out).collect()
+    want = counting.cleaned_word_count(cleaning.clean_messages(parse_messages(spark.read.parquet(src)), STOP)).collect()
+    assert sum(r["count"] for r in got) == sum(r["count"] for r in want)
+    assert sum(r["count"] for r in got if r["word"] == "closing") == 2
+    assert all(r["window_end"] - r["window_start"] == dt.timedelta(hours=1) for r in got)
 
 
 def test_resume_from_commits_stream(spark, scratch):
