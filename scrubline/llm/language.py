@@ -76,7 +76,7 @@ class ContextTrees:
         columns = [ragged.utf8(pa.array(texts[name], pa.string())) for name in self.languages]
         grams = [_grams(*column) for column in columns]
         self.levels = []
-        for order in range(ORDER + 1):
+        for order in range(ORDER + 1 if texts else 0):
             mask = np.uint64((1 << 8 * (order + 1)) - 1)
             own = [np.unique(g & mask, return_counts=True) for g in grams]
             keys = np.unique(np.concatenate([k for k, _ in own]))
