@@ -13,6 +13,7 @@ all others as impossible, so the same search gives the library's own result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,9 +24,17 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Distinct words a Python worker remembers between batches.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NONE = -1
+#: Words that this process has encoded, by vocabulary; tasks of one worker share them.
+_process_words: dict[bytes, dict[str, bytes]] = {}
+_SLOT_BITS = 20
+_LETTER_MARK = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ɏ])(?=[.,])")
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - _SLOT_BITS)
 
 
 def _merge(word: str, rank: dict[str, int]) -> list[tuple[str, str | None, str | None]]:
@@ -57,8 +66,13 @@ class Vocabulary:
     space_mark: int
     remembered: dict[str, bytes] = field(default_factory=dict)
     spelled: np.ndarray = field(init=False)
+    present: np.ndarray = field(init=False)
+    mark_after_letter: bool = field(init=False)
 
     def __post_init__(self):
+        self.present = np.zeros(1 << _SLOT_BITS, bool)  # sorts out most hashes that are no piece's
+        self.present[_slot(self.keys)] = True
+        self.mark_after_letter = any(_LETTER_MARK.search(p) for p in self.pieces)
         self.spelled = np.array([p.encode() for p in self.pieces], object)
         self.spelled[self.bytes_at:self.bytes_at + 256] = [bytes([b]) for b in range(256)]
 
@@ -103,8 +117,12 @@ class Vocabulary:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Pieces with these hashes, or -1."""
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[at] == hashes, self.ids[at], _NONE)
+        out = np.full(len(hashes), _NONE)
+        likely = np.flatnonzero(self.present[_slot(hashes)])
+        some = hashes[likely]
+        at = np.minimum(np.searchsorted(self.keys, some), len(self.keys) - 1)
+        out[likely] = np.where(self.keys[at] == some, self.ids[at], _NONE)
+        return out
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging leaves each pair of neighbouring pieces apart.
@@ -186,15 +204,18 @@ class Vocabulary:
         for word in words:
             by_size.setdefault(len(word), []).append(word)
         for size, own in by_size.items():
-            step = max(1, 1_000_000 // size)
+            step = max(1, 300_000 // size)
             for at in range(0, len(own), step):
                 self.remembered.update(zip(own[at:at + step], self._encode_equal(own[at:at + step])))
 
     def _words(self, text: str) -> list[str]:
-        """Cut a text where no piece can span: before space marks and around line ends."""
+        """Cut a text where no piece can span: before space marks, around line
+        ends, and between Latin letters and the stop or comma after them."""
         if not text:
             return []
         marked = SPACE + text.replace(" ", SPACE)
+        if not self.mark_after_letter:
+            marked = _LETTER_MARK.sub(" ", marked)
         return marked.replace(SPACE, " " + SPACE).replace("\n", " \n ").split(" ")[1:]
 
     def _spaced(self, words: list[str]) -> bytes:
@@ -233,6 +254,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     vocabulary = Vocabulary.load(model_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary.remembered = _process_words.setdefault(vocabulary.keys.tobytes(), {})
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
