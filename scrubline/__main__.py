@@ -29,7 +29,8 @@ def jobs() -> dict:
     for name, fn in inspect.getmembers(batch, inspect.isfunction):
         if name.startswith("_") or name in _NOT_JOBS or fn.__module__ != batch.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "tables"]:
+        needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+        if needed == ["spark", "tables"]:
             out[name] = fn
     return out
 

@@ -8,6 +8,7 @@ generation and need no Python workers.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from scrubline.functions import patterns as P
 
+# Longest word list written as an IN expression; planning one takes minutes at 100,000 words.
+MAX_IN_WORDS = 5_000
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -107,13 +111,30 @@ def expand_abbreviations(
     return strip_whitespace(apply_abbreviation_rules(lowercase(c), rules))
 
 
+def is_one_of(token: Column, words: Sequence[str]) -> Column:
+    """Whether a token equals one of ``words``.
+
+    A long list becomes a single constant: its words in buckets by checksum, so
+    that each token is compared with a few words only.  Blanks and line ends
+    separate words there; tokens never hold them."""
+    if len(words) <= MAX_IN_WORDS:
+        return token.isin(list(words))
+    buckets: list[list[str]] = [[] for _ in range(len(words) // 4)]
+    for w in words:
+        if " " not in w and "\n" not in w:
+            buckets[zlib.crc32(w.encode()) % len(buckets)].append(w)
+    table = F.split(F.lit("\n".join(f" {' '.join(b)} " if b else "" for b in buckets)), "\n")
+    bucket = F.get(table, (F.crc32(token) % len(buckets)).cast("int"))
+    return bucket.contains(F.concat(F.lit(" "), token, F.lit(" ")))
+
+
 def remove_stop_words(c: Column | str, stop_words: Iterable[str]) -> Column:
     """The third cleaner: drop tokens equal to a stop word (exact match),
     join the rest with single spaces.  Order and repeats are kept."""
     words = sorted(set(stop_words))
     tokens = whitespace_tokens(c)
     if words:
-        tokens = F.filter(tokens, lambda t: ~t.isin(words))
+        tokens = F.filter(tokens, lambda t: ~is_one_of(t, words))
     return F.array_join(tokens, " ")
 
 
@@ -124,7 +145,7 @@ def filter_stop_word_tokens(c: Column | str, stop_words: Iterable[str]) -> Colum
     tokens = whitespace_tokens(c)
     if not words:
         return tokens
-    return F.filter(tokens, lambda t: ~F.lower(t).isin(words))
+    return F.filter(tokens, lambda t: ~is_one_of(F.lower(t), words))
 
 
 def strip_non_ascii(c: Column | str) -> Column:
@@ -177,7 +198,7 @@ def clean_message_text(c: Column | str, stop_words: Iterable[str]) -> Column:
     x = apply_abbreviation_rules(F.array_join(kept, " "), _REACHABLE_AFTER_NOISE, "[a-z]")
     tokens = F.split(x, " ")
     if words:
-        tokens = F.filter(tokens, lambda t: (t != "") & ~t.isin(words))
+        tokens = F.filter(tokens, lambda t: (t != "") & ~is_one_of(t, words))
     else:
         tokens = F.filter(tokens, lambda t: t != "")
     return F.array_join(tokens, " ")

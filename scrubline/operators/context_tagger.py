@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from scrubline.functions import patterns as P
 
 START = "<s>"
-MAX_LEXICON_ROWS = 2_000_000
 
 
 def viterbi_decoder(tags, log_start, log_trans, log_emit, log_unknown, chunk: int = 512,
@@ -110,13 +109,6 @@ class HiddenMarkovTagger:
         return self.decoder()([list(words)])[0]
 
 
-def _bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows")
-    return rows
-
-
 def _transition_counter(first_tag: dict, n_tags: int, default: int, text_col: str):
     """Per-partition counts of (previous tag, tag) pairs under the
     most-frequent-tag labelling; row ``n_tags`` of the matrix is the start
@@ -134,25 +126,25 @@ def _transition_counter(first_tag: dict, n_tags: int, default: int, text_col: st
     return count
 
 
-def train_tagger(pos_lexicon: DataFrame, corpus: DataFrame, text_col: str = "text",
-                 max_lexicon_rows: int = MAX_LEXICON_ROWS) -> HiddenMarkovTagger:
+def train_tagger(pos_lexicon: DataFrame, corpus: DataFrame, text_col: str = "text") -> HiddenMarkovTagger:
     """Fit the tagger on the lexicon and a corpus of space-separated texts.
 
-    The lexicon (bounded by ``max_lexicon_rows``) is read on the driver.
+    The driver reads only the lexicon's entries for words of the corpus; totals
+    over the whole lexicon are summed by Spark.
     Transitions are counted per partition under the most-frequent-tag
     labelling (ties to the tag first in code-point order; unknown words NN)
     and summed by Spark: no word rows are shuffled, only a tags x tags
     table per task.
     """
     lex = pos_lexicon.groupBy("word", "tag").agg(F.sum("freq").alias("freq"))
-    lex_rows = _bounded_rows(lex, max_lexicon_rows, "part-of-speech lexicon")
-    tags = sorted({r["tag"] for r in lex_rows} | {P.DEFAULT_TAG})
+    totals = {r["tag"]: r["freq"] for r in lex.groupBy("tag").agg(F.sum("freq").alias("freq")).collect()}
+    tags = sorted(totals.keys() | {P.DEFAULT_TAG})
     index = {t: i for i, t in enumerate(tags)}
     n = len(tags)
-    tag_total = np.zeros(n)
+    tag_total = np.array([totals.get(t, 0) for t in tags], dtype=float)
+    seen = corpus.select(F.explode(F.split(text_col, " ")).alias("word")).distinct()
     per_word: dict[str, np.ndarray] = {}
-    for r in lex_rows:
-        tag_total[index[r["tag"]]] += r["freq"]
+    for r in lex.join(seen, "word", "left_semi").collect():
         per_word.setdefault(r["word"], np.zeros(n))[index[r["tag"]]] += r["freq"]
     first_tag = {w: int(vec.argmax()) for w, vec in per_word.items()}
 
@@ -165,9 +157,9 @@ def train_tagger(pos_lexicon: DataFrame, corpus: DataFrame, text_col: str = "tex
     probs = counts / counts.sum(axis=1, keepdims=True)
 
     rare = np.zeros(n)
-    for vec in per_word.values():
-        if vec.sum() == 1:
-            rare += vec
+    once = lex.groupBy("word").agg(F.sum("freq").alias("freq"), F.max_by("tag", "freq").alias("tag")).where("freq = 1")
+    for r in once.groupBy("tag").agg(F.count(F.lit(1)).alias("words")).collect():
+        rare[index[r["tag"]]] = r["words"]
     denom = tag_total + 1.0
     floor = 1e-12
     log_emit = {wd: np.log(vec / denom + floor) for wd, vec in per_word.items()}

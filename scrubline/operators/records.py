@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.messages import decode_payload, record_id, typed_documents, validation_reason
 from scrubline.operators.joins import broadcast_if_small
+from scrubline.runtime import materialize, new_run
 from scrubline.sources.topic import POSITION
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -134,20 +135,20 @@ def retried_payloads(raw: DataFrame) -> DataFrame:
     """Groups of equal (partition, key, value) bytes at two or more distinct
     offsets.
 
-    Payloads can be large, so a first pass shuffles only a 64-bit hash of
-    each (partition, key, value) with the offset; only rows whose hash
-    occurs at two or more offsets are then grouped on their exact bytes.
+    Payloads can be large, so groups are found by digest, and the bytes are
+    then read at the first offset of each group only.
     """
-    h = F.xxhash64("partition", "key", "value", F.length("key"), F.length("value"))
-    hashed = raw.select("partition", "offset", h.alias("_h"))
-    candidates = (hashed.groupBy("partition", "_h")
-                  .agg(F.count_distinct("offset").alias("_n")).where(F.col("_n") >= 2).select("partition", "_h"))
-    rows = raw.select("partition", "key", "value", "offset", h.alias("_h"))
-    picked = rows.join(candidates, ["partition", "_h"], "left_semi")
-    return (picked.groupBy("partition", "key", "value")
-            .agg(F.count_distinct("offset").alias("copies"), F.min("offset").alias("first_offset"),
-                 F.max("offset").alias("last_offset"))
-            .where(F.col("copies") >= 2))
+    sizes = [F.coalesce(F.length(c).cast("string"), F.lit("null")) for c in ("key", "value")]
+    content = F.concat(F.concat_ws(":", *sizes, F.lit("")).cast("binary"),
+                       *[F.coalesce(c, F.lit(b"")) for c in ("key", "value")])
+    digest = F.sha2(content, 256)
+    groups = (raw.select("partition", "offset", digest.alias("_h")).groupBy("partition", "_h")
+              .agg(F.count_distinct("offset").alias("copies"), F.min("offset").alias("first_offset"),
+                   F.max("offset").alias("last_offset"))
+              .where(F.col("copies") >= 2))
+    groups = broadcast_if_small(materialize(groups, "retries"))
+    payloads = raw.select("partition", F.col("offset").alias("first_offset"), digest.alias("_h"), "key", "value")
+    return payloads.join(groups, ["partition", "first_offset", "_h"]).dropDuplicates(["partition", "_h"]).drop("_h")
 
 
 def late_records(raw: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
@@ -205,10 +206,12 @@ def hourly_counts(flagged: DataFrame) -> DataFrame:
         F.sum("_r").alias("records"), F.sum("_k").alias("kept"), F.count("author_id").alias("authors"))
 
 
-def export_by_day(rows: DataFrame, path: str, ts_col: str = "ts") -> None:
-    """Write rows to ``path`` partitioned by the UTC day of ``ts_col``.
+def export_by_day(rows: DataFrame, path: str, ts_col: str = "ts") -> str:
+    """Write rows partitioned by the UTC day of ``ts_col`` and return the folder.
 
-    The folder is replaced as a whole, so running the export again on the
-    same input leaves the same content rather than a second copy."""
-    out = rows.withColumn("day", utc_day(ts_col)).drop(ts_col)
-    out.write.mode("overwrite").partitionBy("day").parquet(path)
+    Every run writes its own folder under ``path``, and readers take the one
+    that ``runtime.latest_run`` names.  So a rerun replaces the export instead
+    of adding to it, and readers of the older one are not disturbed."""
+    out = new_run(path)
+    rows.withColumn("day", utc_day(ts_col)).drop(ts_col).write.partitionBy("day").parquet(out)
+    return out

@@ -18,7 +18,7 @@ from scrubline.functions import patterns as P
 from scrubline.functions import text as T
 from scrubline.operators import cleaning, context_tagger, counting, lexical, ranking, records, sketches, store
 from scrubline.plans.tables import read_table
-from scrubline.runtime import materialize, new_work_dir
+from scrubline.runtime import latest_run, materialize, new_work_dir, path_exists
 from scrubline.sources import commits as C
 from scrubline.sources import lexicons as LX
 from scrubline.sources import topic as S
@@ -124,16 +124,8 @@ def strip_non_ascii(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def remove_stop_words(spark: SparkSession, tables: str) -> DataFrame:
-    """The third cleaner of the live job.  A stop-word list too large to
-    inline is applied by a join, per record position."""
-    try:
-        words = stop_words(spark, tables)
-    except ValueError:
-        rows = S.topic_messages(raw_records(spark, tables, spread=True)).select(*S.POSITION, "author_id", "text")
-        collapsed = records.collapse_copies(rows)
-        stop = WL.load_stop_words(read_table(spark, tables, "stop_words"))
-        out = cleaning.remove_stop_words_joined(collapsed, stop, list(S.POSITION))
-        return records.expand_copies(out).select("author_id", "text")
+    """The third cleaner of the live job."""
+    words = stop_words(spark, tables)
     return _text_job(spark, tables, lambda c: T.remove_stop_words(c, words))
 
 
@@ -367,19 +359,22 @@ def consumer_lag_per_partition(spark: SparkSession, tables: str) -> DataFrame:
     return records.consumer_lag(raw_records(spark, tables), eff)
 
 
-def resume_from_committed_offsets(spark: SparkSession, tables: str) -> DataFrame:
-    """Process exactly the records at or above the effective commits and
-    append the new commits (next offset per partition) to a commit log."""
-    eff = latest_committed_offsets(spark, tables)
+def resume_from_committed_offsets(spark: SparkSession, tables: str, commit_log: str | None = None) -> DataFrame:
+    """Process exactly the records at or above the effective commits, then
+    append the new commits (next offset per partition) to ``commit_log``.
+
+    The next run with the same log starts where this one ended.  Without a
+    log, commits go to a new folder."""
+    commits = read_table(spark, tables, "committed_offsets")
+    log = commit_log or new_work_dir(spark, "commits")
+    if path_exists(spark, log):
+        commits = commits.unionByName(spark.read.parquet(log))
+    eff = C.latest_committed_offsets(commits)
     todo = records.unprocessed_records(raw_records(spark, tables), eff)
     rows = cleaning.clean_messages(S.topic_messages(todo), stop_words(spark, tables))
-    out_dir = new_work_dir(spark, "resume")
-    rows = records.distinct_records(rows).select(*S.POSITION, "author_id", "text")
-    rows.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
-    done = spark.read.parquet(f"{out_dir}/cleaned")
-    read_upto = records.distinct_records(todo.select(*S.POSITION))
-    commits = read_upto.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset"))
-    commits.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(f"{out_dir}/commits")
+    done = materialize(records.distinct_records(rows).select(*S.POSITION, "author_id", "text"), "resume")
+    reached = todo.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset"))
+    reached.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(log)
     return done
 
 
@@ -392,11 +387,12 @@ def backfill_clean_messages(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def export_cleaned_by_day(spark: SparkSession, tables: str) -> DataFrame:
-    """Write cleaned rows to a folder partitioned by UTC day (overwrite)."""
-    out = new_work_dir(spark, "export")
+def export_cleaned_by_day(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write cleaned rows under ``out``, partitioned by UTC day.  A later run's
+    export takes the place of the earlier one (see ``records.export_by_day``)."""
+    out = out or new_work_dir(spark, "export")
     records.export_by_day(backfill_rows(spark, tables).select("ts", "id", "author_id", "text"), out)
-    return spark.read.parquet(out).select("day", "id", "author_id", "text")
+    return spark.read.parquet(latest_run(spark, out)).select("day", "id", "author_id", "text")
 
 
 def sample_cleaned_messages(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,6 +8,7 @@ lost executor or a restarted driver finds it again.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,3 +44,22 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the storage that ``path`` names."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def new_run(path: str) -> str:
+    """The folder under ``path`` for one more run of a job, named by the time in milliseconds."""
+    return f"{path}/run={time.time_ns() // 1_000_000}"
+
+
+def latest_run(spark: SparkSession, path: str) -> str:
+    """The newest folder under ``path`` that a run finished writing."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    runs = sorted((f.getPath().getName() for f in found), key=lambda n: int(n.removeprefix("run=")))
+    return next(f"{path}/{r}" for r in reversed(runs) if path_exists(spark, f"{path}/{r}/_SUCCESS"))

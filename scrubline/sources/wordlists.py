@@ -31,7 +31,6 @@ def collect_word_list(words: DataFrame, col: str = "word",
     return [r[0] for r in rows]
 
 
-def stop_word_list(stop_words: DataFrame, col: str = "word",
-                   max_words: int = MAX_INLINE_WORDS) -> list[str]:
-    """The cleaned stop-word set as a sorted Python list."""
-    return sorted(collect_word_list(load_stop_words(stop_words, col), "word", max_words))
+def stop_word_list(stop_words: DataFrame, col: str = "word") -> list[str]:
+    """The cleaned stop-word set as a sorted Python list of any length."""
+    return sorted(r["word"] for r in load_stop_words(stop_words, col).collect())

@@ -97,3 +97,14 @@ def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], fmt: str = "
     cols = [c for c in df.columns if c not in keys and c not in ("run", "batch")]
     latest = F.max_by(F.struct(*cols), F.struct("run", "batch")).alias("_r")
     return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def compact_keyed(spark: SparkSession, path: str, new_path: str, keys: Sequence[str], fmt: str = "parquet",
+                  schema: str | None = None) -> None:
+    """Copy a keyed store to ``new_path`` with one row per key, so that reads no
+    longer scan every past batch.  Stop the job first, then start it again on
+    the same checkpoint with the new path: its next batches count as newer."""
+    last = (spark.read.format(fmt).schema("run BIGINT, batch BIGINT").load(path)
+            .agg(F.max(F.struct("run", "batch")).alias("l")).first()["l"])
+    rows = read_keyed(spark, path, keys, fmt, schema)
+    rows.write.format(fmt).save(f"{new_path}/run={last['run']}/batch={last['batch']}")

@@ -58,3 +58,13 @@ def test_fixed_point_after_thousands_of_passes(spark):
     got = {r["id"]: (r["text"], r["passes"]) for r in clean_to_fixed_point(rows, ["the"]).collect()}
     # 5,000 endings go one by one, then the "x" that is left.
     assert got == {"a": ("fine", 5001), "b": ("fine words", 0), "d": ("", 0)}
+
+
+def test_very_long_stop_word_list(spark):
+    stop = [f"w{i}" for i in range(150_000)] + ["hello", "two words", "\u00fcber"]
+    assert one(spark, "hello w7 w150000  w149999 \u00fcber words", lambda c: T.remove_stop_words(c, stop)) == "w150000 words"
+    assert one(spark, "Hello W7 two", lambda c: T.filter_stop_word_tokens(c, stop)) == ["two"]
+    assert one(spark, "Hello there", lambda c: T.clean_message_text(c, stop)) == "there"
+    for text in ("", "hello"):
+        assert one(spark, text, lambda c: T.remove_stop_words(c, stop)) == ""
+    assert one(spark, None, lambda c: T.remove_stop_words(c, stop)) is None

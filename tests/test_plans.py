@@ -282,13 +282,15 @@ def test_stage_survival_and_mentions(spark, case):
 def test_export_rerun_replaces(spark, scratch):
     import datetime as dt
     from scrubline.operators import records
+    from scrubline.runtime import latest_run
     rows = spark.createDataFrame(
         [(dt.datetime(1969, 12, 31, 23, 59, 59, 999000), "a", "1", "x"), (dt.datetime(2026, 6, 1, 5), "b", None, "y")],
         "ts timestamp, id string, author_id string, text string")
     path = os.path.join(scratch, "export")
-    records.export_by_day(rows, path)
-    records.export_by_day(rows, path)
-    got = sorted((str(r["day"]), r["id"]) for r in spark.read.parquet(path).collect())
+    first = records.export_by_day(rows, path)
+    second = records.export_by_day(rows, path)
+    assert first != second == latest_run(spark, path)
+    got = sorted((str(r["day"]), r["id"]) for r in spark.read.parquet(latest_run(spark, path)).collect())
     assert got == [("1969-12-31", "a"), ("2026-06-01", "b")]
 
 
@@ -311,3 +313,19 @@ def test_split_valid_partitions_records(spark, case):
     assert got_valid == Counter((r["partition"], r["offset"], r["value"]) for r in m.raw if M.reason(r["value"]) is None)
     assert valid.columns == raw.columns
     assert valid.count() + bad.count() == len(m.raw)
+
+
+def test_resume_goes_on_where_the_last_run_ended(spark, sf001, scratch):
+    log = os.path.join(scratch, "commits")
+    first = batch.resume_from_committed_offsets(spark, sf001, log)
+    assert first.count() == batch.resume_from_committed_offsets(spark, sf001).count() > 0
+    assert batch.resume_from_committed_offsets(spark, sf001, log).count() == 0
+
+
+def test_heavy_hitters(spark):
+    from scrubline.operators.sketches import heavy_hitters
+    words = spark.range(100_000).selectExpr(
+        "case when id % 50 = 0 then 'often' when id % 1000 = 1 then null else concat('w', id) end as word")
+    (top,) = heavy_hitters(words).collect()
+    assert top["word"] == "often" and 2000 <= top["estimate"] <= 2100
+    assert heavy_hitters(words.limit(0)).collect() == []

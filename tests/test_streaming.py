@@ -191,3 +191,32 @@ def test_kafka_options_and_starting_offsets(spark):
         [("t", 0, 10, T0), ("t", 0, 7, T0 + dt.timedelta(hours=1)), ("t", 1, 3, T0), ("t", 1, 3, T0)],
         "topic string, partition int, offset bigint, committed_at timestamp")
     assert json.loads(kafka_starting_offsets(latest_committed_offsets(commits))) == {"t": {"0": 7, "1": 3}}
+
+
+def test_compacted_store_keeps_its_rows_and_takes_newer_ones(spark, scratch):
+    src, table, small, ck = (os.path.join(scratch, n) for n in ("src", "table", "small", "ck"))
+    write_part(spark, src, records(0, 0))
+    jobs.start_word_count(stream(spark, src), table, ck, STOP).awaitTermination()
+    before = {r["word"]: r["count"] for r in sinks.read_keyed(spark, table, ["word"]).collect()}
+    sinks.compact_keyed(spark, table, small, ["word"])
+    assert {r["word"]: r["count"] for r in spark.read.parquet(small).collect()} == before
+    write_part(spark, src, records(100, 0))
+    jobs.start_word_count(stream(spark, src), small, ck, STOP).awaitTermination()
+    after = {r["word"]: r["count"] for r in sinks.read_keyed(spark, small, ["word"]).collect()}
+    assert after == {w: 2 * n for w, n in before.items()}
+
+
+def test_live_command_on_folders(spark, scratch):
+    from scrubline import live
+    src, out, ck, words = (os.path.join(scratch, n) for n in ("src", "out", "ck", "words"))
+    write_part(spark, src, records(0, 0))
+    # More stop words than fit an IN expression.
+    many = spark.range(120_000).selectExpr("concat('w', id) as word")
+    many.unionByName(spark.createDataFrame([(w,) for w in STOP], "word string")).write.parquet(words)
+    args = ["--folder", src, "--out-folder", out, "--checkpoint", ck, "--stop-words", words, "--once"]
+    assert live.main(args) == 0
+    want = jobs.cleaned_values(spark.read.parquet(src), STOP)
+    assert Counter(r["value"] for r in spark.read.text(out).collect()) == Counter(r["value"] for r in want.collect())
+    kafka = live.parse_args(["--brokers", "b:9092", "--topic", "raw", "--out-topic", "clean",
+                             "--checkpoint", ck, "--stop-words", words])
+    assert (kafka.topic, kafka.out_topic, kafka.brokers, kafka.once) == ("raw", "clean", "b:9092", False)
