@@ -20,6 +20,8 @@ from scrubline.runtime import materialize
 
 #: Blocks with fewer words stay: short lines also meet by chance.
 LEAST_WORDS = 20
+#: Lines that make up one in so many of all lines, or more, are matched without a shuffle.
+FREQUENT = 10_000
 
 
 def in_order(places: list[int]) -> list[int]:
@@ -97,9 +99,15 @@ def dedup_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
                             "length(trim(x)) - length(replace(trim(x), ' ', '')) + 1 as words))"))
     lines = materialize(docs.where("doc_id is not null and text is not null").select("doc_id", line.alias("l"))
                         .select("doc_id", "l.*"), "line-hashes")
-    first = (lines.groupBy("h", "g").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.max("doc_id").alias("last"))
-             .where("last > first.doc_id").drop("last"))
-    shared = (lines.join(first, ["h", "g"]).where("doc_id > first.doc_id").groupBy("doc_id")
+    first = materialize(lines.groupBy("h", "g").agg(F.min(F.struct("doc_id", "pos")).alias("first"),
+                                                    F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
+                        .where("last > first.doc_id").drop("last"), "repeated-lines")
+    # At most FREQUENT lines can be so common; a shuffle would send all rows of one to one task.
+    common = F.col("n") * FREQUENT >= lines.count()
+    frequent = F.broadcast(first.where(common))
+    matched = lines.join(frequent, ["h", "g"]).unionByName(
+        lines.join(frequent, ["h", "g"], "left_anti").join(first.where(~common), ["h", "g"]))
+    shared = (matched.where("doc_id > first.doc_id").groupBy("doc_id")
               .agg(F.collect_list(F.struct("pos", "words", F.col("first.doc_id").alias("source"),
                                            F.col("first.pos").alias("source_pos"))).alias("_shared")))
     found = _without_blocks(least_words)(F.when(F.col("_shared").isNotNull(), F.col("text")), "_shared")
