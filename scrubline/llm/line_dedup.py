@@ -1,116 +1,134 @@
 """Delete passages that earlier documents already hold.
 
-Documents that overlap are found through shared lines: every line leads to the
-one earliest document that has it, so even a line in a third of the corpus
-gives each document a single partner.  The shared lines of two documents are
-aligned as patience diff does, by the longest sequence that runs in the same
-order in both, and aligned blocks are deleted from the later document.
+Texts are cut into units: at line ends, and inside lines at words that their
+surroundings alone select (winnowing), so a passage is cut alike wherever it
+stands.  Every run of units that just reaches the least length is hashed.  A
+run whose hash an earlier document has too is deleted; overlapping runs add up
+to whole passages, with no need to know which document they come from.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from itertools import groupby
+import re
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.llm import ragged
 from scrubline.runtime import materialize
 
-#: Blocks with fewer words stay: short lines also meet by chance.
+#: Shorter repeated runs of words stay: they also meet by chance.
 LEAST_WORDS = 20
-#: Lines that make up one in so many of all lines, or more, are matched without a shuffle.
+#: Among so many neighbouring words of a line, one at least starts a unit.
+SPAN = 8
+#: Runs that make up one in so many of all runs, or more, are matched without a shuffle.
 FREQUENT = 10_000
 
-
-def in_order(places: list[int]) -> list[int]:
-    """Indexes of a longest strictly increasing subsequence (patience sorting)."""
-    tops: list[int] = []
-    ends: list[int] = []
-    before: list[int] = []
-    for i, place in enumerate(places):
-        pile = bisect_left(tops, place)
-        before.append(ends[pile - 1] if pile else -1)
-        tops[pile:pile + 1], ends[pile:pile + 1] = [place], [i]
-    chain, i = [], ends[-1] if ends else -1
-    while i >= 0:
-        chain.append(i)
-        i = before[i]
-    return chain[::-1]
-
-
-def common_blocks(shared: list[dict], least_words: int = LEAST_WORDS) -> set[int]:
-    """Positions of the lines to delete.
-
-    ``shared`` has one entry per line that an earlier document holds: position
-    here (``pos``), ``words``, the earlier document (``source``) and the
-    position there (``source_pos``).  Neighbouring aligned lines form a block;
-    a shared line out of order is a block of its own."""
-    shared = list({s["pos"]: s for s in shared}.values())
-    aligned = set()
-    for _, own in groupby(sorted(shared, key=lambda s: (s["source"], s["pos"])), key=lambda s: s["source"]):
-        own = list(own)
-        aligned.update(own[i]["pos"] for i in in_order([s["source_pos"] for s in own]))
-    deleted: set[int] = set()
-    block: list[int] = []
-    words = 0
-    for s in sorted(shared, key=lambda s: s["pos"]):
-        if not (block and s["pos"] == block[-1] + 1 and s["pos"] in aligned and block[-1] in aligned):
-            block, words = [], 0
-        block.append(s["pos"])
-        words += s["words"]
-        if words >= least_words:
-            deleted.update(block)
-    return deleted
-
-
-def _without_blocks(least_words: int):
-    @F.arrow_udf("struct<text: string, lines: int>")
-    def clean(text: pa.Array, shared: pa.Array) -> pa.Array:
-        out = []
-        for own, common in zip(text, shared):
-            common = common.as_py()
-            if common is None:
-                out.append(None)
-                continue
-            deleted, kept, pos = common_blocks(common, least_words), [], 0
-            for line in own.as_py().split("\n"):
-                blank = not line.strip(" \t\r")
-                if blank or pos not in deleted:
-                    kept.append(line)
-                pos += not blank
-            out.append({"text": "\n".join(kept), "lines": len(deleted)} if deleted else None)
-        return pa.array(out, pa.struct([("text", pa.string()), ("lines", pa.int32())]))
-    return clean.asNondeterministic()
+_SPACE = " \t\n\v\f\r"
+_WORD = re.compile(f"[^{_SPACE}]+")
+
+
+def _unit_starts(words: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Indexes of the words that start a unit: the first of each line, and the
+    last smallest hash among any ``SPAN`` neighbours in a line."""
+    starts = np.ones(len(words), bool)
+    starts[1:] = line[1:] != line[:-1]
+    count = len(words) - SPAN + 1
+    if count > 0:
+        least, place = words[:count].copy(), np.zeros(count, np.int64)
+        for k in range(1, SPAN):
+            other = words[k:k + count]
+            place[other <= least] = k
+            np.minimum(least, other, out=least)
+        inside = np.flatnonzero(line[:count] == line[SPAN - 1:])
+        starts[inside + place[inside]] = True
+    return np.flatnonzero(starts)
+
+
+def word_runs(data: np.ndarray, offsets: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
+    """Row, hash, first word and end (word numbers in the row) of the shortest
+    runs of whole units with ``least_words`` words, from and up to every unit."""
+    starts, ends, at = ragged.runs(~ragged.IS_SPACE[data], offsets)
+    words = ragged.hash_spans(data, starts, ends)
+    row = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    low = _unit_starts(words, np.cumsum(data == ord("\n"))[starts] + row)
+    high = np.append(low[1:], len(words))[:len(low)]
+    onward = np.searchsorted(high, low + least_words)
+    back = np.searchsorted(low, high - least_words, "right") - 1
+    first = np.concatenate([low[onward < len(high)], low[back[back >= 0]]])
+    end = np.concatenate([high[onward[onward < len(high)]], high[back >= 0]])
+    whole = row[first] == row[end - 1]
+    first, end = np.divmod(np.unique(first[whole] * (len(words) + 1) + end[whole]), len(words) + 1)
+    return row[first], ragged.hash_runs(words, first, end), first - at[row[first]], end - at[row[first]]
+
+
+def _runs(least_words: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in ragged.slices(batches):
+            row, hashes, first, end = word_runs(data, offsets, least_words)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id").take(pa.array(row)), pa.array(hashes.view(np.int64)),
+                 pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32))], ["doc_id", "h", "first", "end"])
+    return find
+
+
+def without_words(text: str, runs: list[tuple[int, int]]) -> tuple[str, int]:
+    """``text`` without the words in ``runs`` (first, end), and how many lines
+    lost all their words; these go as a whole."""
+    deleted = bytearray(max(end for _, end in runs))
+    for first, end in runs:
+        deleted[first:end] = b"\1" * (end - first)
+    kept, lines, at = [], 0, 0
+    for line in text.split("\n"):
+        words = [m.span() for m in _WORD.finditer(line)]
+        own = deleted[at:at + len(words)].ljust(len(words), b"\0")
+        at += len(words)
+        if 1 not in own:
+            kept.append(line)
+        elif 0 not in own:
+            lines += 1
+        else:
+            nexts = [a for a, _ in words[1:]] + [words[-1][1]]
+            rest = "".join(line[a:b] for (a, _), b, gone in zip(words, nexts, own) if not gone)
+            kept.append(line[:words[0][0]] + rest.rstrip(_SPACE) + line[words[-1][1]:])
+    return "\n".join(kept), lines
+
+
+def _clean(text: pa.Array, runs: pa.Array) -> pa.Array:
+    out = []
+    for own, found in zip(text, runs):
+        found = found.as_py()
+        out.append(found and dict(zip(("text", "lines"), without_words(
+            own.as_py(), [(r["first"], r["end"]) for r in found]))))
+    return pa.array(out, pa.struct([("text", pa.string()), ("lines", pa.int32())]))
 
 
 def dedup_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with repeated passages
     deleted from all but the document with the smallest doc_id, and a column
-    ``lines_removed`` (replaced if present).
-
-    Every row stays, with an empty text if all its lines were repeated.  Blank
-    lines are kept and do not separate a block.  Null texts stay null.  Rows
-    with equal doc_id are copies of one document and keep equal texts; rows
-    without doc_id stay as they are."""
-    line = F.explode(F.expr("transform(filter(split(text, '\n'), x -> trim(' \t\r', x) != ''), (x, i) -> "
-                            "struct(i as pos, xxhash64(x) as h, hash(x) as g, "
-                            "length(trim(x)) - length(replace(trim(x), ' ', '')) + 1 as words))"))
-    lines = materialize(docs.where("doc_id is not null and text is not null").select("doc_id", line.alias("l"))
-                        .select("doc_id", "l.*"), "line-hashes")
-    first = materialize(lines.groupBy("h", "g").agg(F.min(F.struct("doc_id", "pos")).alias("first"),
-                                                    F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
-                        .where("last > first.doc_id").drop("last"), "repeated-lines")
-    # At most FREQUENT lines can be so common; a shuffle would send all rows of one to one task.
-    common = F.col("n") * FREQUENT >= lines.count()
-    frequent = F.broadcast(first.where(common))
-    matched = lines.join(frequent, ["h", "g"]).unionByName(
-        lines.join(frequent, ["h", "g"], "left_anti").join(first.where(~common), ["h", "g"]))
-    shared = (matched.where("doc_id > first.doc_id").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("pos", "words", F.col("first.doc_id").alias("source"),
-                                           F.col("first.pos").alias("source_pos"))).alias("_shared")))
-    found = _without_blocks(least_words)(F.when(F.col("_shared").isNotNull(), F.col("text")), "_shared")
+    ``lines_removed`` (replaced if present) that counts lines deleted whole.
+
+    Passages are compared word by word; white space makes no difference.  Every
+    row stays, with an empty text if all its words were repeated.  Blank lines
+    are kept and do not end a passage.  Null texts stay null.  Rows with equal
+    doc_id are copies of one document and keep equal texts; rows without doc_id
+    stay as they are."""
+    runs = materialize(docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+                       .mapInArrow(_runs(least_words), "doc_id long, h long, first int, end int"), "word-runs")
+    repeated = materialize(runs.groupBy("h").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"),
+                                                 F.count(F.lit(1)).alias("n"))
+                           .where("last > source").drop("last"), "repeated-runs")
+    # At most FREQUENT runs can be so common; a shuffle would send all rows of one to one task.
+    common = F.col("n") * FREQUENT >= runs.count()
+    frequent = F.broadcast(repeated.where(common))
+    matched = runs.join(frequent, "h").unionByName(
+        runs.join(frequent, "h", "left_anti").join(repeated.where(~common), "h"))
+    shared = matched.where("doc_id > source").groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("_runs"))
+    clean = F.arrow_udf(_clean, "struct<text: string, lines: int>").asNondeterministic()
+    found = clean(F.when(F.col("_runs").isNotNull(), F.col("text")), "_runs")
     others = [c for c in docs.columns if c != "lines_removed"]
     return (docs.select(*others).join(shared, "doc_id", "left").withColumn("_clean", found)
             .select(*[F.coalesce("_clean.text", "text").alias("text") if c == "text" else c for c in others],

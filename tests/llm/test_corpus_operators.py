@@ -114,7 +114,17 @@ def test_line_dedup(spark):
              (4, f"{passage}\n{other}"), (5, f"start one\n{passage}\n{short}"), (6, None), (7, ""), (8, short)]
     got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(documents(spark, texts)).collect()}
     assert got == {1: texts[0][1], 2: f"other start\n\nmore\n{short}", 3: other, 4: "", 5: "", 6: None, 7: "", 8: short}
-    assert line_dedup.in_order([3, 1, 2, 9, 4, 5]) == [1, 2, 4, 5]
+
+
+def test_passage_inside_a_longer_line(spark):
+    """A made-up passage of 60 words between other words of one line; words at its ends may stay."""
+    passage, before, after = ([f"{c}{i}" for i in range(n)] for c, n in (("p", 60), ("b", 30), ("a", 30)))
+    texts = [(1, " ".join(["start", *passage, "end"])), (2, " ".join(before + passage + after))]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(documents(spark, texts)).collect()}
+    words = got[2].split(" ")
+    left = [w for w in words if w in passage]
+    assert got[1] == texts[0][1] and [w for w in words if w not in passage] == before + after
+    assert len(left) <= 4 * line_dedup.SPAN and not {f"p{i}" for i in range(16, 44)} & set(left)
 
 
 def test_toxicity_on_held_out_rows(spark):
