@@ -177,7 +177,8 @@ def _block_pairs(threshold: float):
             if len(j) == 0:
                 continue
             likely, buckets = estimate(regs[i], regs[j])
-            unseen = 1 - np.minimum(1, buckets / np.maximum(sizes[j], sizes[i]))
+            union = (sizes[j] + sizes[i]) / (1 + threshold)  # of a pair right at the threshold
+            unseen = 1 - np.minimum(1, buckets / union)
             spread = np.sqrt(threshold * (1 - threshold) * unseen / buckets)
             j = j[likely >= threshold - 5 * spread - 2 / buckets]
             out_a.append(np.minimum(ids[i], ids[j]))

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_dedup.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_estimate_passes_pairs_at_the_threshold():
+    """Pairs that share 75 % of few runs of words are left to the exact check."""
+    rng, compare, lost = np.random.default_rng(11), near_dedup._block_pairs(0.75), 0
+    for union in (80, 100, 120, 140):
+        for _ in range(500):
+            every = rng.integers(0, 1 << 64, union, dtype=np.uint64)
+            apart = union // 8
+            sets = [np.sort(every[apart:]), np.sort(np.concatenate([every[:apart], every[2 * apart:]]))]
+            rows = pd.DataFrame({"doc_id": [1, 2], "n_shingles": [len(x) for x in sets], "component": [1, 2], "block": [0, 0],
+                                 "registers": [r.tobytes() for r in near_dedup.registers(sets)]})
+            lost += len(compare((0, 0, 0), rows)) == 0
+    assert lost == 0
+
+
 def test_line_dedup(spark):
     """Made-up passages of 60 words, alone or between other lines."""
     passage, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "pq")
