@@ -47,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids in sequences of 1024, one row per piece of a document."""
-    return packing.pack(materialize(packing.token_pieces(docs, jobs.rank_file()), "token-pieces"))
+    return packing.pack(materialize(packing.token_pieces(docs, jobs.rank_file(), jobs.added_tokens()), "token-pieces"))
 
 
 STAGES = [

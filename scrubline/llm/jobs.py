@@ -17,9 +17,14 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def added_tokens() -> dict[str, int]:
+    """Tokens outside the rank file, from the tokenizer in the same folder."""
+    return packing.added_tokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 1024 tokens."""
-    pieces = packing.token_pieces(read_table(spark, tables, "documents"), rank_file())
+    pieces = packing.token_pieces(read_table(spark, tables, "documents"), rank_file(), added_tokens())
     pieces = packing.materialize(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
                                  "token-pieces")
     return packing.pack(pieces)

@@ -12,6 +12,7 @@ numbers the pieces of each length and looks their places up in the plan.
 from __future__ import annotations
 
 import base64
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,32 +34,40 @@ GROUPS = 256
 DEALS = 1024
 
 
+def added_tokens(tokenizer_file: str) -> dict[str, int]:
+    """The tokens that a tokenizer's JSON file adds to its vocabulary, with their ids."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+
+
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes):
+def _encoding(ranks: bytes, added: tuple[tuple[str, int], ...]):
     import tiktoken
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=dict(added))
 
 
-def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def token_pieces(docs: DataFrame, rank_file: str, added: dict[str, int], capacity: int = 1024,
+                 end_id: int = 2) -> DataFrame:
     """Token ids of each document followed by ``end_id``, cut into pieces.
 
     Gives doc_id, piece (from 0), start, length and ids (little-endian 32-bit
     unsigned, as binary).  A document of more than ``capacity`` ids is cut
     into full pieces, of which only the first may be shorter.  Null text
     counts as empty.  ``rank_file`` is a byte-pair rank file (base64 token and
-    rank per line), read once on the driver."""
+    rank per line), read once on the driver.  ``added`` holds tokens outside the
+    ranks with their ids; each is one token wherever it stands in a text."""
     with open(rank_file, "rb") as file:
         ranks = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
+        encoding = _encoding(ranks, tuple(added.items()))
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 out: list[tuple] = []
                 part = batch.slice(at, 256)
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
+                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
                     first = (len(ids) - 1) % capacity + 1
                     cuts = [0, *range(first, len(ids) + 1, capacity)]
                     out += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]

@@ -56,8 +56,9 @@ def test_packing_plan_places_every_piece_once():
 def test_pack_documents(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = odd_texts()
-    got = packing.pack(packing.token_pieces(documents(spark, texts), jobs.rank_file())).collect()
+    texts = odd_texts() + [(10, "a <|endoftext|> b"), (11, "<|endoftext|><|endoftext|>it's  <|endoftext|"),  # made up
+                           (12, "x  <|endoftext|>\n")]
+    got = packing.pack(packing.token_pieces(documents(spark, texts), jobs.rank_file(), jobs.added_tokens())).collect()
     parts, sequences = defaultdict(list), defaultdict(list)
     for r in sorted(got, key=lambda r: r["piece"]):
         parts[r["doc_id"]] += np.frombuffer(r["ids"], "<u4").tolist()
@@ -67,7 +68,7 @@ def test_pack_documents(spark):
     for own in sequences.values():
         own.sort()
         assert all(a + n == b for (a, n), (b, _) in zip(own, own[1:])) and sum(own[-1]) <= 1024
-    assert packing.pack(packing.token_pieces(documents(spark, []), jobs.rank_file())).count() == 0
+    assert packing.pack(packing.token_pieces(documents(spark, []), jobs.rank_file(), jobs.added_tokens())).count() == 0
 
 
 def shingles(text):
