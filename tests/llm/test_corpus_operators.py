@@ -132,6 +132,18 @@ def test_line_dedup(spark):
     assert got == {1: texts[0][1], 2: f"other start\n\nmore\n{short}", 3: other, 4: "", 5: "", 6: None, 7: "", 8: short}
 
 
+def test_passages_with_a_repeated_line():
+    """A made-up passage that repeats a line inside itself."""
+    lines = "\n".join(" ".join(f"{c}{i}" for i in range(7)) for c in "kRlRmRnR")
+    for passage in (lines,):
+        later = f"three\n{passage}\nfour"
+        texts = [f"one\n{passage}\ntwo".encode(), later.encode()]
+        data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+        row, hashes, first, end = line_dedup.word_runs(data, offsets, line_dedup.LEAST_WORDS)
+        shared = (row == 1) & np.isin(hashes, hashes[row == 0])
+        assert line_dedup.without_words(later, list(zip(first[shared], end[shared])))[0] == "three\nfour"
+
+
 def test_passage_inside_a_longer_line(spark):
     """A made-up passage of 60 words between other words of one line; words at its ends may stay."""
     passage, before, after = ([f"{c}{i}" for i in range(n)] for c, n in (("p", 60), ("b", 30), ("a", 30)))
