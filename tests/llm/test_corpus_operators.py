@@ -132,10 +132,10 @@ def test_line_dedup(spark):
     assert got == {1: texts[0][1], 2: f"other start\n\nmore\n{short}", 3: other, 4: "", 5: "", 6: None, 7: "", 8: short}
 
 
-def test_passages_with_a_repeated_line():
-    """A made-up passage that repeats a line inside itself."""
+def test_passages_with_a_repeated_line_or_tabs():
+    """Made-up passages: one repeats a line inside itself, one has tabs between its words."""
     lines = "\n".join(" ".join(f"{c}{i}" for i in range(7)) for c in "kRlRmRnR")
-    for passage in (lines,):
+    for passage in (lines, "\t".join(f"t{i}" for i in range(60))):
         later = f"three\n{passage}\nfour"
         texts = [f"one\n{passage}\ntwo".encode(), later.encode()]
         data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
