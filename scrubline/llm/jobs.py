@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm import chat, language, line_dedup, near_dedup, packing, pieces, quality, toxicity, warc
+from scrubline.llm import (chat, language, line_dedup, near_dedup, packing, phrases, pieces, quality, token_files, toxicity,
+                           warc)
 from scrubline.llm.splits import held_out
 from scrubline.plans.tables import read_table
+from scrubline.runtime import materialize, new_work_dir
 
 
 def rank_file() -> str:
@@ -100,3 +102,17 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Piece ids of each document, and the text decoded from them."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.decode_texts(pieces.encode_texts(read_table(spark, tables, "documents"), model), model)
+
+
+def token_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the token ids of all documents to compressed files, and index what these hold."""
+    whole = packing.token_pieces(read_table(spark, tables, "documents"), rank_file(), added_tokens(), capacity=1 << 40)
+    folder = new_work_dir(spark, "token-files")
+    token_files.write_tokens(materialize(whole.select("doc_id", "ids"), "token-ids"), folder)
+    return token_files.read_tokens(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The best-scored phrases of each language."""
+    return phrases.collocations(read_table(spark, tables, "documents"))
