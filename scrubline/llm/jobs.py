@@ -11,7 +11,7 @@ from scrubline.llm import (chat, language, line_dedup, near_dedup, packing, phra
                            warc)
 from scrubline.llm.splits import held_out
 from scrubline.plans.tables import read_table
-from scrubline.runtime import materialize, new_work_dir
+from scrubline.runtime import new_work_dir
 
 
 def rank_file() -> str:
@@ -108,7 +108,7 @@ def token_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Write the token ids of all documents to compressed files, and index what these hold."""
     whole = packing.token_pieces(read_table(spark, tables, "documents"), rank_file(), added_tokens(), capacity=1 << 40)
     folder = new_work_dir(spark, "token-files")
-    token_files.write_tokens(materialize(whole.select("doc_id", "ids"), "token-ids"), folder)
+    token_files.write_tokens(whole, folder)
     return token_files.read_tokens(spark, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.operators.joins import broadcast_if_small
+from scrubline.runtime import materialize
 
 #: Frequencies sum to this power of two.
 SCALE_BITS = 20
@@ -97,11 +98,23 @@ class Coder:
         return self.ids[symbols.reshape(-1)[:count]]
 
 
+def _in_planes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lowest bytes of all ids of a document, then the next ones, and so on:
+    the upper ones are mostly zeros, which compress to nothing."""
+    for batch in batches:
+        planes = [np.frombuffer(v.as_buffer(), np.uint8).reshape(-1, 4).T.tobytes() for v in batch.column("ids")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(planes, pa.binary())], ["doc_id", "planes"])
+
+
+def _from_planes(value: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(value.as_buffer(), np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for value in batch.column("ids"):
-            own = np.bincount(np.frombuffer(value.as_buffer(), "<u4"))
+        for value in batch.column("planes"):
+            own = np.bincount(_from_planes(value))
             if len(own) > len(total):
                 own, total = total, own
             total[:len(own)] += own
@@ -134,9 +147,9 @@ def _encoder(coder: Coder):
         def documents():
             nonlocal part
             for batch in batches:
-                for doc_id, value, own in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), batch.column("part")):
+                for doc_id, value, own in zip(batch.column("doc_id").to_pylist(), batch.column("planes"), batch.column("part")):
                     part = own.as_py()
-                    yield doc_id, np.frombuffer(value.as_buffer(), "<u4")
+                    yield doc_id, _from_planes(value)
         first = 0
         for at, held in _blocks(documents()):
             ids = np.concatenate([x for _, x in held])
@@ -163,19 +176,19 @@ def write_tokens(tokens: DataFrame, folder: str) -> None:
     """Write the ids of ``tokens`` (doc_id, ids: little-endian unsigned 32-bit
     integers as binary) to a new ``folder``, in ascending order of doc_id.
 
-    ``tokens`` is read twice, so it should be a written table.  Rows without
-    doc_id come first; repeated rows are documents of their own; rows without
+    Rows without doc_id come first; repeated rows are documents of their own; rows without
     ids (null or empty) are left out.  An empty table gives empty files."""
     spark = tokens.sparkSession
-    tokens = tokens.select("doc_id", "ids").where(F.octet_length("ids") > 0)
+    planes = materialize(tokens.select("doc_id", "ids").where(F.octet_length("ids") > 0)
+                         .mapInArrow(_in_planes, "doc_id long, planes binary"), "token-ids")
     # One row per id of the vocabulary.
-    counts = (tokens.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = (planes.select("planes").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
               .orderBy("id").toPandas())
     spark.createDataFrame(
         [(int(i), int(f)) for i, f in zip(counts["id"], scaled_frequencies(counts["n"].to_numpy()) if len(counts) else [])],
         "id long, frequency long").coalesce(1).write.parquet(f"{folder}/frequencies")
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    (ordered.select("doc_id", "ids", F.spark_partition_id().alias("part"))
+    ordered = planes.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "planes")
+    (ordered.select("doc_id", "planes", F.spark_partition_id().alias("part"))
      .mapInArrow(_encoder(_coder(spark, folder)), BLOCKS).write.parquet(f"{folder}/blocks"))
     # One row per task that wrote blocks.
     sizes = (spark.read.parquet(f"{folder}/blocks").groupBy("part").agg(F.sum("n_ids").alias("n"))

@@ -47,7 +47,7 @@ def test_token_files_round_trip(spark, monkeypatch):
     token_files.write_tokens(spark.createDataFrame(rows, "doc_id long, ids binary").repartition(5), folder)
     got = sorted(map(tuple, token_files.read_tokens(spark, folder).collect()), key=lambda r: r[1])
     want, start = [], 0
-    for doc_id, own in [(None, b"\1\0\0\0"), *sorted([*ids.items(), (13, ids[13])])]:
+    for doc_id, own in [(None, b"\1\0\0\0"), *sorted([*ids.items(), (13, ids[13])], key=lambda r: r[0])]:
         want.append((doc_id, start, own))
         start += len(own) // 4
     assert [(i, s, bytes(x)) for i, s, x in got] == want
@@ -61,7 +61,7 @@ def test_token_files_of_an_empty_table_and_damaged_blocks(spark):
     token_files.write_tokens(spark.createDataFrame([], "doc_id long, ids binary"), folder)
     assert token_files.read_tokens(spark, folder).count() == 0
     coder = token_files.Coder(np.array([3, 4]), token_files.scaled_frequencies(np.array([5, 5])))
-    part = spark.createDataFrame([(7, np.array([3, 4, 4], "<u4").tobytes(), 0)], "doc_id long, ids binary, part int").toArrow()
+    part = spark.createDataFrame([(7, bytes([3, 4, 4] + 9 * [0]), 0)], "doc_id long, planes binary, part int").toArrow()
     block = next(token_files._encoder(coder)(iter(part.to_batches())))
     assert next(token_files._decoder(coder)(iter([block]))).column("ids")[0].as_py() == np.array([3, 4, 4], "<u4").tobytes()
     damaged = block.set_column(block.schema.get_field_index("checksum"), "checksum", [[1]])
