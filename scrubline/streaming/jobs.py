@@ -10,7 +10,7 @@ micro-batch ended.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,38 +68,24 @@ def start_key_value_store(raw: DataFrame, path: str, checkpoint: str, stop_words
                                   trigger=trigger, fmt="json")
 
 
-def fan_out_writer(topic_path: str | None, table_path: str, kv_path: str, kafka: dict | None = None):
-    """``foreachBatch`` function delivering one cleaned batch to three sinks.
-
-    The batch is persisted once, so cleaning runs once for all three; each
-    sink is written under the batch id, so a replayed batch rewrites the
-    same files everywhere.  With ``kafka`` options the output topic is a Kafka
-    topic, else a folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            values = batch.select(encode_message("author_id", "text").alias("value"))
-            if kafka:
-                sinks.connector_writer("kafka", kafka)(values, batch_id)
-            else:
-                sinks.write_batch(values, topic_path, batch_id, "text")
-            sinks.write_batch(batch, table_path, batch_id)
-            sinks.write_batch(batch, kv_path, batch_id, "json")
-        finally:
-            batch.unpersist()
-    return write
+def start_sinks(raw: DataFrame, targets: Sequence[sinks.Sink], checkpoint: str, stop_words: Iterable[str],
+                trigger: dict | None = None) -> StreamingQuery:
+    """One cleaning pass feeding any number of sinks; stopping the returned
+    query stops them all."""
+    w = cleaned_records(raw, stop_words).writeStream.option("checkpointLocation", checkpoint)
+    run = sinks.checkpoint_run(raw.sparkSession, checkpoint)
+    return sinks.with_trigger(w, trigger).foreachBatch(sinks.write_to_sinks(targets, run)).start()
 
 
 def start_fan_out(raw: DataFrame, topic_path: str | None, table_path: str, kv_path: str, checkpoint: str,
                   stop_words: Iterable[str], trigger: dict | None = None,
                   kafka: dict | None = None) -> StreamingQuery:
-    """One cleaning pass feeding an output topic, a keyed table and a
-    key-value store; stopping the returned query stops all three."""
-    w = cleaned_records(raw, stop_words).writeStream.option("checkpointLocation", checkpoint)
-    w = sinks.with_trigger(w, trigger)
-    run = sinks.checkpoint_run(raw.sparkSession, checkpoint)
-    paths = [p and f"{p}/run={run}" for p in (topic_path, table_path, kv_path)]
-    return w.foreachBatch(fan_out_writer(*paths, kafka)).start()
+    """Feed an output topic, a keyed table and a key-value store.  With ``kafka``
+    options the output topic is a Kafka topic, else a folder, as the others are."""
+    topic = ("kafka", kafka) if kafka else ("text", {"path": topic_path})
+    targets = [sinks.Sink("topic", "topic", *topic), sinks.Sink("table", "table", "parquet", {"path": table_path}),
+               sinks.Sink("kv", "key_value", "json", {"path": kv_path})]
+    return start_sinks(raw, targets, checkpoint, stop_words, trigger)
 
 
 def start_drop_replayed(raw: DataFrame, path: str, checkpoint: str,

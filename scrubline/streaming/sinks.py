@@ -15,11 +15,14 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scrubline.functions.messages import encode_message
+
 
 def with_trigger(writer, trigger: dict | None):
     """Apply a trigger (keyword arguments of DataStreamWriter.trigger);
@@ -60,9 +63,48 @@ def connector_writer(fmt: str, options: dict[str, str], mode: str = "append"):
     return write
 
 
-def write_batch(batch: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(batch: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> None:
     """Write one micro-batch to its own folder, replacing an earlier attempt."""
-    batch.write.mode("overwrite").format(fmt).save(f"{path}/batch={batch_id}")
+    batch.write.mode("overwrite").format(fmt).options(**(options or {})).save(f"{path}/batch={batch_id}")
+
+
+#: What a sink holds: JSON messages, or rows with an id as key.
+KINDS = ("topic", "table", "key_value")
+#: Formats that write to a folder, the option ``path``; others are connectors.
+FOLDER_FORMATS = ("parquet", "orc", "json", "csv", "text")
+
+
+@dataclass(frozen=True)
+class Sink:
+    """Where cleaned messages go: a topic of JSON messages, or a keyed table or
+    key-value store of id, author_id and text."""
+
+    name: str
+    kind: str
+    format: str
+    options: dict[str, str]
+
+
+def write_to_sinks(targets: Sequence[Sink], run: int):
+    """``foreachBatch`` function that gives each batch of id, author_id and text
+    to all sinks; the batch is computed once.
+
+    Folders get one folder per batch, which a replayed batch rewrites.  A keyed
+    store replaces rows by key itself.  A topic may get a replayed batch again."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for sink in targets:
+                rows = batch.select(encode_message("author_id", "text").alias("value")) if sink.kind == "topic" else batch
+                if sink.format in FOLDER_FORMATS:
+                    options = {k: v for k, v in sink.options.items() if k != "path"}
+                    write_batch(rows, f"{sink.options['path']}/run={run}", batch_id, sink.format, options)
+                else:
+                    connector_writer(sink.format, sink.options)(rows, batch_id)
+        finally:
+            batch.unpersist()
+    return write
 
 
 def keyed_batch_writer(path: str, fmt: str = "parquet"):
