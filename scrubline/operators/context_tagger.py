@@ -1,37 +1,42 @@
 """A context-dependent part-of-speech tagger: a bigram hidden Markov model.
 
-Emissions come from the part-of-speech counts (P(word | tag) from freq);
-words the lexicon lacks take open-class tags, weighted like the lexicon's
-rare words (total freq 1).  Transitions P(tag | previous tag) are counted
-over the corpus itself, labelled first by each word's most frequent tag
-(one self-training step), with add-one smoothing: each task counts its own
-tags x tags table and Spark sums them.  Each message is then
-decoded with the Viterbi algorithm, so a word's tag depends on its
-neighbours ("to book" vs "the book").
-
-The model is bounded by the lexicon (tags x tags transitions plus one
-vector per lexicon word) and travels to the tasks once, inside the pickled
+It learns from sentences whose words people tagged, and from the part-of-speech
+counts of a lexicon.  Transitions P(tag | previous tag) are counted over the
+sentences.  A word's tags are those it has there, together with its shares in
+the lexicon, which count like a few more occurrences.  Words that neither holds
+are judged by their endings, the longest known one first.  Each message is
+decoded with the Viterbi algorithm, so a word's tag depends on its neighbours
+("to book" vs "the book").
+
+Spark counts; the driver holds tags x tags transitions and a bounded number of
+words and endings.  The model travels to the tasks once, inside the pickled
 decoding function; decoding runs per Arrow batch with numpy inside
-``mapInPandas``.  Training aggregates partially
-before its one shuffle.
+``mapInPandas``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubline.functions import patterns as P
 
-START = "<s>"
+#: Words and endings that the model holds, the most frequent first.
+MOST_ENTRIES = 100_000
+#: A word's shares in the lexicon count like so many tagged occurrences.
+LEXICON_WEIGHT = 10
+#: Letters of the longest endings.
+ENDING = 4
+#: Tags that new words take; the others have a fixed set of words.
+OPEN_TAGS = (*P.CONTENT_TAGS, "RB")
 
 
-def viterbi_decoder(tags, log_start, log_trans, log_emit, log_unknown, chunk: int = 512,
+def viterbi_decoder(tags, log_start, log_trans, log_emit, log_unknown, log_endings=None, chunk: int = 512,
                     slots: int = 131072):
     """A function [words, ...] -> [tags, ...] (Viterbi, most likely tags).
 
@@ -45,6 +50,17 @@ def viterbi_decoder(tags, log_start, log_trans, log_emit, log_unknown, chunk: in
     trans_next_prev = np.ascontiguousarray(log_trans.T)
 
     tag_names = np.array(tags, dtype=object)
+    endings = log_endings or {}
+    longest_ending = max(map(len, endings), default=0)
+
+    def emission(word):
+        word = word.lower()
+        if word in log_emit:
+            return log_emit[word]
+        for size in range(min(longest_ending, len(word)), 0, -1):
+            if word[-size:] in endings:
+                return endings[word[-size:]]
+        return log_unknown
 
     def decode_chunk(chunk_words):
         lengths = np.array([len(w) for w in chunk_words])
@@ -54,7 +70,7 @@ def viterbi_decoder(tags, log_start, log_trans, log_emit, log_unknown, chunk: in
         emit = np.zeros((b, longest, n_tags))
         flat = [w for words in chunk_words for w in words]
         emit[np.repeat(np.arange(b), lengths), np.concatenate([np.arange(n) for n in lengths])] = \
-            np.stack([log_emit.get(w, log_unknown) for w in flat])
+            np.stack([emission(w) for w in flat])
         score = log_start + emit[:, 0]
         back = np.zeros((longest, b, n_tags), dtype=np.int16)
         for i in range(1, longest):
@@ -98,82 +114,73 @@ class HiddenMarkovTagger:
     tags: list[str]
     log_start: np.ndarray            # [T]
     log_trans: np.ndarray            # [T, T]   previous -> next
-    log_emit: dict[str, np.ndarray]  # word -> [T]
+    log_emit: dict[str, np.ndarray]  # word in lower case -> [T]
     log_unknown: np.ndarray          # [T]
+    log_endings: dict[str, np.ndarray] = field(default_factory=dict)
 
     def decoder(self):
-        return viterbi_decoder(self.tags, self.log_start, self.log_trans, self.log_emit, self.log_unknown)
+        return viterbi_decoder(self.tags, self.log_start, self.log_trans, self.log_emit, self.log_unknown, self.log_endings)
 
     def decode(self, words: Sequence[str]) -> list[str]:
         """Most likely tag sequence (Viterbi)."""
         return self.decoder()([list(words)])[0]
 
 
-def _transition_counter(first_tag: dict, n_tags: int, default: int, text_col: str):
-    """Per-partition counts of (previous tag, tag) pairs under the
-    most-frequent-tag labelling; row ``n_tags`` of the matrix is the start
-    state.  The closure refers to numpy and pandas only."""
-    def count(batches):
-        counts = np.zeros((n_tags + 1, n_tags), dtype=np.int64)
-        for pdf in batches:
-            for text in pdf[text_col].fillna("").tolist():
-                idx = [first_tag.get(w, default) for w in text.split(" ") if w]
-                if idx:
-                    np.add.at(counts, ([n_tags] + idx[:-1], idx), 1)
-        prev, tag = np.nonzero(counts)
-        yield pd.DataFrame({"prev": prev.astype("int32"), "tag": tag.astype("int32"),
-                            "count": counts[prev, tag]})
-    return count
-
-
-def train_tagger(pos_lexicon: DataFrame, corpus: DataFrame, text_col: str = "text") -> HiddenMarkovTagger:
-    """Fit the tagger on the lexicon and a corpus of space-separated texts.
-
-    The driver reads only the lexicon's entries for words of the corpus; totals
-    over the whole lexicon are summed by Spark.
-    Transitions are counted per partition under the most-frequent-tag
-    labelling (ties to the tag first in code-point order; unknown words NN)
-    and summed by Spark: no word rows are shuffled, only a tags x tags
-    table per task.
-    """
-    lex = pos_lexicon.groupBy("word", "tag").agg(F.sum("freq").alias("freq"))
-    totals = {r["tag"]: r["freq"] for r in lex.groupBy("tag").agg(F.sum("freq").alias("freq")).collect()}
+def _vectors(weights: DataFrame, key: str, index: dict[str, int]) -> dict[str, np.ndarray]:
+    """Weight per tag of the ``MOST_ENTRIES`` keys with the largest weights."""
+    rows = weights.groupBy(key).agg(F.sum("weight").alias("total"), F.map_from_entries(F.collect_list(F.struct("tag", "weight"))).alias("tags"))
+    found = {}
+    for r in rows.orderBy(F.desc("total"), key).limit(MOST_ENTRIES).collect():
+        found[r[key]] = np.zeros(len(index))
+        for tag, weight in r["tags"].items():
+            found[r[key]][index[tag]] = weight
+    return found
+
+
+def train_tagger(pos_lexicon: DataFrame, sentences: DataFrame) -> HiddenMarkovTagger:
+    """Fit the tagger on a lexicon (word, tag, freq) and on tagged sentences
+    (sentence_id, position, word, tag).  Case makes no difference.
+
+    Lexicon words stay known whether the sentences hold them or not.  Beyond
+    ``MOST_ENTRIES`` words, the rarest ones are judged by their endings.  Both
+    tables may be empty; a word then counts as a noun."""
+    word = F.lower("word").alias("word")
+    lexicon = pos_lexicon.groupBy(word, "tag").agg(F.sum("freq").alias("freq"))
+    share = LEXICON_WEIGHT * F.col("freq") / F.sum("freq").over(Window.partitionBy("word"))
+    seen = sentences.groupBy(word, "tag").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    weights = lexicon.select("word", "tag", share.alias("weight")).union(seen).groupBy("word", "tag").agg(
+        F.sum("weight").alias("weight")).persist()
+    totals = {r["tag"]: r["weight"] for r in weights.groupBy("tag").agg(F.sum("weight").alias("weight")).collect()}
     tags = sorted(totals.keys() | {P.DEFAULT_TAG})
     index = {t: i for i, t in enumerate(tags)}
     n = len(tags)
-    tag_total = np.array([totals.get(t, 0) for t in tags], dtype=float)
-    seen = corpus.select(F.explode(F.split(text_col, " ")).alias("word")).distinct()
-    per_word: dict[str, np.ndarray] = {}
-    for r in lex.join(seen, "word", "left_semi").collect():
-        per_word.setdefault(r["word"], np.zeros(n))[index[r["tag"]]] += r["freq"]
-    first_tag = {w: int(vec.argmax()) for w, vec in per_word.items()}
-
-    counter = _transition_counter(first_tag, n, index[P.DEFAULT_TAG], text_col)
-    partial = corpus.select(text_col).mapInPandas(counter, "prev int, tag int, count bigint")
-    trans_rows = partial.groupBy("prev", "tag").agg(F.sum("count").alias("count")).collect()
-    counts = np.ones((n + 1, n))  # add-one smoothing; last row is the start state
-    for r in trans_rows:
-        counts[r["prev"], r["tag"]] += r["count"]
-    probs = counts / counts.sum(axis=1, keepdims=True)
-
-    rare = np.zeros(n)
-    once = lex.groupBy("word").agg(F.sum("freq").alias("freq"), F.max_by("tag", "freq").alias("tag")).where("freq = 1")
-    for r in once.groupBy("tag").agg(F.count(F.lit(1)).alias("words")).collect():
-        rare[index[r["tag"]]] = r["words"]
-    denom = tag_total + 1.0
-    floor = 1e-12
-    log_emit = {wd: np.log(vec / denom + floor) for wd, vec in per_word.items()}
-    # Unknown words take open-class tags only: those of the lexicon's rare
-    # words, plus the noun, adjective and verb tags (smoothed).  The
-    # emission P(tag | unknown) / P(tag) is lifted so that NN is at least as
-    # likely as any other tag: without context an unknown word is a noun.
-    open_class = np.array([t in P.CONTENT_TAGS for t in tags], dtype=float)
-    unknown = rare + 0.5 * open_class
-    emit_unknown = unknown / unknown.sum() / (denom / denom.sum())
-    nn = index[P.DEFAULT_TAG]
-    emit_unknown[nn] = max(emit_unknown[nn], emit_unknown.max())
-    log_unknown = np.log(emit_unknown / denom.sum() + floor)
-    return HiddenMarkovTagger(tags, np.log(probs[n]), np.log(probs[:n]), log_emit, log_unknown)
+
+    previous = F.lag("tag").over(Window.partitionBy("sentence_id").orderBy("position"))
+    counts = np.full((n + 1, n), 0.1)  # smoothing; the last row is the start of a sentence
+    pairs = sentences.select(previous.alias("previous"), "tag").groupBy("previous", "tag").agg(F.count(F.lit(1)).alias("n"))
+    for r in pairs.collect():
+        counts[index.get(r["previous"], n), index[r["tag"]]] += r["n"]
+    log_moves = np.log(counts / counts.sum(axis=1, keepdims=True))
+
+    # P(word | tag) is proportional to P(tag | word) / P(tag).
+    prior = np.array([totals.get(t, 0.0) for t in tags]) + 0.5
+    prior /= prior.sum()
+    known = {w: np.log((v / v.sum() + 1e-6) / prior) for w, v in _vectors(weights, "word", index).items()}
+
+    own = F.col("weight") / F.sum("weight").over(Window.partitionBy("word"))
+    sizes = F.sequence(F.lit(0), F.least(F.lit(ENDING), F.length("word")))
+    endings = weights.select("word", "tag", own.alias("weight")).select(
+        "tag", "weight", F.explode(F.transform(sizes, lambda k: F.right("word", k))).alias("ending"))
+    ended = _vectors(endings.groupBy("ending", "tag").agg(F.sum("weight").alias("weight")), "ending", index)
+    weights.unpersist()
+    likely = {}
+    for ending in sorted(ended, key=len):  # each ending leans on the next shorter one
+        shorter = likely.get(ending[1:], prior) if ending else prior
+        likely[ending] = (ended[ending] + shorter) / (ended[ending].sum() + 1)
+    closed = np.where([t in OPEN_TAGS for t in tags], 1, 1e-3)
+    log_endings = {e: np.log(closed * p / prior + 1e-9) for e, p in likely.items()}
+    unknown = log_endings.pop("", np.log(np.where(np.array(tags) == P.DEFAULT_TAG, 1, 1e-6)))
+    return HiddenMarkovTagger(tags, log_moves[n], log_moves[:n], known, unknown, log_endings)
 
 
 def tag_in_context(texts: DataFrame, tagger: HiddenMarkovTagger,

@@ -499,26 +499,24 @@ def lemma_word_count(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _context_tagged(spark: SparkSession, tables: str) -> DataFrame:
-    """Backfilled rows (checkpointed: they feed training and decoding) and
-    the hidden Markov tagger trained on them."""
-    rows = materialize(backfill_rows(spark, tables).select("id", "author_id", "text"), "tagger_corpus")
-    tagger = context_tagger.train_tagger(read_table(spark, tables, "pos_lexicon"), rows)
-    return rows, tagger
+    """Backfilled rows, one row per word with the tag that the context tagger
+    gives it.  The tagger learns from the training split of the tagged sentences."""
+    sentences = read_table(spark, tables, "tagged_sentences").where("split = 'train'")
+    tagger = context_tagger.train_tagger(read_table(spark, tables, "pos_lexicon"), sentences)
+    return context_tagger.tag_in_context(backfill_rows(spark, tables), tagger, ["id", "author_id"])
 
 
 def tag_with_context_model(spark: SparkSession, tables: str) -> DataFrame:
     """Tags from a bigram hidden Markov model that decodes each cleaned
     message as a whole, one row per word: id, position, word, tag."""
-    rows, tagger = _context_tagged(spark, tables)
-    return context_tagger.tag_in_context(rows, tagger, ["id"])
+    return _context_tagged(spark, tables).drop("author_id")
 
 
 def lemmatize_in_context(spark: SparkSession, tables: str) -> DataFrame:
     """Lemmatize each cleaned message with the context tagger's tags (verb
     lemma for tags containing 'v', noun lemma otherwise): id, author_id,
     text."""
-    rows, tagger = _context_tagged(spark, tables)
-    tagged = context_tagger.tag_in_context(rows, tagger, ["id", "author_id"])
+    tagged = _context_tagged(spark, tables)
     pos = F.when(F.lower("tag").contains("v"), "v").otherwise("n")
     lemmas = lexical.broadcast_if_small(resolved_lemmas(spark, tables).select(
         F.col("word").alias("_w"), F.col("pos").alias("_p"), "lemma"))

@@ -35,8 +35,11 @@ def test_tags_follow_context(spark):
         "word string, tag string, freq bigint")
     sentences = ["i want to read the table", "i want to read the book", "to read the table",
                  "i want the table", "to read"] * 5
+    tags = {"i": "PRP", "want": "VBP", "to": "TO", "read": "VB", "the": "DT", "table": "NN", "book": "NN"}
+    gold = spark.createDataFrame([(i, p, w, tags[w]) for i, s in enumerate(sentences) for p, w in enumerate(s.split())],
+                                 "sentence_id bigint, position int, word string, tag string")
     df = spark.createDataFrame([(str(i), s) for i, s in enumerate(sentences)], "id string, text string")
-    hmm = CT.train_tagger(lex, df)
+    hmm = CT.train_tagger(lex, gold)
     assert hmm.decode("i want to book the table".split()) == ["PRP", "VBP", "TO", "VB", "DT", "NN"]
     assert hmm.decode("i read the book".split())[-1] == "NN"
     assert hmm.decode("zorp".split()) == ["NN"]
@@ -44,6 +47,33 @@ def test_tags_follow_context(spark):
     assert len(out) == sum(len(s.split()) for s in sentences)
 
 
+def test_unknown_words_follow_their_endings_and_the_lexicon_stays_known(spark):
+    lex = spark.createDataFrame([("Quickly", "RB", 9), ("slowly", "RB", 4), ("oddly", "RB", 1), ("table", "NN", 6)],
+                                "word string, tag string, freq bigint")
+    gold = spark.createDataFrame([(1, 0, "Cats", "NNS"), (1, 1, "run", "VBP"), (2, 0, "dogs", "NNS"), (2, 1, "run", "VBP")],
+                                 "sentence_id bigint, position int, word string, tag string")
+    hmm = CT.train_tagger(lex, gold)
+    assert hmm.decode(["dogs", "run", "quickly"]) == ["NNS", "VBP", "RB"]
+    assert hmm.decode(["birds", "run", "warmly"]) == ["NNS", "VBP", "RB"]
+    empty = CT.train_tagger(lex.limit(0), gold.limit(0))
+    assert empty.decode(["any", "word"]) == ["NN", "NN"]
+
+
+def test_context_beats_the_lexicon_on_held_out_sentences(spark):
+    """About one tag in a hundred is a slip, so 99 % would be perfect."""
+    tables = os.path.join(DATA, "sf0.01")
+    sentences = spark.read.parquet(f"{tables}/tagged_sentences.parquet")
+    hmm = CT.train_tagger(spark.read.parquet(f"{tables}/pos_lexicon.parquet"), sentences.where("split = 'train'"))
+    held_out = sentences.where("split = 'test'")
+    usual = {r["word"]: r["tag"] for r in batch.resolve_pos_lexicon(spark, tables).collect()}
+    rows = held_out.orderBy("sentence_id", "position").collect()
+    own = [list(g) for _, g in itertools.groupby(rows, key=lambda r: r["sentence_id"])]
+    found = [t for tags in hmm.decoder()([[r["word"] for r in s] for s in own]) for t in tags]
+    right = sum(t == r["tag"] for t, r in zip(found, rows)) / len(rows)
+    by_word = sum(usual.get(r["word"], usual.get(r["word"].lower(), "NN")) == r["tag"] for r in rows) / len(rows)
+    assert right > 0.96 and right > by_word + 0.04
+
+
 def test_jobs_cover_every_word(spark):
     sf = os.path.join(DATA, "sf0.01")
     backfill = {r["id"]: r["text"] for r in batch.backfill_rows(spark, sf).collect()}
