@@ -4,6 +4,7 @@ parsing of the two-field message, encoding, record ids and validation."""
 from __future__ import annotations
 
 import uuid
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,6 +70,38 @@ def parse_message(text_payload: Column | str, fields=MESSAGE_FIELDS) -> Column:
     return only_document(message_documents(text_payload, fields))
 
 
+def repaired_message(text_payload: Column | str) -> Column:
+    """Read a payload whose member names are spelled in any case, or that wraps
+    its object in a list of one.
+
+    Returns a struct of author_id and text, or NULL unless the payload is such a
+    document and exactly one member is named text and is a string.  author_id is
+    NULL where none or several members have this name."""
+    def read(element: str) -> tuple[Column, Column]:
+        mark = f'{{"{MESSAGE_FIELDS[0]}":"{_MARKER}"}}'
+        one, many = (F.from_json(F.concat(F.lit("["), _col(text_payload), F.lit(f",{end}]")), f"array<{kind}>", JSON_OPTIONS)
+                     for end, kind in ((mark, element), (f"[{mark}]", f"array<{element}>")))
+        return one, many
+    one, many = read("map<string, string>")
+    # The other members are not read here, so they cannot spoil the record.
+    spellings = ["".join(s) for s in product(*((c, c.upper()) for c in MESSAGE_FIELDS[1]))]
+    one_typed, many_typed = read(_struct_ddl((MESSAGE_FIELDS[0], *spellings), "variant"))
+    alone = (F.size(one) == 2) & (F.get(one, 1)[MESSAGE_FIELDS[0]] == _MARKER)
+    listed = ((F.size(many) == 2) & (F.size(F.get(many, 0)) == 1)
+              & (F.get(F.get(many, 1), 0)[MESSAGE_FIELDS[0]] == _MARKER))
+    members = F.when(alone, F.get(one, 0)).when(listed, F.get(F.get(many, 0), 0))
+    # Fields that differ by case only cannot be told apart by name.
+    apart = "struct<" + ", ".join(f"f{i}: variant" for i in range(len(spellings) + 1)) + ">"
+    typed = F.when(alone, F.get(one_typed, 0)).when(listed, F.get(F.get(many_typed, 0), 0)).cast(apart)
+
+    def named(field: str) -> Column:
+        return F.filter(F.map_entries(members), lambda m: F.lower(m["key"]) == field)
+    is_string = F.coalesce(*(F.schema_of_variant(typed[f"f{i}"]) for i in range(1, len(spellings) + 1))) == "STRING"
+    author, text = (named(f) for f in MESSAGE_FIELDS)
+    return F.when((F.size(text) == 1) & is_string, F.struct(
+        F.when(F.size(author) == 1, author[0]["value"]).alias(MESSAGE_FIELDS[0]), text[0]["value"].alias(MESSAGE_FIELDS[1])))
+
+
 def parse_payload(value: Column | str, fields=MESSAGE_FIELDS) -> Column:
     """decode_payload followed by parse_message."""
     return parse_message(decode_payload(value), fields)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrubline.functions.messages import decode_payload, record_id, typed_documents, validation_reason
+from scrubline.functions.messages import decode_payload, parse_payload, record_id, typed_documents, validation_reason
 from scrubline.operators.joins import broadcast_if_small
 from scrubline.runtime import materialize, new_run
 from scrubline.sources.topic import POSITION
@@ -131,6 +131,17 @@ def unprocessed_records(raw: DataFrame, effective_commits: DataFrame) -> DataFra
     return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start")
 
 
+def processed_records(raw: DataFrame, effective_commits: DataFrame) -> DataFrame:
+    """Records below their partition's effective commit."""
+    commits = broadcast_if_small(effective_commits.select("topic", "partition", F.col("offset").alias("_start")))
+    return raw.join(commits, ["topic", "partition"]).where(F.col("offset") < F.col("_start")).drop("_start")
+
+
+def unparsed_records(raw: DataFrame) -> DataFrame:
+    """Records, unchanged, whose payload gives no text."""
+    return raw.withColumn("_text", F.explode(F.array(parse_payload("value")["text"]))).where("_text is null").drop("_text")
+
+
 def retried_payloads(raw: DataFrame) -> DataFrame:
     """Groups of equal (partition, key, value) bytes at two or more distinct
     offsets.
@@ -215,3 +226,23 @@ def export_by_day(rows: DataFrame, path: str, ts_col: str = "ts") -> str:
     out = new_run(path)
     rows.withColumn("day", utc_day(ts_col)).drop(ts_col).write.partitionBy("day").parquet(out)
     return out
+
+
+def newest_per_author(messages: DataFrame, most: int = 10) -> DataFrame:
+    """Each author's ``most`` newest messages, ranked from 1: by ts, then offset,
+    partition and topic, each the largest first.  Rows without an author are left
+    out.  Every task first drops what its own rows rule out, so an author with
+    very many messages sends few of them on."""
+    newest = Window.partitionBy("author_id").orderBy(*(F.desc(c) for c in ("ts", "offset", "partition", "topic")))
+    ranked = messages.where("author_id is not null").withColumn("rank", F.row_number().over(newest))
+    return ranked.where(F.col("rank") <= most)
+
+
+def copied_texts(messages: DataFrame) -> DataFrame:
+    """Texts that at least two authors posted: text, authors, messages (those
+    without an author too), first_seen and last_seen."""
+    per_author = messages.groupBy("text", "author_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+    return per_author.groupBy("text").agg(
+        F.count("author_id").alias("authors"), F.sum("messages").alias("messages"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")).where("authors > 1")

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.functions.text import clean_message_text
+from scrubline.functions.text import clean_message_text, strip_whitespace
 from scrubline.operators.cleaning import with_cleaned_text
 from scrubline.runtime import materialize
 
@@ -86,3 +86,27 @@ def upsert(store: DataFrame, fresh: DataFrame) -> DataFrame:
                     F.when(is_new, F.col("_a")).otherwise(F.col("author_id")).alias("author_id"),
                     F.when(is_new, F.col("_t")).otherwise(F.col("text")).alias("text"),
                     F.when(is_new, F.current_timestamp()).otherwise(F.col("written_at")).alias("written_at"))
+
+
+def missing_messages(store: DataFrame, messages: DataFrame) -> DataFrame:
+    """The ``messages`` (id, author_id, text) whose id the store lacks."""
+    return messages.select("id", "author_id", "text").join(store.select("id"), "id", "left_anti")
+
+
+def with_messages(store: DataFrame, messages: DataFrame) -> DataFrame:
+    """The store with further messages, written now; its own rows stay as they are."""
+    return store.unionByName(messages.withColumn("written_at", F.current_timestamp()))
+
+
+def without_authors(store: DataFrame, messages: DataFrame, authors: Iterable[str]) -> DataFrame:
+    """The store without anything that ``authors`` posted: rows that carry such an
+    author_id, and rows whose record does, even where the stored row lost it.
+
+    ``messages`` holds all records: id, author_id and key (text).  Ids of authors
+    are compared without white space at their ends; NULL matches none."""
+    gone = list(authors)
+
+    def theirs(author: str) -> Column:
+        return F.coalesce(strip_whitespace(F.col(author)).isin(gone), F.lit(False))
+    erased = messages.where(theirs("author_id") | theirs("key")).select("id").distinct()
+    return store.where(~theirs("author_id")).join(erased, "id", "left_anti").select(*store.columns)

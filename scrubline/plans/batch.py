@@ -10,13 +10,15 @@ session's shared checkpoint directory and return what they read back.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions import messages as M
 from scrubline.functions import patterns as P
 from scrubline.functions import text as T
-from scrubline.operators import cleaning, context_tagger, counting, lexical, ranking, records, sketches, store
+from scrubline.operators import cleaning, context_tagger, counting, lexical, lookup, ranking, records, search, sketches, store
 from scrubline.plans.tables import read_table
 from scrubline.runtime import latest_run, materialize, new_work_dir, path_exists
 from scrubline.sources import commits as C
@@ -428,6 +430,74 @@ def upsert_message_store(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def repair_store_gaps(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Messages that count as processed but are missing from the store.  Writes
+    the store with them added to ``out``, a new folder, and returns them."""
+    raw, commits = raw_records(spark, tables, spread=True), latest_committed_offsets(spark, tables)
+    rows = cleaning.clean_messages(S.topic_messages(records.processed_records(raw, commits)), stop_words(spark, tables))
+    kept = records.with_record_id(records.distinct_records(rows))
+    stored = read_table(spark, tables, "message_store")
+    missing = materialize(store.missing_messages(stored, kept), "missing")
+    store.with_messages(stored, missing).write.parquet(out or new_work_dir(spark, "message_store"))
+    return missing
+
+
+def replay_quarantined_messages(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Repair and clean messages that the live job drops for the spelling or
+    wrapping of their fields.  Writes them, and the records that stay in
+    quarantine, to ``out``, a new folder, by outcome."""
+    out = out or new_work_dir(spark, "replayed")
+    raw = records.distinct_records(records.unparsed_records(raw_records(spark, tables, spread=True)))
+    read = raw.withColumn("_m", F.explode(F.array(M.repaired_message(M.decode_payload("value")))))
+    fixed = cleaning.with_cleaned_text(read.select("*", F.col("_m.author_id").alias("author_id"), F.col("_m.text").alias("text")),
+                                       stop_words(spark, tables))
+    outcome = F.when(F.col("_m").isNull(), "quarantined").when(F.col("text") != "", "repaired").otherwise("empty")
+    fixed.withColumn("outcome", outcome).drop("_m").write.partitionBy("outcome").parquet(out)
+    repaired = spark.read.schema(fixed.drop("_m").schema.add("outcome", "string")).parquet(out).where("outcome = 'repaired'")
+    return repaired.select(M.record_id().alias("id"), "author_id", "text")
+
+
+def erase_author_messages(spark: SparkSession, tables: str, authors: Iterable[str] = ("200000000001",),
+                          out: str | None = None) -> DataFrame:
+    """The message store without anything that ``authors`` posted, written to
+    ``out``, a new folder."""
+    raw = raw_records(spark, tables)
+    sent = raw.select(M.record_id().alias("id"), M.parse_payload("value")["author_id"].alias("author_id"),
+                      M.decode_payload("key").alias("key"))
+    out = out or new_work_dir(spark, "message_store")
+    store.without_authors(read_table(spark, tables, "message_store"), sent, authors).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+# ------------------------------------------------- tables for look-ups
+
+def build_search_index(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Word index over the backfilled messages, written to ``out``, a new
+    folder, for ``search.search``."""
+    out = out or new_work_dir(spark, "search-index")
+    lookup.write_shelved(search.word_index(backfill_rows(spark, tables)), out, "word", "id")
+    return spark.read.parquet(out).drop("shelf")
+
+
+def recent_messages_per_author(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Each author's ten newest cleaned messages, written to ``out``, a new
+    folder, for ``lookup.read_shelved`` by author."""
+    out = out or new_work_dir(spark, "recent-messages")
+    newest = records.newest_per_author(backfill_rows(spark, tables)).select("author_id", "rank", "id", "ts", "text")
+    lookup.write_shelved(newest, out, "author_id", "rank")
+    return spark.read.parquet(out).drop("shelf")
+
+
+def phrase_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of neighbouring cleaned words, scored against chance."""
+    return search.phrase_scores(backfill_rows(spark, tables))
+
+
+def copied_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """Texts, equal after cleaning, that several authors posted."""
+    return records.copied_texts(backfill_rows(spark, tables))
+
+
 # --------------------------------------------------------- word lists
 
 def load_stop_words(spark: SparkSession, tables: str) -> DataFrame:
@@ -527,6 +597,14 @@ def lemmatize_in_context(spark: SparkSession, tables: str) -> DataFrame:
             .select("id", "author_id", F.array_join(F.transform("_e", lambda e: e["w"]), " ").alias("text")))
 
 
+def lexicon_tag_confusion(spark: SparkSession, tables: str) -> DataFrame:
+    """How often each hand-made tag meets each tag that the lexicon gives."""
+    words = read_table(spark, tables, "tagged_sentences").groupBy(T.lowercase(F.col("word")).alias("word"), F.col("tag").alias("own")).agg(
+        F.count(F.lit(1)).alias("words"))
+    tagged = lexical.tag_words(words, resolved_pos(spark, tables))
+    return tagged.groupBy(F.col("own").alias("tag"), F.col("tag").alias("lexicon_tag")).agg(F.sum("words").alias("words"))
+
+
 # ------------------------------------------------------------ sketches
 
 def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
