@@ -1,15 +1,17 @@
 """Delete passages that earlier documents already hold.
 
-Texts are cut into units: at line ends, and inside lines at words that their
-surroundings alone select (winnowing), so a passage is cut alike wherever it
-stands.  Every run of units that just reaches the least length is hashed.  A
-run whose hash an earlier document has too is deleted; overlapping runs add up
-to whole passages, with no need to know which document they come from.
+Documents that share a passage are found through hashes of rare runs of words.
+Each run starts with a line, or with a word that its neighbours alone select
+(winnowing), so a passage gives the same hashes wherever it stands: one at least if
+it has ``LEAST_WORDS`` + ``SPAN`` - 1 words.  A run leads from each document to one earlier document that holds it.
+The two are aligned with patience diff, and the common blocks are deleted from the
+later one.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,22 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm import ragged
+from scrubline.operators.joins import broadcast_if_small
 from scrubline.runtime import materialize
 
 #: Shorter repeated runs of words stay: they also meet by chance.
 LEAST_WORDS = 20
-#: Among so many neighbouring words of a line, one at least starts a unit.
-SPAN = 8
-#: Runs that make up one in so many of all runs, or more, are matched without a shuffle.
-FREQUENT = 10_000
+#: Among so many neighbouring words, one at least starts a hashed run.
+SPAN = 16
+#: Parts of the documents that hold a run.  Each has an earliest document of its
+#: own, to which the others lead, so that no document is aligned with all others.
+PARTS = 32
 
 _SPACE = " \t\n\v\f\r"
 _WORD = re.compile(f"[^{_SPACE}]+")
 
 
-def _unit_starts(words: np.ndarray, line: np.ndarray) -> np.ndarray:
-    """Indexes of the words that start a unit: the first of each line, and the
-    last smallest hash among any ``SPAN`` neighbours in a line."""
+def _run_starts(words: np.ndarray, row: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Indexes of the words that start a run: the first of each line, and the
+    last smallest hash among any ``SPAN`` neighbours in a row."""
     starts = np.ones(len(words), bool)
     starts[1:] = line[1:] != line[:-1]
     count = len(words) - SPAN + 1
@@ -43,38 +47,78 @@ def _unit_starts(words: np.ndarray, line: np.ndarray) -> np.ndarray:
             other = words[k:k + count]
             place[other <= least] = k
             np.minimum(least, other, out=least)
-        inside = np.flatnonzero(line[:count] == line[SPAN - 1:])
+        inside = np.flatnonzero(row[:count] == row[SPAN - 1:])
         starts[inside + place[inside]] = True
     return np.flatnonzero(starts)
 
 
-def word_runs(data: np.ndarray, offsets: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
-    """Row, hash, first word and end (word numbers in the row) of the shortest
-    runs of whole units with ``least_words`` words, from and up to every unit."""
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, where each starts, and the offsets of each row's words."""
     starts, ends, at = ragged.runs(~ragged.IS_SPACE[data], offsets)
-    words = ragged.hash_spans(data, starts, ends)
+    return ragged.hash_spans(data, starts, ends), starts, at
+
+
+def run_hashes(data: np.ndarray, offsets: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of the selected runs of ``least_words`` words in some texts."""
+    words, starts, at = _words(data, offsets)
     row = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    low = _unit_starts(words, np.cumsum(data == ord("\n"))[starts] + row)
-    high = np.append(low[1:], len(words))[:len(low)]
-    onward = np.searchsorted(high, low + least_words)
-    back = np.searchsorted(low, high - least_words, "right") - 1
-    first = np.concatenate([low[onward < len(high)], low[back[back >= 0]]])
-    end = np.concatenate([high[onward[onward < len(high)]], high[back >= 0]])
-    whole = row[first] == row[end - 1]
-    first, end = np.divmod(np.unique(first[whole] * (len(words) + 1) + end[whole]), len(words) + 1)
-    return row[first], ragged.hash_runs(words, first, end), first - at[row[first]], end - at[row[first]]
-
-
-def _runs(least_words: int):
+    first = _run_starts(words, row, np.cumsum(data == ord("\n"))[starts] + row)
+    first = first[first + least_words <= at[row[first] + 1]]
+    return row[first], ragged.hash_runs(words, first, first + least_words)
+
+
+def _hashed(least_words: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in ragged.slices(batches):
-            row, hashes, first, end = word_runs(data, offsets, least_words)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").take(pa.array(row)), pa.array(hashes.view(np.int64)),
-                 pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32))], ["doc_id", "h", "first", "end"])
+            row, hashes = run_hashes(data, offsets, least_words)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(row)), pa.array(hashes.view(np.int64))], ["doc_id", "h"])
     return find
 
 
+def _in_order(places: list[int]) -> list[int]:
+    """Indexes of a longest increasing part of ``places``, by patience sorting."""
+    tops: list[int] = []
+    piles: list[int] = []
+    below: list[int] = []
+    for i, place in enumerate(places):
+        pile = bisect_left(tops, place)
+        below.append(piles[pile - 1] if pile else -1)
+        tops[pile:pile + 1], piles[pile:pile + 1] = [place], [i]
+    chosen, i = [], piles[-1] if piles else -1
+    while i >= 0:
+        chosen.append(i)
+        i = below[i]
+    return chosen[::-1]
+
+
+def common_blocks(later: np.ndarray, earlier: np.ndarray, least_words: int) -> list[tuple[int, int]]:
+    """Blocks (first word, end) of ``later`` that ``earlier`` holds too, both given
+    as word hashes, of ``least_words`` words or more.
+
+    Runs of so many words that both hold are matched and joined to blocks, and
+    those in the same order on both sides are aligned.  What is left is aligned
+    again, so blocks that changed places or repeat are found as well."""
+    def grams(words: np.ndarray) -> np.ndarray:
+        first = np.arange(max(0, len(words) - least_words + 1))
+        return ragged.hash_runs(words, first, first + least_words)
+    known, place = np.unique(grams(earlier), return_index=True)
+    own = grams(later)
+    if len(known) == 0 or len(own) == 0:
+        return []
+    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+    i = np.flatnonzero(known[at] == own)
+    j = place[at[i]]
+    cuts = np.flatnonzero(np.concatenate([[True], (np.diff(i) != 1) | (np.diff(j) != 1)])[:len(i)])
+    ends = np.append(cuts[1:], len(i)) - 1
+    left = list(zip(i[cuts].tolist(), (i[ends] + least_words).tolist(), j[cuts].tolist()))
+    blocks: list[tuple[int, int]] = []
+    while left:
+        aligned = set(_in_order([place for *_, place in left]))
+        blocks += [left[n][:2] for n in sorted(aligned)]
+        left = [block for n, block in enumerate(left) if n not in aligned]
+    return blocks
+
+
 def without_words(text: str, runs: list[tuple[int, int]]) -> tuple[str, int]:
     """``text`` without the words in ``runs`` (first, end), and how many lines
     lost all their words; these go as a whole."""
@@ -97,13 +141,35 @@ def without_words(text: str, runs: list[tuple[int, int]]) -> tuple[str, int]:
     return "\n".join(kept), lines
 
 
-def _clean(text: pa.Array, runs: pa.Array) -> pa.Array:
-    out = []
-    for own, found in zip(text, runs):
-        found = found.as_py()
-        out.append(found and dict(zip(("text", "lines"), without_words(
-            own.as_py(), [(r["first"], r["end"]) for r in found]))))
-    return pa.array(out, pa.struct([("text", pa.string()), ("lines", pa.int32())]))
+def without_passages(text: str, sources: list[str], least_words: int = LEAST_WORDS) -> tuple[str, int]:
+    """``text`` without the passages that ``sources`` hold, and how many lines went as a whole."""
+    words, _, at = _words(*ragged.utf8(pa.array([text, *sources], pa.large_string())))
+    parts = [words[a:b] for a, b in zip(at, at[1:])]
+    blocks = [block for source in parts[1:] for block in common_blocks(parts[0], source, least_words)]
+    return without_words(text, blocks) if blocks else (text, 0)
+
+
+def _cleaner(least_words: int):
+    def clean(text: pa.Array, sources: pa.Array) -> pa.Array:
+        out = [own.as_py() and dict(zip(("text", "lines"), without_passages(own.as_py(), found.as_py(), least_words)))
+               for own, found in zip(text, sources)]
+        return pa.array([x or None for x in out], pa.struct([("text", pa.string()), ("lines", pa.int32())]))
+    return clean
+
+
+def earlier_sources(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Pairs (doc_id, source): for each selected run of a document that an earlier
+    one holds too, one such earlier document."""
+    runs = docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(
+        _hashed(least_words), "doc_id long, h long")
+    runs = materialize(runs, "passage-runs").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+    first = runs.groupBy("h", "part").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
+    shared = first.groupBy("h").agg(F.min("source").alias("first"), F.max("last").alias("last"),
+                                    F.collect_list(F.struct("part", "source")).alias("parts")).where("first < last")
+    shared = shared.select("h", "first", F.explode("parts").alias("p")).select("h", "first", "p.*")
+    source = F.when(F.col("source") < F.col("doc_id"), F.col("source")).otherwise(F.col("first"))
+    return (runs.join(shared, ["h", "part"]).select("doc_id", source.alias("source"))
+            .where("source < doc_id").distinct())
 
 
 def dedup_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -116,20 +182,14 @@ def dedup_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     are kept and do not end a passage.  Null texts stay null.  Rows with equal
     doc_id are copies of one document and keep equal texts; rows without doc_id
     stay as they are."""
-    runs = materialize(docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-                       .mapInArrow(_runs(least_words), "doc_id long, h long, first int, end int"), "word-runs")
-    repeated = materialize(runs.groupBy("h").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"),
-                                                 F.count(F.lit(1)).alias("n"))
-                           .where("last > source").drop("last"), "repeated-runs")
-    # At most FREQUENT runs can be so common; a shuffle would send all rows of one to one task.
-    common = F.col("n") * FREQUENT >= runs.count()
-    frequent = F.broadcast(repeated.where(common))
-    matched = runs.join(frequent, "h").unionByName(
-        runs.join(frequent, "h", "left_anti").join(repeated.where(~common), "h"))
-    shared = matched.where("doc_id > source").groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("_runs"))
-    clean = F.arrow_udf(_clean, "struct<text: string, lines: int>").asNondeterministic()
-    found = clean(F.when(F.col("_runs").isNotNull(), F.col("text")), "_runs")
+    pairs = materialize(earlier_sources(docs, least_words), "passage-pairs")
+    texts = docs.select(F.col("doc_id").alias("source"), F.col("text").alias("held")).where("held is not null")
+    sources = (texts.join(broadcast_if_small(pairs), "source").groupBy("doc_id").agg(F.collect_list("held").alias("held"))
+               .select(F.col("doc_id").alias("id"), F.struct("held").alias("found")))
     others = [c for c in docs.columns if c != "lines_removed"]
-    return (docs.select(*others).join(shared, "doc_id", "left").withColumn("_clean", found)
-            .select(*[F.coalesce("_clean.text", "text").alias("text") if c == "text" else c for c in others],
-                    F.coalesce("_clean.lines", F.lit(0)).alias("lines_removed")))
+    rows = docs.select(F.struct(*others).alias("row")).join(sources, F.col("row.doc_id") == F.col("id"), "left")
+    clean = F.arrow_udf(_cleaner(least_words), "struct<text: string, lines: int>").asNondeterministic()
+    found = clean(F.when(F.col("found").isNotNull(), F.col("row.text")), F.col("found.held"))
+    return rows.select("row", found.alias("clean")).select(
+        *[F.coalesce("clean.text", "row.text").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in others],
+        F.coalesce("clean.lines", F.lit(0)).alias("lines_removed"))

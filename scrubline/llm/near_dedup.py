@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm import ragged
@@ -159,35 +159,56 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return both.select("pair.a", "pair.b", "text_a", "text_b").mapInArrow(_verifier(percent), "a long, b long")
 
 
-def _block_pairs(threshold: float):
+def _likely(i: int, others: np.ndarray, sizes: np.ndarray, regs: np.ndarray, threshold: float) -> np.ndarray:
+    """Those of ``others`` (numbers of rows) that may be similar enough to row ``i``."""
+    j = others[np.minimum(sizes[others], sizes[i]) >= threshold * np.maximum(sizes[others], sizes[i])]
+    if len(j) == 0:
+        return j
+    likely, buckets = estimate(regs[i], regs[j])
+    union = (sizes[j] + sizes[i]) / (1 + threshold)  # of a pair right at the threshold
+    unseen = 1 - np.minimum(1, buckets / union)
+    spread = np.sqrt(threshold * (1 - threshold) * unseen / buckets)
+    return j[likely >= threshold - 5 * spread - 2 / buckets]
+
+
+def _block_links(threshold: float, percent: int | None = None):
+    """A function that compares the members of two blocks of a group, one from each.
+
+    Without ``percent``, it links documents of different components that may be
+    similar enough; with it, components of which two documents are, by their full
+    sets.  Links that close a circle are left out, so there are fewer than rows."""
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        """Pairs of different components, one member from each block, that may be similar enough."""
         _, low, high = key
         rows = rows.sort_values("doc_id")
-        ids, sizes, comps = (rows[c].to_numpy() for c in ("doc_id", "n_shingles", "component"))
+        ids, sizes, comps, block = (rows[c].to_numpy() for c in ("doc_id", "n_shingles", "component", "block"))
         regs = np.stack([np.frombuffer(x, np.uint16) for x in rows["registers"]])
-        block = rows["block"].to_numpy()
-        out_a, out_b = [], []
+        tree = np.arange(len(ids)) if percent is None else np.unique(comps, return_inverse=True)[1]
+        sets = percent and shingle_sets(*ragged.utf8(pa.array(rows["text"], pa.large_string())))
+
+        def alike(i: int, j: int) -> bool:
+            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            return 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common)
+        found = []
         for i in np.flatnonzero(block == low):
-            others = (block == high) & (comps != comps[i])
+            others = (block == high) & (comps != comps[i]) & (tree != tree[i])
             if low == high:
                 others[:i + 1] = False
-            others &= np.minimum(sizes, sizes[i]) >= threshold * np.maximum(sizes, sizes[i])
-            j = np.flatnonzero(others)
-            if len(j) == 0:
-                continue
-            likely, buckets = estimate(regs[i], regs[j])
-            union = (sizes[j] + sizes[i]) / (1 + threshold)  # of a pair right at the threshold
-            unseen = 1 - np.minimum(1, buckets / union)
-            spread = np.sqrt(threshold * (1 - threshold) * unseen / buckets)
-            j = j[likely >= threshold - 5 * spread - 2 / buckets]
-            out_a.append(np.minimum(ids[i], ids[j]))
-            out_b.append(np.maximum(ids[i], ids[j]))
-        empty = np.zeros(0, np.int64)
-        return pd.DataFrame({"a": np.concatenate([empty, *out_a]), "b": np.concatenate([empty, *out_b])})
+            for j in _likely(i, np.flatnonzero(others), sizes, regs, threshold):
+                if tree[j] != tree[i] and (percent is None or alike(i, j)):
+                    found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                    tree[tree == tree[j]] = tree[i]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
     return compare
 
 
+def _blocks(rows: DataFrame, members: Column) -> DataFrame:
+    """Each row once for every pair of blocks (low, high) of its group that its own block is in."""
+    blocks = F.ceil(members / BLOCK).cast("int")
+    return (rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents whose five-word runs have a Jaccard similarity of at
     least ``percent`` / 100.
@@ -202,8 +223,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Equal sets are one node from the start.  Within a bucket of a band every
     member is first tested against the smallest id only.  Buckets whose
-    members then still belong to different components are compared in
-    blocks, so links between members other than the first are found as well.
+    members then still belong to different components are compared in blocks,
+    first by their registers; the groups of documents that may be linked are
+    compared on full sets.  Both steps return only links that join something,
+    so a large group of documents just below the threshold gives few rows.
     """
     threshold = percent / 100
     docs = docs.select("doc_id", "text")
@@ -228,16 +251,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     placed = (members.where("members > 2").join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     open_buckets = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    rows = (placed.join(open_buckets.select("band"), "band")
-            .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    rows = (_blocks(placed.join(open_buckets.select("band"), "band"), F.col("members"))
             .join(nodes.select("doc_id", "registers"), "doc_id")
-            .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "block", "doc_id", "n_shingles", "component", "registers"))
-    more = (rows.groupBy("band", "low", "high").applyInPandas(_block_pairs(threshold), "a long, b long").distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    links = links.union(_confirm(materialize(more, "near-pairs"), docs, percent))
+            .select("band", "low", "high", "block", "doc_id", "n_shingles", "component", "registers"))
+    likely = rows.groupBy("band", "low", "high").applyInPandas(_block_links(threshold), "a long, b long").distinct()
+    groups = materialize(connected_components(likely).select(F.col("id").alias("doc_id"), F.col("component").alias("likely")),
+                         "near-groups")
+    # A group of likely links is compared on full sets once, however many buckets it shares.
+    sizes = groups.groupBy("likely").agg(F.count("*").alias("members"))
+    rows = (groups.join(sizes, "likely").join(nodes.select("doc_id", "n_shingles", "registers"), "doc_id")
+            .join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id"))
+            .join(docs.dropDuplicates(["doc_id"]), "doc_id"))
+    rows = _blocks(rows, F.col("members")).select(
+        "likely", "low", "high", "block", "doc_id", "n_shingles", "component", "registers", "text")
+    more = rows.groupBy("likely", "low", "high").applyInPandas(_block_links(threshold, percent), "a long, b long")
+    links = links.union(materialize(more, "near-links"))
     components = connected_components(links)
 
     found = (nodes.select("set_digest", F.col("doc_id").alias("node"))

@@ -108,9 +108,25 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_dedup.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_a_group_around_the_threshold_equals_brute_force(spark, monkeypatch):
+    """Made up: texts that share about three quarters of their runs with each other; some pairs are linked, most are not."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 25)
+    rng = np.random.default_rng(2)
+    texts = {}
+    for i in range(120):
+        words = [f"w{k}" for k in range(300)]
+        for k in rng.choice(300, 4 + i % 4, replace=False):
+            words[k] = f"v{i}x{k}"
+        texts[i] = " ".join(words)
+    sets = {i: shingles(t) for i, t in texts.items()}
+    want = brute_components(sets)
+    got = near_dedup.near_duplicates(documents(spark, texts.items())).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == want and 10 < len(set(want.values())) < 115
+
+
 def test_estimate_passes_pairs_at_the_threshold():
     """Pairs that share 75 % of few runs of words are left to the exact check."""
-    rng, compare, lost = np.random.default_rng(11), near_dedup._block_pairs(0.75), 0
+    rng, compare, lost = np.random.default_rng(11), near_dedup._block_links(0.75), 0
     for union in (80, 100, 120, 140):
         for _ in range(500):
             every = rng.integers(0, 1 << 64, union, dtype=np.uint64)
@@ -137,11 +153,45 @@ def test_passages_with_a_repeated_line_or_tabs():
     lines = "\n".join(" ".join(f"{c}{i}" for i in range(7)) for c in "kRlRmRnR")
     for passage in (lines, "\t".join(f"t{i}" for i in range(60))):
         later = f"three\n{passage}\nfour"
-        texts = [f"one\n{passage}\ntwo".encode(), later.encode()]
-        data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
-        row, hashes, first, end = line_dedup.word_runs(data, offsets, line_dedup.LEAST_WORDS)
-        shared = (row == 1) & np.isin(hashes, hashes[row == 0])
-        assert line_dedup.without_words(later, list(zip(first[shared], end[shared])))[0] == "three\nfour"
+        assert line_dedup.without_passages(later, [f"one\n{passage}\ntwo"])[0] == "three\nfour"
+
+
+def test_passages_equal_a_brute_force_alignment(spark):
+    """Made-up texts that copy passages of 50 words and more from earlier ones, in any order, cut into lines at random."""
+    rng = np.random.default_rng(12)
+    texts, words = {}, {}
+    for i in range(150):
+        own = [f"d{i}w{k}" for k in range(int(rng.integers(0, 200)))]
+        for _ in range(int(rng.integers(0, 4))):
+            other = words.get(int(rng.integers(0, max(1, i))), [])
+            if len(other) >= 50:
+                first = int(rng.integers(0, len(other) - 49))
+                at = int(rng.integers(0, len(own) + 1))
+                own[at:at] = other[first:first + int(rng.integers(50, 150))]
+        words[i] = own
+        texts[i] = "".join(w + ("\n" if rng.random() < 0.05 else " ") for w in own)
+    seen, left = {20: set(), 35: set()}, {20: {}, 35: {}}
+    for i, own in words.items():
+        for size, runs in seen.items():
+            new = [tuple(own[k:k + size]) for k in range(len(own) - size + 1)]
+            gone = {k + n for k, run in enumerate(new) if run in runs for n in range(size)}
+            left[size][i] = [w for k, w in enumerate(own) if k not in gone]
+            runs.update(new)
+    got = {r["doc_id"]: r["text"].split() for r in line_dedup.dedup_lines(documents(spark, texts.items())).collect()}
+
+    def holds(longer, shorter):
+        rest = iter(longer)
+        return all(w in rest for w in shorter)
+    # Repeated runs of 35 words all go, and nothing goes that is in no repeated run of 20.
+    assert all(holds(left[35][i], got[i]) and holds(got[i], left[20][i]) for i in words)
+    assert sum(len(words[i]) - len(left[35][i]) for i in words) > 10_000
+
+
+def test_line_dedup_with_clashing_names_and_an_empty_table(spark):
+    rows = spark.createDataFrame([(1, "a", 1, 2, 3), (None, "b", 1, 2, 3)], "doc_id long, text string, row int, held int, found int")
+    assert sorted(map(str, line_dedup.dedup_lines(rows).collect())) == sorted(
+        map(str, rows.selectExpr("*", "0 as lines_removed").collect()))
+    assert line_dedup.dedup_lines(rows.limit(0)).count() == 0
 
 
 def test_passage_inside_a_longer_line(spark):
