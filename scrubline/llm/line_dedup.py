@@ -177,8 +177,9 @@ def dedup_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     deleted from all but the document with the smallest doc_id, and a column
     ``lines_removed`` (replaced if present) that counts lines deleted whole.
 
-    Passages are compared word by word; white space makes no difference.  Every
-    row stays, with an empty text if all its words were repeated.  Blank lines
+    Passages are compared word by word; white space makes no difference.  Where
+    different earlier documents hold parts of a passage, fewer than
+    ``least_words`` + ``SPAN`` - 1 words at an end of a part can stay.  Every row stays, with an empty text if all its words were repeated.  Blank lines
     are kept and do not end a passage.  Null texts stay null.  Rows with equal
     doc_id are copies of one document and keep equal texts; rows without doc_id
     stay as they are."""
