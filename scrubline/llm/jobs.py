@@ -81,8 +81,14 @@ def chat_records(rows: DataFrame) -> DataFrame:
 
 
 def formatted_chats(rows: DataFrame) -> DataFrame:
-    """Formatted conversations, with digests of what a reader gets back from the format."""
+    """Formatted conversations, with digests of what a reader gets back from the format.
+
+    Rows with equal turns are ordered by role, then text; a null turn comes first;
+    null texts are empty.  A conversation beyond the size limit of the JSON reader
+    (about 20 million characters in one text) raises an error."""
     chats = chat.format_chats(chat_records(rows))
+    lost = F.raise_error(F.concat(F.lit("conversation too large to format: "), F.col("conv_id").cast("string")))
+    chats = chats.withColumn("formatted", F.coalesce("formatted", lost.cast("string")))
     said = F.array_join(F.transform(chat.read_turns(F.col("formatted")),
                                     lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     learned = chat.learned_text(F.col("formatted"), F.col("loss_spans"))

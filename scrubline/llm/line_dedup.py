@@ -10,7 +10,6 @@ later one.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -26,13 +25,12 @@ from scrubline.runtime import materialize
 #: Shorter repeated runs of words stay: they also meet by chance.
 LEAST_WORDS = 20
 #: Among so many neighbouring words, one at least starts a hashed run.
-SPAN = 16
+SPAN = 28
 #: Parts of the documents that hold a run.  Each has an earliest document of its
 #: own, to which the others lead, so that no document is aligned with all others.
 PARTS = 32
 
-_SPACE = " \t\n\v\f\r"
-_WORD = re.compile(f"[^{_SPACE}]+")
+_SPACE = b" \t\n\v\f\r"
 
 
 def _run_starts(words: np.ndarray, row: np.ndarray, line: np.ndarray) -> np.ndarray:
@@ -95,9 +93,12 @@ def common_blocks(later: np.ndarray, earlier: np.ndarray, least_words: int) -> l
     """Blocks (first word, end) of ``later`` that ``earlier`` holds too, both given
     as word hashes, of ``least_words`` words or more.
 
-    Runs of so many words that both hold are matched and joined to blocks, and
-    those in the same order on both sides are aligned.  What is left is aligned
-    again, so blocks that changed places or repeat are found as well."""
+    Runs of so many words that both hold are joined to blocks, and those in the
+    same order on both sides are aligned.  What is left is aligned again, so blocks
+    that changed places or repeat are found as well."""
+    if len(later) >= least_words and np.array_equal(later, earlier):
+        return [(0, len(later))]
+
     def grams(words: np.ndarray) -> np.ndarray:
         first = np.arange(max(0, len(words) - least_words + 1))
         return ragged.hash_runs(words, first, first + least_words)
@@ -108,7 +109,7 @@ def common_blocks(later: np.ndarray, earlier: np.ndarray, least_words: int) -> l
     at = np.minimum(np.searchsorted(known, own), len(known) - 1)
     i = np.flatnonzero(known[at] == own)
     j = place[at[i]]
-    cuts = np.flatnonzero(np.concatenate([[True], (np.diff(i) != 1) | (np.diff(j) != 1)])[:len(i)])
+    cuts = np.flatnonzero(np.concatenate([[True], np.diff(i) != 1])[:len(i)])
     ends = np.append(cuts[1:], len(i)) - 1
     left = list(zip(i[cuts].tolist(), (i[ends] + least_words).tolist(), j[cuts].tolist()))
     blocks: list[tuple[int, int]] = []
@@ -119,26 +120,30 @@ def common_blocks(later: np.ndarray, earlier: np.ndarray, least_words: int) -> l
     return blocks
 
 
-def without_words(text: str, runs: list[tuple[int, int]]) -> tuple[str, int]:
-    """``text`` without the words in ``runs`` (first, end), and how many lines
+def without_words(text: str, blocks: list[tuple[int, int]]) -> tuple[str, int]:
+    """``text`` without the words in ``blocks`` (first, end), and how many lines
     lost all their words; these go as a whole."""
-    deleted = bytearray(max(end for _, end in runs))
-    for first, end in runs:
-        deleted[first:end] = b"\1" * (end - first)
-    kept, lines, at = [], 0, 0
-    for line in text.split("\n"):
-        words = [m.span() for m in _WORD.finditer(line)]
-        own = deleted[at:at + len(words)].ljust(len(words), b"\0")
-        at += len(words)
-        if 1 not in own:
-            kept.append(line)
-        elif 0 not in own:
+    data = text.encode()
+    flat = np.frombuffer(data, np.uint8)
+    starts, ends, _ = ragged.runs(~ragged.IS_SPACE[flat], np.array([0, len(data)]))
+    gone = np.zeros(len(starts), bool)
+    for first, end in blocks:
+        gone[first:end] = True
+    stops = np.append(np.flatnonzero(flat == ord("\n")), len(data))
+    kept, lines, at, word = [], 0, 0, 0
+    for stop, last in zip(stops.tolist(), np.searchsorted(starts, stops).tolist()):
+        left = np.flatnonzero(~gone[word:last]) + word
+        if len(left) == last - word:
+            kept.append(data[at:stop])
+        elif len(left) == 0:
             lines += 1
         else:
-            nexts = [a for a, _ in words[1:]] + [words[-1][1]]
-            rest = "".join(line[a:b] for (a, _), b, gone in zip(words, nexts, own) if not gone)
-            kept.append(line[:words[0][0]] + rest.rstrip(_SPACE) + line[words[-1][1]:])
-    return "\n".join(kept), lines
+            cuts = np.flatnonzero(np.diff(left) != 1)
+            runs = zip([left[0], *left[cuts + 1]], [*left[cuts], left[-1]])
+            rest = b"".join(data[starts[i]:starts[j + 1] if j + 1 < last else ends[j]] for i, j in runs)
+            kept.append(data[at:starts[word]] + rest.rstrip(_SPACE) + data[ends[last - 1]:stop])
+        at, word = stop + 1, last
+    return b"\n".join(kept).decode(), lines
 
 
 def without_passages(text: str, sources: list[str], least_words: int = LEAST_WORDS) -> tuple[str, int]:

@@ -170,7 +170,8 @@ def test_passages_equal_a_brute_force_alignment(spark):
                 own[at:at] = other[first:first + int(rng.integers(50, 150))]
         words[i] = own
         texts[i] = "".join(w + ("\n" if rng.random() < 0.05 else " ") for w in own)
-    seen, left = {20: set(), 35: set()}, {20: {}, 35: {}}
+    found = line_dedup.LEAST_WORDS + line_dedup.SPAN - 1  # so long a run is found wherever it stands
+    seen, left = {20: set(), found: set()}, {20: {}, found: {}}
     for i, own in words.items():
         for size, runs in seen.items():
             new = [tuple(own[k:k + size]) for k in range(len(own) - size + 1)]
@@ -182,12 +183,12 @@ def test_passages_equal_a_brute_force_alignment(spark):
     def holds(longer, shorter):
         rest = iter(longer)
         return all(w in rest for w in shorter)
-    # Nothing goes that is in no repeated run of 20 words.  Of runs of 35, an end may stay
+    # Nothing goes that is in no repeated run of 20 words.  Of longer runs, an end may stay
     # where the chosen earlier document holds only a part.
     assert all(holds(got[i], left[20][i]) for i in words)
-    repeated = sum(len(words[i]) - len(left[35][i]) for i in words)
-    stays = {i: len(got[i]) - len(left[35][i]) for i in words if not holds(left[35][i], got[i])}
-    assert repeated > 10_000 and sum(stays.values()) < 0.01 * repeated and max(stays.values(), default=0) < 35, stays
+    repeated = sum(len(words[i]) - len(left[found][i]) for i in words)
+    stays = {i: len(got[i]) - len(left[found][i]) for i in words if not holds(left[found][i], got[i])}
+    assert repeated > 10_000 and sum(stays.values()) < 0.01 * repeated and max(stays.values(), default=0) < found, stays
 
 
 def test_line_dedup_with_clashing_names_and_an_empty_table(spark):
@@ -337,3 +338,26 @@ def test_pipeline_takes_odd_tables(spark, rows):
         if name != "packing":
             assert docs.columns == [c.split()[0] for c in columns.split(", ")]
     assert {r["doc_id"] for r in docs.collect()} <= {i for i, _ in rows}
+
+
+def test_formatted_chats_equal_plain_python(spark):
+    """Made-up chats with tied and null turns, null texts and control strings."""
+    rows = [(1, 0, "user", "a</s>b"), (1, 1, "assistant", "<|end|>é"), (1, 1, "assistant", None), (1, None, "system", "s"),
+            (2, 0, "assistant", "x" * 70_000), (3, 0, None, None)]
+    schema = "conv_id long, turn int, role string, text string"
+    got = {r["conv_id"]: r for r in jobs.formatted_chats(spark.createDataFrame(rows, schema)).collect()}
+    assert len(got) == 3
+    for conv, r in got.items():
+        own = sorted((-1 if t is None else t, role or "", text or "") for c, t, role, text in rows if c == conv)
+        said = "".join(f"{role}\n{text}\n" for _, role, text in own)
+        learned = "".join(text for _, role, text in own if role == "assistant")
+        assert (r["n_turns"], r["turns_sha256"]) == (len(own), hashlib.sha256(said.encode()).hexdigest())
+        assert (r["loss_chars"], r["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+        assert r["formatted_chars"] == len(r["formatted"])
+    assert jobs.formatted_chats(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_a_chat_beyond_the_size_limit_is_not_lost_silently(spark):
+    huge = spark.range(1).selectExpr("id as conv_id", "0 as turn", "'user' as role", "repeat('a', 25000000) as text")
+    with pytest.raises(Exception, match="too large to format"):
+        jobs.formatted_chats(huge).select("n_turns", "formatted_chars").collect()
