@@ -112,9 +112,9 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Write the token ids of all documents to compressed files, and index what these hold."""
-    whole = packing.token_pieces(read_table(spark, tables, "documents"), rank_file(), added_tokens(), capacity=1 << 40)
     folder = new_work_dir(spark, "token-files")
-    token_files.write_tokens(whole, folder)
+    token_files.write_tokens(read_table(spark, tables, "documents"), folder,
+                             packing.piece_encoder(rank_file(), added_tokens(), capacity=1 << 40))
     return token_files.read_tokens(spark, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

@@ -57,6 +57,12 @@ def token_pieces(docs: DataFrame, rank_file: str, added: dict[str, int], capacit
     counts as empty.  ``rank_file`` is a byte-pair rank file (base64 token and
     rank per line), read once on the driver.  ``added`` holds tokens outside the
     ranks with their ids; each is one token wherever it stands in a text."""
+    return docs.select("doc_id", "text").mapInArrow(
+        piece_encoder(rank_file, added, capacity, end_id), "doc_id long, piece int, start long, length long, ids binary")
+
+
+def piece_encoder(rank_file: str, added: dict[str, int], capacity: int = 1024, end_id: int = 2):
+    """The function on Arrow batches of doc_id and text that ``token_pieces`` applies."""
     with open(rank_file, "rb") as file:
         ranks = file.read()
 
@@ -75,8 +81,7 @@ def token_pieces(docs: DataFrame, rank_file: str, added: dict[str, int], capacit
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
                     ["doc_id", "piece", "start", "length", "ids"])
-    return docs.select("doc_id", "text").mapInArrow(
-        encode, "doc_id long, piece int, start long, length long, ids binary")
+    return encode
 
 
 class _Plan:

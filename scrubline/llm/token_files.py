@@ -15,10 +15,11 @@ A folder holds three tables: ``frequencies`` (id, frequency), ``blocks``, and
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,12 +99,23 @@ class Coder:
         return self.ids[symbols.reshape(-1)[:count]]
 
 
-def _in_planes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lowest bytes of all ids of a document, then the next ones, and so on:
-    the upper ones are mostly zeros, which compress to nothing."""
-    for batch in batches:
-        planes = [np.frombuffer(v.as_buffer(), np.uint8).reshape(-1, 4).T.tobytes() for v in batch.column("ids")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(planes, pa.binary())], ["doc_id", "planes"])
+def _placed(encode: Callable | None):
+    """Adds to each document its part (the task) and the number of ids before it
+    there, and stores the lowest bytes of all its ids, then the next ones, and so
+    on: the upper ones are mostly zeros, which compress to nothing."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, first = TaskContext.get().partitionId(), 0
+        for batch in encode(batches) if encode else batches:
+            rows = []
+            for doc_id, value in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+                ids = np.frombuffer(value.as_buffer() or b"", np.uint8).reshape(-1, 4)
+                if len(ids):
+                    rows.append((doc_id, part, first, ids.T.tobytes()))
+                    first += len(ids)
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
+                    pa.int64(), pa.int32(), pa.int64(), pa.binary()))], ["doc_id", "part", "first", "planes"])
+    return place
 
 
 def _from_planes(value: pa.Scalar) -> np.ndarray:
@@ -122,19 +134,22 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
 
 
-def _blocks(documents: Iterator[tuple[int, np.ndarray]]) -> Iterator[tuple[int | None, list[tuple[int, np.ndarray]]]]:
-    """Groups of whole documents that fit a block, and each piece of a longer
-    document with the place in it where the piece starts."""
+Document = tuple[int, int, int, np.ndarray]  # doc_id, part, first, ids
+
+
+def _blocks(documents: Iterator[Document]) -> Iterator[tuple[int | None, list[Document]]]:
+    """Groups of documents that follow each other and fit a block, and each piece
+    of a longer document with the place in it where the piece starts."""
     held, size = [], 0
-    for doc_id, ids in documents:
-        if held and size + len(ids) > BLOCK_IDS:
+    for doc_id, part, first, ids in documents:
+        if held and (size + len(ids) > BLOCK_IDS or (part, first) != (held[0][1], held[0][2] + size)):
             yield None, held
             held, size = [], 0
         if len(ids) > BLOCK_IDS:
             for at in range(0, len(ids), BLOCK_IDS):
-                yield at, [(doc_id, ids[at:at + BLOCK_IDS])]
+                yield at, [(doc_id, part, first + at, ids[at:at + BLOCK_IDS])]
         else:
-            held.append((doc_id, ids))
+            held.append((doc_id, part, first, ids))
             size += len(ids)
     if held:
         yield None, held
@@ -142,23 +157,16 @@ def _blocks(documents: Iterator[tuple[int, np.ndarray]]) -> Iterator[tuple[int |
 
 def _encoder(coder: Coder):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = None
-
-        def documents():
-            nonlocal part
-            for batch in batches:
-                for doc_id, value, own in zip(batch.column("doc_id").to_pylist(), batch.column("planes"), batch.column("part")):
-                    part = own.as_py()
-                    yield doc_id, _from_planes(value)
-        first = 0
-        for at, held in _blocks(documents()):
-            ids = np.concatenate([x for _, x in held])
+        documents = ((*row, _from_planes(value)) for batch in batches for *row, value in zip(
+            *(batch.column(c).to_pylist() for c in ("doc_id", "part", "first")), batch.column("planes")))
+        for at, held in _blocks(documents):
+            _, part, first, _ = held[0]
+            ids = np.concatenate([x for *_, x in held])
             states, words = coder.encode(ids)
             yield pa.RecordBatch.from_pylist([{
                 "part": part, "first": first, "document": first - (at or 0), "cut": at is not None, "n_ids": len(ids),
-                "doc_ids": [i for i, _ in held], "lengths": [len(x) for _, x in held], "checksum": zlib.crc32(ids.tobytes()),
+                "doc_ids": [i for i, *_ in held], "lengths": [len(x) for *_, x in held], "checksum": zlib.crc32(ids.tobytes()),
                 "states": states.tobytes(), "words": words.tobytes()}], _ARROW)
-            first += len(ids)
     return encode
 
 
@@ -172,25 +180,25 @@ def _coder(spark: SparkSession, folder: str) -> Coder:
     return Coder(rows["id"].to_numpy(np.int64), rows["frequency"].to_numpy(np.int64))
 
 
-def write_tokens(tokens: DataFrame, folder: str) -> None:
-    """Write the ids of ``tokens`` (doc_id, ids: little-endian unsigned 32-bit
+def write_tokens(docs: DataFrame, folder: str, encode: Callable | None = None) -> None:
+    """Write the ids of ``docs`` (doc_id, ids: little-endian unsigned 32-bit
     integers as binary) to a new ``folder``, in ascending order of doc_id.
 
+    With ``encode``, ``docs`` has doc_id and text; the function turns Arrow batches
+    of these into batches with doc_id and ids, one row per document.
     Rows without doc_id come first; repeated rows are documents of their own; rows without
     ids (null or empty) are left out.  An empty table gives empty files."""
-    spark = tokens.sparkSession
-    planes = materialize(tokens.select("doc_id", "ids").where(F.octet_length("ids") > 0)
-                         .mapInArrow(_in_planes, "doc_id long, planes binary"), "token-ids")
+    spark = docs.sparkSession
+    ordered = docs.select("doc_id", "text" if encode else "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    planes = materialize(ordered.mapInArrow(_placed(encode), "doc_id long, part int, first long, planes binary"), "token-ids")
     # One row per id of the vocabulary.
     counts = (planes.select("planes").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
               .orderBy("id").toPandas())
     spark.createDataFrame(
         [(int(i), int(f)) for i, f in zip(counts["id"], scaled_frequencies(counts["n"].to_numpy()) if len(counts) else [])],
         "id long, frequency long").coalesce(1).write.parquet(f"{folder}/frequencies")
-    ordered = planes.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "planes")
-    (ordered.select("doc_id", "planes", F.spark_partition_id().alias("part"))
-     .mapInArrow(_encoder(_coder(spark, folder)), BLOCKS).write.parquet(f"{folder}/blocks"))
-    # One row per task that wrote blocks.
+    planes.mapInArrow(_encoder(_coder(spark, folder)), BLOCKS).write.parquet(f"{folder}/blocks")
+    # One row per task that put documents in order.
     sizes = (spark.read.parquet(f"{folder}/blocks").groupBy("part").agg(F.sum("n_ids").alias("n"))
              .orderBy("part").toPandas())
     firsts = (sizes["n"].cumsum() - sizes["n"]).tolist()

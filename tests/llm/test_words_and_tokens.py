@@ -2,6 +2,7 @@
 
 All texts here are made up for the tests."""
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -61,7 +62,7 @@ def test_token_files_of_an_empty_table_and_damaged_blocks(spark):
     token_files.write_tokens(spark.createDataFrame([], "doc_id long, ids binary"), folder)
     assert token_files.read_tokens(spark, folder).count() == 0
     coder = token_files.Coder(np.array([3, 4]), token_files.scaled_frequencies(np.array([5, 5])))
-    part = spark.createDataFrame([(7, bytes([3, 4, 4] + 9 * [0]), 0)], "doc_id long, planes binary, part int").toArrow()
+    part = spark.createDataFrame([(7, 0, 0, bytes([3, 4, 4] + 9 * [0]))], "doc_id long, part int, first long, planes binary").toArrow()
     block = next(token_files._encoder(coder)(iter(part.to_batches())))
     assert next(token_files._decoder(coder)(iter([block]))).column("ids")[0].as_py() == np.array([3, 4, 4], "<u4").tobytes()
     damaged = block.set_column(block.schema.get_field_index("checksum"), "checksum", [[1]])
@@ -149,3 +150,16 @@ def test_scores_beyond_64_bits_are_exact(spark):
     a, n, left, right = 3 * 10**12, 7 * 10**13, 5 * 10**12, 4 * 10**12 + 1
     row = spark.createDataFrame([(a, n, left, right)], "a long, n long, l long, r long")
     assert row.select(phrases.score()).first()[0] == 1000 * a * n // (left * right)
+
+
+def test_token_archive_equals_the_tokenizer(spark):
+    from tokenizers import Tokenizer
+    from scrubline.llm import jobs, packing
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = {5: "b c", -2: None, 9: "", 7: "é <|endoftext|> 日本", 8: "word " * 3000}
+    folder = new_work_dir(spark, "token-files")
+    token_files.write_tokens(documents(spark, [(i, t, "en") for i, t in texts.items()]).drop("ids"), folder,
+                             packing.piece_encoder(jobs.rank_file(), jobs.added_tokens(), capacity=1 << 40))
+    got = sorted(token_files.read_tokens(spark, folder).collect(), key=lambda r: r["start"])
+    assert [(r["doc_id"], np.frombuffer(r["ids"], "<u4").tolist()) for r in got] == [
+        (i, [*tokenizer.encode(texts[i] or "", add_special_tokens=False).ids, 2]) for i in sorted(texts)]
