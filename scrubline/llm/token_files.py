@@ -29,9 +29,9 @@ from scrubline.runtime import materialize
 #: Frequencies sum to this power of two.
 SCALE_BITS = 20
 #: Ids per block; a longer document fills several blocks of its own.
-BLOCK_IDS = 1 << 18
+BLOCK_IDS = 1 << 19
 #: Most states that advance together; each has at least so many ids to code.
-STATES, IDS_PER_STATE = 1024, 128
+STATES, IDS_PER_STATE = 4096, 128
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 BLOCKS = ("part int, first long, document long, cut boolean, n_ids long, doc_ids array<long>, lengths array<long>, "
@@ -125,8 +125,8 @@ def _from_planes(value: pa.Scalar) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for value in batch.column("planes"):
-            own = np.bincount(_from_planes(value))
+        for at in range(0, batch.num_rows, 500):
+            own = np.bincount(np.concatenate([_from_planes(value) for value in batch.column("planes").slice(at, 500)]))
             if len(own) > len(total):
                 own, total = total, own
             total[:len(own)] += own
