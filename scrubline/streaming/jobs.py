@@ -165,13 +165,16 @@ def start_resume_from_commits(raw: DataFrame, effective_commits: DataFrame, out_
                               trigger: dict | None = None) -> StreamingQuery:
     """Clean only the records at or above their partition's effective
     commit (all records of partitions without one), writing the kept rows
-    and new commits batch by batch.
+    and new commits batch by batch.  A job on a new checkpoint writes a new run
+    beside the earlier ones.
 
     With Kafka, pass ``sources.kafka_starting_offsets(effective_commits)``
     as the source's starting offsets as well; the filter then only guards
     against records the source delivers from before a rewind point.
     """
+    run = sinks.checkpoint_run(raw.sparkSession, checkpoint)
     todo = records.unprocessed_records(raw, effective_commits)
     cleaned = cleaning.with_cleaned_text(topic_messages(todo), stop_words)
     w = cleaned.writeStream.option("checkpointLocation", checkpoint)
-    return sinks.with_trigger(w, trigger).foreachBatch(resume_writer(out_path, commit_path)).start()
+    return sinks.with_trigger(w, trigger).foreachBatch(
+        resume_writer(f"{out_path}/run={run}", f"{commit_path}/run={run}")).start()

@@ -181,6 +181,20 @@ def test_resume_from_commits_stream(spark, scratch):
     assert new == {0: 9, 1: 9}
 
 
+def test_resuming_without_the_old_checkpoint_keeps_earlier_output(spark, scratch):
+    from scrubline.sources.commits import latest_committed_offsets
+    old, src, out, log = (os.path.join(scratch, n) for n in ("old", "src", "out", "log"))
+    write_part(spark, old, records(0, 0))
+    none = spark.createDataFrame([], "topic string, partition int, offset bigint, committed_at timestamp")
+    jobs.start_resume_from_commits(stream(spark, old), none, out, log, os.path.join(scratch, "ck1"), STOP).awaitTermination()
+    write_part(spark, src, records(0, 0) + records(9, 0))
+    eff = latest_committed_offsets(spark.read.parquet(log).select(none.columns))
+    jobs.start_resume_from_commits(stream(spark, src), eff, out, log, os.path.join(scratch, "ck2"), STOP).awaitTermination()
+    got = [r["offset"] for r in spark.read.parquet(out).collect()]
+    assert sorted(got) == [0, 1, 3, 5, 6, 9, 10, 12, 14, 15]
+    assert sorted(r["offset"] for r in spark.read.parquet(log).collect()) == [9, 18]
+
+
 def test_kafka_options_and_starting_offsets(spark):
     from scrubline.sources.commits import kafka_starting_offsets, latest_committed_offsets
     from scrubline.sources.topic import kafka_source_options
