@@ -246,3 +246,34 @@ def copied_texts(messages: DataFrame) -> DataFrame:
     return per_author.groupBy("text").agg(
         F.count("author_id").alias("authors"), F.sum("messages").alias("messages"),
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")).where("authors > 1")
+
+
+def offset_runs(positions: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Longest runs of neighbouring records that are all done or all not done.
+
+    ``positions`` has one row per record: topic, partition, offset and done.
+    Offsets that no record has do not end a run.  Gives start_offset, end_offset
+    (the last record's offset plus one), done and records.
+
+    Runs are numbered inside each block of ``block`` offsets first; one row per
+    block then tells how many runs lie before it, so no task sorts a whole
+    partition."""
+    rows = positions.withColumn("_b", F.floor(F.col("offset") / F.lit(block)))
+    inside = Window.partitionBy("topic", "partition", "_b").orderBy("offset")
+    turns = F.coalesce((F.lag("done").over(inside) != F.col("done")).cast("long"), F.lit(0))
+    parts = rows.withColumn("_turn", turns).withColumn("_run", F.sum("_turn").over(inside)).groupBy(
+        "topic", "partition", "_b", "_run").agg(
+        F.min("offset").alias("start_offset"), F.max("offset").alias("_last"), F.any_value("done").alias("done"),
+        F.count(F.lit(1)).alias("records"))
+    parts = materialize(parts, "offset-runs")
+    along = Window.partitionBy("topic", "partition").orderBy("_b")
+    blocks = parts.groupBy("topic", "partition", "_b").agg(
+        F.min_by("done", "_run").alias("_first"), F.max_by("done", "_run").alias("_end"), F.max("_run").alias("_turns"))
+    # A block's first run is a new one only if it differs from the run before it.
+    blocks = blocks.withColumn("_new", F.coalesce((F.lag("_end").over(along) != F.col("_first")).cast("long"), F.lit(0)))
+    before = blocks.select("topic", "partition", "_b", (
+        F.sum(F.col("_new") + F.col("_turns")).over(along) - F.col("_turns")).alias("_before"))
+    return (parts.join(before, ["topic", "partition", "_b"])
+            .groupBy("topic", "partition", (F.col("_before") + F.col("_run")).alias("_run"))
+            .agg(F.min("start_offset").alias("start_offset"), (F.max("_last") + 1).alias("end_offset"),
+                 F.any_value("done").alias("done"), F.sum("records").alias("records")).drop("_run"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scrubline.functions import messages as M
 from scrubline.functions import patterns as P
 from scrubline.functions import text as T
-from scrubline.operators import cleaning, context_tagger, counting, lexical, lookup, ranking, records, search, sketches, store
+from scrubline.operators import cleaning, context_tagger, corrections, counting, lexical, lookup, ranking, records, search, sketches, store
 from scrubline.plans.tables import read_table
 from scrubline.runtime import latest_run, materialize, new_work_dir, path_exists
 from scrubline.sources import commits as C
@@ -442,6 +442,21 @@ def repair_store_gaps(spark: SparkSession, tables: str, out: str | None = None)
     return missing
 
 
+def rebuild_offset_commits(spark: SparkSession, tables: str, commit_log: str | None = None) -> DataFrame:
+    """Which offset ranges of the topic are done, judged by the message store
+    alone: a record is done if the store has its id or if cleaning leaves nothing
+    to store.  Appends one commit per partition to ``commit_log`` (else a new
+    folder), never past a record that is not done, so that a job that resumes from
+    them loses nothing, whatever order the records were processed in."""
+    cleaned = cleaning.kept_flag(S.topic_messages(raw_records(spark, tables, spread=True)), stop_words(spark, tables))
+    rows = records.with_record_id(records.distinct_records(cleaned.select(*S.POSITION, "kept")))
+    stored = read_table(spark, tables, "message_store").select("id").distinct().withColumn("stored", F.lit(True))
+    done = ~F.col("kept") | F.col("stored").isNotNull()
+    runs = materialize(records.offset_runs(rows.join(stored, "id", "left").select(*S.POSITION, done.alias("done"))), "runs")
+    C.commits_from_runs(runs).write.mode("append").parquet(commit_log or new_work_dir(spark, "commits"))
+    return runs
+
+
 def replay_quarantined_messages(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Repair and clean messages that the live job drops for the spelling or
     wrapping of their fields.  Writes them, and the records that stay in
@@ -515,6 +530,14 @@ def resolve_lemma_lexicon(spark: SparkSession, tables: str) -> DataFrame:
     return resolved_lemmas(spark, tables)
 
 
+def suggest_word_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of the cleaned messages that the lexicon lacks, with the word that
+    was probably meant: candidates for new abbreviation rules."""
+    lexicon = read_table(spark, tables, "pos_lexicon").where("word is not null")
+    known = lexicon.groupBy(T.lowercase("word").alias("word")).agg(F.coalesce(F.sum("freq"), F.lit(0)).alias("weight"))
+    return corrections.suggest_corrections(word_count_after_cleaning(spark, tables), known)
+
+
 # ------------------------------------------------------------ lexical
 
 def tag_tokens(spark: SparkSession, tables: str) -> DataFrame:

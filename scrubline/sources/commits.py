@@ -29,3 +29,11 @@ def kafka_starting_offsets(effective: DataFrame) -> str:
     for r in rows:
         out.setdefault(r["topic"], {})[str(r["partition"])] = int(r["offset"])
     return json.dumps(out, sort_keys=True)
+
+
+def commits_from_runs(runs: DataFrame) -> DataFrame:
+    """One commit per partition from its runs of done and open records (see
+    ``records.offset_runs``): the first offset that is not known to be done."""
+    first = F.when(F.col("done"), F.col("end_offset")).otherwise(F.col("start_offset"))
+    return (runs.groupBy("topic", "partition").agg(F.min_by(first, "start_offset").alias("offset"))
+            .withColumn("committed_at", F.current_timestamp()))

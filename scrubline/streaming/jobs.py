@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scrubline.functions.messages import encode_message, record_id
 from scrubline.operators import cleaning, counting, lexical, records
 from scrubline.sources.topic import POSITION, parse_messages, topic_messages
-from scrubline.streaming import sinks
+from scrubline.streaming import sinks, windows
 
 
 def cleaned_values(raw: DataFrame, stop_words: Iterable[str]) -> DataFrame:
@@ -124,23 +124,26 @@ def start_author_counts(raw: DataFrame, path: str, checkpoint: str, stop_words:
 
 
 def start_windowed_word_count(raw: DataFrame, path: str, checkpoint: str, stop_words: Iterable[str],
-                              window: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
-    """Cleaned words per hour of record time.  Every micro-batch writes its own
-    counts, which ``read_windowed_word_count`` adds up.  A late record corrects
-    its window, however late it is, and the job keeps no state."""
-    def count(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.window("ts", window).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
-        sinks.write_batch(counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                                        "word", "count"), folder, batch_id)
-    folder = f"{path}/run={sinks.checkpoint_run(raw.sparkSession, checkpoint)}"
+                              window: int = 3600, delay: str = "6 hours", trigger: dict | None = None) -> StreamingQuery:
+    """Cleaned words per window of ``window`` seconds of record time.
+
+    A window's counts are state until the watermark, ``delay`` behind the latest
+    record, passes its end; then they go.  Later words of a closed window are not
+    lost: they are written as late corrections.  Read the result with
+    ``read_windowed_word_count``."""
     words = counting.space_words(cleaning.clean_messages(topic_messages(raw), stop_words), keep=("ts",))
-    w = words.writeStream.option("checkpointLocation", checkpoint)
-    return sinks.with_trigger(w, trigger).foreachBatch(count).start()
+    return sinks.start_keyed_sink(windows.count_in_windows(words, window, delay), path, checkpoint, output_mode="update", trigger=trigger)
 
 
 def read_windowed_word_count(spark: SparkSession, path: str) -> DataFrame:
-    """Window, word and count over all records counted so far."""
-    return spark.read.parquet(path).groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
+    """Window, word, count over all records so far, and how many of these came
+    after their window had closed (``late``)."""
+    window = ["window_start", "window_end", "word"]
+    # Within a run, the count of an open window only grows: its largest is its last.
+    runs = spark.read.parquet(path).groupBy("run", *window).agg(
+        F.coalesce(F.max(F.when(~F.col("late"), F.col("count"))), F.lit(0)).alias("on_time"),
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("count"))), F.lit(0)).alias("late"))
+    return runs.groupBy(*window).agg(F.sum(F.col("on_time") + F.col("late")).alias("count"), F.sum("late").alias("late"))
 
 
 def resume_writer(out_path: str, commit_path: str):

@@ -165,6 +165,28 @@ def test_windowed_word_count_counts_late_records(spark, scratch):
     assert all(r["window_end"] - r["window_start"] == dt.timedelta(hours=1) for r in got)
 
 
+def test_closed_windows_leave_the_state_and_take_corrections(spark, scratch):
+    src, out, ck = (os.path.join(scratch, n) for n in ("src", "out", "ck"))
+    day = dt.timedelta(days=1)
+
+    def message(text, offset, ts):
+        return (None, json.dumps({"author_id": "9", "text": text}).encode(), "t", 0, offset, ts, 0)
+
+    def run(*rows):
+        write_part(spark, src, list(rows))
+        query = jobs.start_windowed_word_count(stream(spark, src), out, ck, STOP)
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    words = [f"{a}{b}word" for a in "abcdefgh" for b in "stuvwxyz"]
+    many = run(message(" ".join(words), 0, T0))
+    assert run(message("early words", 1, T0 + 2 * day)) < many
+    run(message(f"late {words[0]} {words[0]}", 2, T0), message("early again", 3, T0 + 2 * day))
+    got = {(r["window_start"].day, r["word"]): (r["count"], r["late"])
+           for r in jobs.read_windowed_word_count(spark, out).collect()}
+    assert got == {**{(1, w): (1, 0) for w in words}, (1, words[0]): (3, 2), (1, "late"): (1, 1),
+                   (3, "early"): (2, 0), (3, "words"): (1, 0), (3, "again"): (1, 0)}
+
+
 def test_resume_from_commits_stream(spark, scratch):
     from scrubline.sources.commits import latest_committed_offsets
     src, out, log, ck = (os.path.join(scratch, n) for n in ("src", "out", "log", "ck"))

@@ -4,6 +4,7 @@ computation over the same tables."""
 import json
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -12,7 +13,7 @@ import textmodel as M
 from conftest import DATA
 from querymodel import Model, table
 from scrubline.functions.messages import repaired_message
-from scrubline.operators import lookup, search, store
+from scrubline.operators import corrections, lookup, records, search, store
 from scrubline.plans import batch
 
 
@@ -170,3 +171,69 @@ def test_replay_quarantined_messages(spark, case, scratch):
     assert once(batch.replay_quarantined_messages(spark, folder, f"{scratch}/replayed").collect()) == want
     left = spark.read.parquet(f"{scratch}/replayed").where("outcome = 'quarantined'")
     assert {tuple(r) for r in left.select("topic", "partition", "offset").collect()} == stay
+
+
+def runs_of(done):
+    """Runs of equal flags along sorted (offset, flag) pairs."""
+    runs = []
+    for offset, flag in done:
+        if runs and runs[-1][2] == flag:
+            runs[-1][1], runs[-1][3] = offset + 1, runs[-1][3] + 1
+        else:
+            runs.append([offset, offset + 1, flag, 1])
+    return runs
+
+
+@pytest.mark.parametrize("block", [3, 1 << 20])
+def test_offset_runs_do_not_depend_on_blocks(spark, block):
+    rnd = random.Random(5)
+    rows = {p: [(o, rnd.random() < share) for o in sorted(rnd.sample(range(200), 90))]
+            for p, share in enumerate((0.5, 0.05, 0.95, 0, 1))}
+    frame = spark.createDataFrame([("t", p, o, d) for p, own in rows.items() for o, d in own],
+                                  "topic string, partition int, offset long, done boolean")
+    got = records.offset_runs(frame, block).collect()
+    assert sorted(tuple(r)[1:] for r in got) == sorted((p, *run) for p, own in rows.items() for run in runs_of(own))
+
+
+def test_rebuild_offset_commits(spark, case, scratch):
+    folder, m = case
+    stored, per = {s["id"] for s in m.store()}, defaultdict(list)
+    for r in m.positions():
+        per[(r["topic"], r["partition"])].append((r["offset"], not r["clean"] or r["id"] in stored))
+    want = {(*k, run[0]): tuple(run[1:]) for k, own in per.items() for run in runs_of(sorted(own))}
+    got = batch.rebuild_offset_commits(spark, folder, f"{scratch}/log")
+    assert got.columns == ["topic", "partition", "start_offset", "end_offset", "done", "records"]
+    assert once(got.collect(), 3) == want
+    commits = {(r["topic"], r["partition"]): r["offset"] for r in spark.read.parquet(f"{scratch}/log").collect()}
+    assert commits == {k: next((o for o, d in sorted(own) if not d), max(own)[0] + 1) if not min(own)[1] else
+                       runs_of(sorted(own))[0][1] for k, own in per.items()}
+
+
+def one_slip(word):
+    """All strings one slip away, with any letter that the made-up words use."""
+    letters = "abcdefghijklmnopqrstuvwxyz'-\u00e9"
+    cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
+    return ({a + b[1:] for a, b in cuts if b} | {a + b[1] + b[0] + b[2:] for a, b in cuts if len(b) > 1}
+            | {a + c + b[1:] for a, b in cuts if b for c in letters} | {a + c + b for a, b in cuts for c in letters})
+
+
+def test_suggest_corrections(spark):
+    known = {"their": 90, "three": 50, "there": 40, "a": 5, "at": 5, "caf\u00e9": 1, "aab": 3, "aba": 3}
+    words = ["thier", "thre", "tehir", "thxxr", "their", "b", "ta", "cafe", "aa", "thee", "ab", "x", "baa"]
+    frame = corrections.suggest_corrections(spark.createDataFrame([(w, 1) for w in words], "word string, count long"),
+                                            spark.createDataFrame(list(known.items()), "word string, weight long"))
+    want = {w: min(((-known[k], k) for k in one_slip(w) & set(known)), default=(0, None))[1] for w in words if w not in known}
+    assert {r["word"]: r["suggestion"] for r in frame.collect()} == want
+    assert (want["thier"], want["thre"], want["tehir"], want["thxxr"]) == ("their", "three", "their", None)
+
+
+def test_suggest_word_corrections(spark, case):
+    folder, m = case
+    known = Counter()
+    for r in table(folder, "pos_lexicon"):
+        if r["word"] is not None:
+            known[r["word"].lower()] += r["freq"] or 0
+    want = {(w,): (n, min(((-known[k], k) for k in one_slip(w) & set(known)), default=(0, None))[1])
+            for w, n in m.word_count().items() if w not in known}
+    got = batch.suggest_word_corrections(spark, folder)
+    assert got.columns == ["word", "count", "suggestion"] and once(got.collect()) == want
