@@ -26,10 +26,9 @@ from scrubline.runtime import materialize
 
 #: How byte-level vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces up to this share of a sequence count as small.
-SMALL_SHARE = 8
-#: Groups of large lengths; within a group all lengths count as the largest.
-GROUPS = 256
+#: Plans to choose from: pieces up to this share of a sequence count as small, and
+#: so many groups of large lengths; within a group all lengths count as the largest.
+SCHEMES = ((8, 256), (4, 1024), (2, 256))
 #: Parts into which the pieces of one length are dealt to be numbered.
 DEALS = 1024
 
@@ -129,10 +128,17 @@ def _fullest(sizes: list[int], left: list[int], capacity: int) -> dict[int, int]
     return chosen
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, groups: int = GROUPS) -> tuple[pd.DataFrame, int]:
-    """Places for ``counts[length]`` pieces of each length, and the number of sequences."""
+def plan_sequences(counts: dict[int, int], capacity: int) -> tuple[pd.DataFrame, int]:
+    """Places for ``counts[length]`` pieces of each length, and the number of
+    sequences: the plan of ``SCHEMES`` that needs fewest."""
+    plan = min((_plan_by_groups(counts, capacity, *scheme) for scheme in SCHEMES), key=lambda plan: plan.sequences)
+    table = pd.DataFrame(plan.rows, columns=["length", "first", "bins", "copies", "sequence", "offset"])
+    return table.sort_values(["length", "first"], ignore_index=True), plan.sequences
+
+
+def _plan_by_groups(counts: dict[int, int], capacity: int, small_share: int, groups: int) -> _Plan:
     plan = _Plan({n: c for n, c in counts.items() if c}, capacity)
-    large = sorted((n for n in plan.left if n * SMALL_SHARE > capacity), reverse=True)
+    large = sorted((n for n in plan.left if n * small_share > capacity), reverse=True)
     share = sum(plan.left[n] for n in large) / groups
     members: list[list[int]] = []
     filled = share
@@ -160,7 +166,7 @@ def plan_sequences(counts: dict[int, int], capacity: int, groups: int = GROUPS)
             left[g] -= bins
         for run, used in parts:
             plan.close(run, used)
-    for length in sorted((n for n in plan.left if n * SMALL_SHARE <= capacity), reverse=True):
+    for length in sorted((n for n in plan.left if n * small_share <= capacity), reverse=True):
         while plan.left[length]:
             room = next((r for r in range(length, capacity) if plan.open.get(r)), capacity)
             copies = min(room // length, plan.left[length])
@@ -176,15 +182,15 @@ def plan_sequences(counts: dict[int, int], capacity: int, groups: int = GROUPS)
                 plan.close(rest, copies * length)
             else:
                 plan.close(rest, used)
-    table = pd.DataFrame(plan.rows, columns=["length", "first", "bins", "copies", "sequence", "offset"])
-    return table.sort_values(["length", "first"], ignore_index=True), plan.sequences
+    return plan
 
 
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add sequence_id and offset to pieces with doc_id, piece and length.
 
     No sequence holds more than ``capacity``; offsets in a sequence run
-    gapless from 0.  Other columns pass through.  An empty table stays empty;
+    gapless from 0.  Other columns pass through; columns of these two names are
+    replaced.  An empty table stays empty;
     repeated rows are packed as pieces of their own.  Lengths must lie
     between 1 and ``capacity``."""
     dealt = pieces.withColumn("_deal", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(DEALS)))
@@ -208,4 +214,4 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     own = F.row_number().over(Window.partitionBy("length", "_deal").orderBy("doc_id", "piece")) - 1
     numbered = (dealt.withColumn("_own", own).join(before, ["length", "_deal"])
                 .withColumn("_place", place("length", F.col("_own") + F.coalesce("_before", F.lit(0)))))
-    return numbered.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    return numbered.select(*(c for c in pieces.columns if c not in ("sequence_id", "offset")), "_place.sequence_id", "_place.offset")

@@ -53,6 +53,26 @@ def test_packing_plan_places_every_piece_once():
         assert sequences <= 1.02 * -(-lengths.sum() // capacity)
 
 
+def test_packing_comes_close_to_the_lower_bound():
+    rng = np.random.default_rng(8)
+    lengths = np.clip(rng.lognormal(6, 0.9, 30_000).astype(int), 1, 1024)
+    _, sequences = packing.plan_sequences(dict(Counter(lengths.tolist())), 1024)
+    free = [0] * 1025  # plain best-fit decreasing, sequences by free room
+    for n in sorted(lengths.tolist(), reverse=True):
+        room = next((r for r in range(n, 1025) if free[r]), None)
+        if room is not None:
+            free[room] -= 1
+        free[(1024 if room is None else room) - n] += 1
+    assert sequences <= sum(free)
+
+
+def test_packing_replaces_columns_of_its_own_names(spark):
+    rows = spark.createDataFrame([(1, 0, 5, -1, "x"), (2, 0, 1020, -1, "y")], "doc_id long, piece int, length long, offset long, note string")
+    packed = packing.pack(rows)
+    assert packed.columns == ["doc_id", "piece", "length", "note", "sequence_id", "offset"]
+    assert {(r["doc_id"], r["offset"]) for r in packed.collect()} == {(1, 0), (2, 0)}
+
+
 def test_pack_documents(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
