@@ -2,8 +2,8 @@
 
 Texts are cut into words, and the distinct words of a batch are encoded
 together: words of equal length advance by one character at a time, the hashes
-of all substrings that end there are looked up among the sorted hashes of the
-pieces, and the best last piece is stored as a back pointer.
+of the substrings that start there are looked up among the sorted hashes of the
+pieces until no piece begins so, and the best last piece is stored as a back pointer.
 
 Vocabularies made by byte-pair merging need one more condition.  A sequence of
 pieces is what merging gives exactly if merging would leave each two neighbours
@@ -16,25 +16,42 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.llm import ragged
+
 SPACE = "▁"
 #: Distinct words a Python worker remembers between batches.
 REMEMBERED = 500_000
+#: Texts whose new words are encoded together, in bytes (one text at least).
+BYTES_AT_ONCE = 4 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NONE = -1
+#: What a lookup gives for a text that is no piece, but with which pieces begin.
+_BEGINNING = -2
 #: Words that this process has encoded, by vocabulary; tasks of one worker share them.
 _process_words: dict[bytes, dict[str, bytes]] = {}
-_SLOT_BITS = 20
+#: Likewise the verdicts on pairs of neighbouring pieces: twice the pair's number plus the verdict.
+_process_pairs: dict[bytes, np.ndarray] = {}
+_SLOT_BITS = 19
+_SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _LETTER_MARK = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ɏ])(?=[.,])")
 
 
-def _slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - _SLOT_BITS)
+def _slot(spread: np.ndarray) -> np.ndarray:
+    return (spread >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+
+def _hash(text: str) -> int:
+    value = 0
+    for c in text:
+        value = (value * int(_BASE) + ord(c) + 1) % (1 << 64)
+    return value
 
 
 def _merge(word: str, rank: dict[str, int]) -> list[tuple[str, str | None, str | None]]:
@@ -66,16 +83,24 @@ class Vocabulary:
     space_mark: int
     remembered: dict[str, bytes] = field(default_factory=dict)
     spelled: np.ndarray = field(init=False)
-    present: np.ndarray = field(init=False)
     mark_after_letter: bool = field(init=False)
 
     def __post_init__(self):
-        self.present = np.zeros(1 << _SLOT_BITS, bool)  # sorts out most hashes that are no piece's
-        self.present[_slot(self.keys)] = True
         self.mark_after_letter = any(_LETTER_MARK.search(p) for p in self.pieces)
         self.spelled = np.array([p.encode() for p in self.pieces], object)
         self.spelled[self.bytes_at:self.bytes_at + 256] = [bytes([b]) for b in range(256)]
 
+    @cached_property
+    def first(self) -> np.ndarray:
+        """Where each slot's keys begin among the sorted ones.  Made where it is
+        needed, as are the verdicts, so that neither travels with the tasks."""
+        return np.searchsorted(_slot(self.keys), np.arange((1 << _SLOT_BITS) + 1)).astype(np.int32)
+
+    @cached_property
+    def judged(self) -> np.ndarray:
+        """Verdicts on pairs of pieces, by slot; shared by the tasks of a process."""
+        return _process_pairs.setdefault(self.keys.tobytes(), np.full(1 << _SLOT_BITS, -1))
+
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
         """Read a byte-pair model with byte fallback, identity normalization
@@ -106,30 +131,45 @@ class Vocabulary:
         hashes, lengths = np.zeros(size + 1, np.uint64), np.ones(size + 1, np.int64)
         for i in words:
             lengths[i] = len(pieces[i])
-            value = 0
-            for c in pieces[i]:
-                value = (value * int(_BASE) + ord(c) + 1) % (1 << 64)
-            hashes[i] = value
-        usable_ids = np.array(usable)
-        sort = np.argsort(hashes[usable_ids])
-        return cls(pieces, next(i for i in range(size) if model.is_byte(i)), size, hashes[usable_ids][sort], usable_ids[sort],
+            hashes[i] = _hash(pieces[i])
+        found = {pieces[i][:n]: _BEGINNING for i in usable for n in range(1, len(pieces[i]))} | {pieces[i]: i for i in usable}
+        keys = np.array([_hash(text) for text in found], np.uint64) * _SPREAD
+        sort = np.argsort(keys)
+        return cls(pieces, next(i for i in range(size) if model.is_byte(i)), size, keys[sort], np.array(list(found.values()))[sort],
                    rank, halves, hashes, lengths, runs, number[SPACE])
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Pieces with these hashes, or -1."""
-        out = np.full(len(hashes), _NONE)
-        likely = np.flatnonzero(self.present[_slot(hashes)])
-        some = hashes[likely]
-        at = np.minimum(np.searchsorted(self.keys, some), len(self.keys) - 1)
-        out[likely] = np.where(self.keys[at] == some, self.ids[at], _NONE)
+        """Pieces with these hashes, or -2 for the beginning of a piece, else -1."""
+        spread = hashes * _SPREAD
+        slots = _slot(spread)
+        at, end = self.first[slots], self.first[slots + 1]
+        out, left = np.full(len(hashes), _NONE), np.flatnonzero(at < end)
+        while len(left):
+            place = at[left]
+            same = self.keys[place] == spread[left]
+            out[left[same]] = self.ids[place[same]]
+            left = left[~same]
+            at[left] += 1
+            left = left[at[left] < end[left]]
         return out
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether merging leaves each pair of neighbouring pieces apart.
+        """Whether merging leaves each pair of neighbouring pieces apart."""
+        pairs = left * (len(self.rank) + 1) + right
+        slots = _slot(pairs.astype(np.uint64) * _SPREAD)
+        known = self.judged[slots]
+        new = np.flatnonzero(known >> 1 != pairs)
+        if len(new):
+            fresh, back = np.unique(pairs[new], return_inverse=True)
+            known[new] = (2 * fresh + self._judge(fresh))[back]
+            self.judged[slots[new]] = known[new]
+        return (known & 1).astype(bool)
+
+    def _judge(self, pairs: np.ndarray) -> np.ndarray:
+        """``stay_apart`` for numbered pairs.
 
         Undoes the merges of both pieces from the latest on; the parts that then
         touch would have merged if their union comes before the merge undone."""
-        pairs, back = np.unique(left * (len(self.rank) + 1) + right, return_inverse=True)
         a, b = np.divmod(pairs, len(self.rank) + 1)
         apart = np.ones(len(pairs), bool)
         limit = np.full(len(pairs), np.iinfo(np.int64).max)
@@ -147,26 +187,33 @@ class Vocabulary:
             a[open_] = np.where(first, self.halves[x, 1], x)
             b[open_] = np.where(first, y, self.halves[y, 0])
             open_ = open_[(a[open_] != self.unknown) & (b[open_] != self.unknown)]
-        return apart[back]
+        return apart
 
     def _encode_equal(self, words: list[str]) -> list[bytes]:
         """Piece ids, as 32-bit integers, of words of one length."""
         size = len(words[0])
         chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(words), size)
-        sums = np.zeros((len(words), size + 1), np.uint64)
-        powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(self.lengths.max(), _BASE)]))
-        for i in range(size):
-            sums[:, i + 1] = sums[:, i] * _BASE + chars[:, i] + np.uint64(1)
-        last = np.full((len(words), size + 1), _NONE)
-        for end in range(1, size + 1):
-            for start in range(max(0, end - int(self.lengths.max())), end):
-                piece = self.find(sums[:, end] - sums[:, start] * powers[end - start])
+        chars = np.ascontiguousarray(chars.T).astype(np.uint64) + np.uint64(1)
+        last, longest = np.full((size + 1, len(words)), _NONE), int(self.lengths.max())
+        for start in range(size):
+            rows, sums = np.arange(len(words)), np.zeros(len(words), np.uint64)
+            for end in range(start + 1, min(size, start + longest) + 1):
+                sums = sums * _BASE + chars[end - 1, rows]
+                piece = self.find(sums)
+                fits = piece >= 0
                 if end - start == 1:
-                    piece = np.where(piece < 0, self.unknown, piece)
-                rows = np.flatnonzero((piece >= 0) & (last[:, end] < 0) & ((last[:, start] >= 0) | (start == 0)))
-                if start and len(rows):
-                    rows = rows[self.stay_apart(last[rows, start], piece[rows])]
-                last[rows, end] = piece[rows]
+                    fits, found = np.ones(len(rows), bool), np.where(piece < 0, self.unknown, piece)
+                else:
+                    found = piece
+                fits = np.flatnonzero(fits & (last[end, rows] < 0))
+                if start and len(fits):
+                    fits = fits[self.stay_apart(last[start, rows[fits]], found[fits])]
+                last[end, rows[fits]] = found[fits]
+                more = piece != _NONE
+                rows, sums = rows[more], sums[more]
+                if not len(rows):
+                    break
+        last = last.T
         at, rows = np.full(len(words), size), np.arange(len(words))
         back = np.full((len(words), size), _NONE, np.int32)
         for column in range(size - 1, -1, -1):
@@ -241,6 +288,7 @@ class Vocabulary:
         self.remembered[""] = b""
         self._learn(words - self.remembered.keys())
         known = self.remembered.__getitem__
+        del words
         return [np.frombuffer(self._spaced(own) if SPACE in own else b"".join(map(known, own)), np.int32) for own in split]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -255,13 +303,11 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary.remembered = _process_words.setdefault(vocabulary.keys.tobytes(), {})
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = vocabulary.encode([text or "" for text in part.column("text").to_pylist()])
-                offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(
-                    pa.array(offsets), pa.array(np.concatenate(ids)))], ["doc_id", "ids"])
+        for part, _, _ in ragged.slices(batches, size=BYTES_AT_ONCE):
+            ids = vocabulary.encode([text or "" for text in part.column("text").to_pylist()])
+            offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(
+                pa.array(offsets), pa.array(np.concatenate(ids)))], ["doc_id", "ids"])
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
