@@ -10,13 +10,13 @@ decoded with the Viterbi algorithm, so a word's tag depends on its neighbours
 
 Spark counts; the driver holds tags x tags transitions and a bounded number of
 words and endings.  The model travels to the tasks once, inside the pickled
-decoding function; decoding runs per Arrow batch with numpy inside
-``mapInPandas``.
+decoding function; decoding runs per Arrow batch with numpy inside a pandas
+function.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -37,73 +37,73 @@ OPEN_TAGS = (*P.CONTENT_TAGS, "RB")
 
 
 def viterbi_decoder(tags, log_start, log_trans, log_emit, log_unknown, log_endings=None, chunk: int = 512,
-                    slots: int = 131072):
+                    slots: int = 1_000_000):
     """A function [words, ...] -> [tags, ...] (Viterbi, most likely tags).
 
-    Messages are decoded together: sorted by length and cut into chunks of
-    at most ``chunk`` messages and ``slots`` padded word positions; each
-    chunk advances one position per numpy step over a [messages, tags, tags]
-    array.  The returned closure refers to numpy only, so Spark ships it to
-    Python workers by value."""
+    Messages are decoded together, about ``slots`` words at a time: all that are
+    long enough advance by one position, ``chunk`` messages per numpy step over a
+    [messages, tags, tags] array.  A long message costs the others nothing.
+    The returned closure refers to numpy only, so Spark ships it to Python workers
+    by value."""
     n_tags = len(tags)
     # [next, previous]: the maximum runs over the last, contiguous axis.
     trans_next_prev = np.ascontiguousarray(log_trans.T)
 
     tag_names = np.array(tags, dtype=object)
-    endings = log_endings or {}
+    # Emissions are rows of one table: words, endings, and last what nothing tells about.
+    table = np.array([*log_emit.values(), *(log_endings or {}).values(), log_unknown])
+    known = {word: row for row, word in enumerate(log_emit)}
+    endings = {ending: row for row, ending in enumerate(log_endings or {}, len(known))}
     longest_ending = max(map(len, endings), default=0)
 
     def emission(word):
         word = word.lower()
-        if word in log_emit:
-            return log_emit[word]
+        if word in known:
+            return known[word]
         for size in range(min(longest_ending, len(word)), 0, -1):
             if word[-size:] in endings:
                 return endings[word[-size:]]
-        return log_unknown
+        return -1
 
     def decode_chunk(chunk_words):
-        lengths = np.array([len(w) for w in chunk_words])
-        b, longest = len(chunk_words), int(lengths.max())
-        if longest == 0:
-            return [[] for _ in chunk_words]
-        emit = np.zeros((b, longest, n_tags))
-        flat = [w for words in chunk_words for w in words]
-        emit[np.repeat(np.arange(b), lengths), np.concatenate([np.arange(n) for n in lengths])] = \
-            np.stack([emission(w) for w in flat])
-        score = log_start + emit[:, 0]
-        back = np.zeros((longest, b, n_tags), dtype=np.int16)
-        for i in range(1, longest):
-            cand = score[:, None, :] + trans_next_prev[None, :, :]
-            best = cand.argmax(axis=2)
-            back[i] = best
-            step = np.take_along_axis(cand, best[:, :, None], 2)[:, :, 0] + emit[:, i]
-            score = np.where((lengths > i)[:, None], step, score)
-        # Walk back all messages at once; a message's walk starts at its own
-        # last position (its score stopped changing there).
-        rows = np.arange(b)
-        k = score.argmax(axis=1)
-        path = np.zeros((b, longest), dtype=np.int16)
+        lengths = np.array([len(words) for words in chunk_words])
+        longest = int(lengths[0])
+        starts = np.cumsum(lengths) - lengths
+        words = np.array([emission(w) for words in chunk_words for w in words], dtype=np.int64)
+        # Longest first, so the messages that reach a position are the first ones.
+        reach = np.searchsorted(-lengths, -np.arange(longest))
+        score = np.tile(log_start, (len(lengths), 1))
+        back = []
+        for i, n in enumerate(reach):
+            if i > 0:
+                back.append(np.empty((n, n_tags), dtype=np.int16))
+                for k in range(0, n, chunk):
+                    part = slice(k, min(k + chunk, n))
+                    cand = score[part, None, :] + trans_next_prev
+                    back[-1][part] = cand.argmax(axis=2)
+                    score[part] = cand.max(axis=2)
+            score[:n] += table[words[starts[:n] + i]]
+        # Walk back all messages at once, each from its own last position.
+        tag = score.argmax(axis=1)
+        path = np.empty(len(words), dtype=np.int16)
         for i in range(longest - 1, -1, -1):
-            path[:, i] = k
+            n = reach[i]
+            path[starts[:n] + i] = tag[:n]
             if i > 0:
-                k = np.where(lengths > i, back[i, rows, k], k)
-        return [tag_names[path[j, :n]].tolist() for j, n in enumerate(lengths)]
+                tag[:n] = back[i - 1][np.arange(n), tag[:n]]
+        return [tag_names[path[s:s + n]].tolist() for s, n in zip(starts, lengths)]
 
     def decode_many(messages):
-        order = sorted(range(len(messages)), key=lambda m: len(messages[m]))
+        order = sorted(range(len(messages)), key=lambda m: -len(messages[m]))
         result = [None] * len(messages)
-        ids = []
-        for m in order:
-            # Sorted ascending, so the newest message is the chunk's longest.
-            if ids and (len(ids) >= chunk or (len(ids) + 1) * len(messages[m]) > slots):
+        ids, size = [], 0
+        for place, m in enumerate(order, 1):
+            ids.append(m)
+            size += len(messages[m])
+            if size >= slots or place == len(order):
                 for i, tagged in zip(ids, decode_chunk([messages[i] for i in ids])):
                     result[i] = tagged
-                ids = []
-            ids.append(m)
-        if ids:
-            for i, tagged in zip(ids, decode_chunk([messages[i] for i in ids])):
-                result[i] = tagged
+                ids, size = [], 0
         return result
 
     return decode_many
@@ -187,23 +187,15 @@ def tag_in_context(texts: DataFrame, tagger: HiddenMarkovTagger,
                    key_cols: Sequence[str], text_col: str = "text") -> DataFrame:
     """One row per word: key..., position (0-based), word, tag, with the
     message decoded as a whole.  Words are split on single spaces."""
-    key_cols = list(key_cols)
     # The decoder closure travels inside the pickled function; PySpark ships
     # a command of more than 1 MB as a broadcast variable by itself.
     viterbi = tagger.decoder()
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema.fields
-                        if f.name in key_cols] + ["position int", "word string", "tag string"])
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            texts = pdf[text_col].fillna("").tolist()
-            messages = [[x for x in t.split(" ") if x] for t in texts]
-            tagged = viterbi(messages)
-            lengths = [len(m) for m in messages]
-            cols = {k: np.repeat(pdf[k].to_numpy(dtype=object), lengths) for k in key_cols}
-            position = np.concatenate([np.arange(n, dtype="int32") for n in lengths]) if messages else []
-            yield pd.DataFrame({**cols, "position": pd.array(position, dtype="int32"),
-                                "word": [w for m in messages for w in m],
-                                "tag": [t for m in tagged for t in m]})
-
-    return texts.select(*key_cols, text_col).mapInPandas(decode, schema)
+
+    @F.pandas_udf("array<string>")
+    def decode(texts: pd.Series) -> pd.Series:
+        return pd.Series(viterbi([[x for x in t.split(" ") if x] for t in texts.fillna("")]), dtype=object)
+
+    # Only texts and tags pass through Python; Spark pairs them and makes the rows.
+    tagged = texts.select(*key_cols, F.array_remove(F.split(text_col, " "), "").alias("word"), decode(text_col).alias("tag"))
+    return tagged.select(*key_cols, F.posexplode(F.arrays_zip("word", "tag")).alias("position", "_w")).select(
+        *key_cols, "position", "_w.word", "_w.tag")

@@ -28,6 +28,20 @@ def test_viterbi_equals_brute_force():
     assert hmm.decode([]) == []
 
 
+def test_messages_decoded_together_get_the_tags_they_get_alone():
+    rng = np.random.default_rng(8)
+    log_emit = {w: np.log(rng.dirichlet(np.ones(3))) for w in "xyz"}
+    model = (["A", "B", "C"], np.log(rng.dirichlet(np.ones(3))), np.log(rng.dirichlet(np.ones(3), 3)), log_emit, np.zeros(3))
+    messages = [list(rng.choice([*"xyzw"], size=n)) for n in (3, 0, 200, 1, 7, 7, 2, 40)]
+    alone = [CT.viterbi_decoder(*model)([m])[0] for m in messages]
+    assert CT.viterbi_decoder(*model)(messages) == CT.viterbi_decoder(*model, chunk=2, slots=9)(messages) == alone
+
+
+def test_only_texts_and_tags_pass_through_python(spark):
+    plan = batch.tag_with_context_model(spark, os.path.join(DATA, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "MapInPandas" not in plan
+
+
 def test_tags_follow_context(spark):
     lex = spark.createDataFrame(
         [("to", "TO", 50), ("the", "DT", 60), ("book", "NN", 5), ("book", "VB", 5), ("want", "VBP", 9),
