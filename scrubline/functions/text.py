@@ -72,7 +72,7 @@ def keep_plain_words(c: Column | str, word: str = P.PLAIN_WORD) -> Column:
     with one space, as the live job's cleaner produces it.
     """
     c = spaces_to_blanks(c)
-    kept = F.regexp_extract_all(c, F.lit("(?<![^ ])" + word + "(?![^ ])"), 0)
+    kept = F.filter(F.split(c, " "), lambda t: t.rlike(r"\A" + word + r"\z"))
     first_kept = c.rlike(r"\A *" + word + r"(?: |\z)")
     joined = F.array_join(kept, " ")
     return F.when(first_kept | (F.size(kept) == 0), joined).otherwise(F.concat(F.lit(" "), joined))
@@ -88,7 +88,7 @@ def remove_noise(c: Column | str) -> Column:
     c = lowercase(c)
     c = remove_urls(c)
     c = remove_mentions(c)
-    c = F.regexp_replace(c, P.PUNCTUATION_CLASS[:-1] + P.DIGIT_CLASS + "]", "")
+    c = F.regexp_replace(c, P.PUNCTUATION_CLASS[:-1] + P.DIGIT_CLASS + "]+", "")
     return keep_plain_words(c)
 
 
@@ -105,9 +105,14 @@ def apply_abbreviation_rules(
 
 
 def expand_abbreviations(
-    c: Column | str, rules: Sequence[tuple[str, str, str]] = P.ABBREVIATION_RULES
+    c: Column | str, rules: Sequence[tuple[str, str, str]] = P.ABBREVIATION_RULES, after_noise: bool = False
 ) -> Column:
-    """The second cleaner: lower-case, rewrite chat abbreviations, trim."""
+    """The second cleaner: lower-case, rewrite chat abbreviations, trim.
+
+    ``after_noise`` says that ``remove_noise`` made the text.  It holds only words
+    of three or more letters a-z then, which plain patterns find faster."""
+    if after_noise:
+        return strip_whitespace(apply_abbreviation_rules(c, _REACHABLE_AFTER_NOISE, "[a-z]"))
     return strip_whitespace(apply_abbreviation_rules(lowercase(c), rules))
 
 

@@ -174,3 +174,11 @@ def test_sample_ignores_partitioning(spark):
     c = {r[0] for r in bernoulli_sample(df, "id", 0.01, 8).collect()}
     assert a == b and a != c
     assert abs(len(a) - 200) <= 5 * (0.0099 * 20000) ** 0.5 + 1
+
+
+def test_abbreviations_after_noise(spark):
+    """The texts are made up for the test."""
+    texts = ["Thats COOOL, dont start; wtfrt ive", "rt part nooo r u ok", "wth sux cooo cant@x wont!", "a rt", "", "  start  the art", None]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").select(T.remove_noise("text").alias("text"))
+    rows = df.select(T.expand_abbreviations("text").alias("a"), T.expand_abbreviations("text", after_noise=True).alias("b")).collect()
+    assert [r["a"] for r in rows] == [r["b"] for r in rows]
