@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubline.functions import patterns as P
+from scrubline.operators.joins import broadcast_if_small
 
 #: Words and endings that the model holds, the most frequent first.
 MOST_ENTRIES = 100_000
@@ -37,18 +38,15 @@ OPEN_TAGS = (*P.CONTENT_TAGS, "RB")
 
 
 def viterbi_decoder(tags, log_start, log_trans, log_emit, log_unknown, log_endings=None, chunk: int = 512,
-                    slots: int = 1_000_000):
+                    slots: int = 200_000):
     """A function [words, ...] -> [tags, ...] (Viterbi, most likely tags).
 
     Messages are decoded together, about ``slots`` words at a time: all that are
-    long enough advance by one position, ``chunk`` messages per numpy step over a
-    [messages, tags, tags] array.  A long message costs the others nothing.
+    long enough advance by one position, ``chunk`` messages per numpy step.  Only the
+    scores are kept on the way; the best previous tag is looked for on the way back,
+    for the tags of the best path alone.  A long message costs the others nothing.
     The returned closure refers to numpy only, so Spark ships it to Python workers
     by value."""
-    n_tags = len(tags)
-    # [next, previous]: the maximum runs over the last, contiguous axis.
-    trans_next_prev = np.ascontiguousarray(log_trans.T)
-
     tag_names = np.array(tags, dtype=object)
     # Emissions are rows of one table: words, endings, and last what nothing tells about.
     table = np.array([*log_emit.values(), *(log_endings or {}).values(), log_unknown])
@@ -65,6 +63,17 @@ def viterbi_decoder(tags, log_start, log_trans, log_emit, log_unknown, log_endin
                 return endings[word[-size:]]
         return -1
 
+    def advance(score):
+        """[previous tag, message] -> [next tag, message]: the best score on the way there."""
+        if score.shape[1] < 16:
+            return (score[:, None] + log_trans[:, :, None]).max(axis=0)
+        best = score[0] + log_trans[0][:, None]
+        way = np.empty_like(best)
+        for previous in range(1, len(score)):
+            np.add(score[previous], log_trans[previous][:, None], out=way)
+            np.maximum(best, way, out=best)
+        return best
+
     def decode_chunk(chunk_words):
         lengths = np.array([len(words) for words in chunk_words])
         longest = int(lengths[0])
@@ -72,25 +81,23 @@ def viterbi_decoder(tags, log_start, log_trans, log_emit, log_unknown, log_endin
         words = np.array([emission(w) for words in chunk_words for w in words], dtype=np.int64)
         # Longest first, so the messages that reach a position are the first ones.
         reach = np.searchsorted(-lengths, -np.arange(longest))
-        score = np.tile(log_start, (len(lengths), 1))
-        back = []
+        score = np.tile(log_start[:, None], len(lengths))
+        passed = []
         for i, n in enumerate(reach):
             if i > 0:
-                back.append(np.empty((n, n_tags), dtype=np.int16))
+                passed.append(score[:, :n].copy())
                 for k in range(0, n, chunk):
                     part = slice(k, min(k + chunk, n))
-                    cand = score[part, None, :] + trans_next_prev
-                    back[-1][part] = cand.argmax(axis=2)
-                    score[part] = cand.max(axis=2)
-            score[:n] += table[words[starts[:n] + i]]
+                    score[:, part] = advance(passed[-1][:, part])
+            score[:, :n] += table[words[starts[:n] + i]].T
         # Walk back all messages at once, each from its own last position.
-        tag = score.argmax(axis=1)
+        tag = score.argmax(axis=0)
         path = np.empty(len(words), dtype=np.int16)
         for i in range(longest - 1, -1, -1):
             n = reach[i]
             path[starts[:n] + i] = tag[:n]
             if i > 0:
-                tag[:n] = back[i - 1][np.arange(n), tag[:n]]
+                tag[:n] = (passed[i - 1] + log_trans[:, tag[:n]]).argmax(axis=0)
         return [tag_names[path[s:s + n]].tolist() for s, n in zip(starts, lengths)]
 
     def decode_many(messages):
@@ -199,3 +206,33 @@ def tag_in_context(texts: DataFrame, tagger: HiddenMarkovTagger,
     tagged = texts.select(*key_cols, F.array_remove(F.split(text_col, " "), "").alias("word"), decode(text_col).alias("tag"))
     return tagged.select(*key_cols, F.posexplode(F.arrays_zip("word", "tag")).alias("position", "_w")).select(
         *key_cols, "position", "_w.word", "_w.tag")
+
+
+def lemmatize_in_context(texts: DataFrame, tagger: HiddenMarkovTagger, lemmas: DataFrame, key_cols: Sequence[str],
+                         text_col: str = "text", most_lemmas: int = MOST_ENTRIES) -> DataFrame:
+    """Replace every word by its lemma (``lemmas``: word, pos, lemma; one row per word
+    and pos): the verb's where the word's tag in context contains a 'v', else the
+    noun's.  Words without one stay.  ``key_cols`` is a unique key of ``texts``.
+
+    A dictionary of at most ``most_lemmas`` rows travels with the tagger, so texts
+    are rewritten where they are.  With a larger one, words are joined and regrouped."""
+    lemmas = lemmas.where("word is not null and pos in ('n', 'v')").select("word", "pos", "lemma")
+    rows = lemmas.limit(most_lemmas + 1).collect()
+    if len(rows) > most_lemmas:
+        pos = F.when(F.lower("tag").contains("v"), "v").otherwise("n")
+        tagged = tag_in_context(texts, tagger, key_cols, text_col).withColumn("pos", pos)
+        entry = F.struct("position", F.coalesce("lemma", "word").alias("w"))
+        return (tagged.join(broadcast_if_small(lemmas), ["word", "pos"], "left").groupBy(*key_cols)
+                .agg(F.array_sort(F.collect_list(entry)).alias("_e"))
+                .select(*key_cols, F.array_join(F.transform("_e", lambda e: e["w"]), " ").alias(text_col)))
+    nouns, verbs = ({r["word"]: r["lemma"] for r in rows if r["pos"] == pos} for pos in "nv")
+    by_tag = {t: verbs if "v" in t.lower() else nouns for t in tagger.tags}
+    viterbi = tagger.decoder()
+
+    @F.pandas_udf("string")
+    def lemmatized(texts: pd.Series) -> pd.Series:
+        messages = [[x for x in t.split(" ") if x] for t in texts.fillna("")]
+        return pd.Series([" ".join([by_tag[t].get(w, w) for w, t in zip(words, tags)])
+                          for words, tags in zip(messages, viterbi(messages))], dtype=object)
+
+    return texts.select(*key_cols, lemmatized(text_col).alias(text_col))

@@ -37,6 +37,35 @@ def test_messages_decoded_together_get_the_tags_they_get_alone():
     assert CT.viterbi_decoder(*model)(messages) == CT.viterbi_decoder(*model, chunk=2, slots=9)(messages) == alone
 
 
+def test_decoding_keeps_scores_only():
+    """Looking for the best previous tag of every tag took most of the time."""
+    class Counted(np.ndarray):
+        searched = 0
+
+        def argmax(self, *args, **kwargs):
+            Counted.searched += self.size
+            return np.asarray(self).argmax(*args, **kwargs)
+    tags = [*"ABCDEFGH"]
+    rng = np.random.default_rng(9)
+    decode = CT.viterbi_decoder(tags, np.log(rng.dirichlet(np.ones(8))).view(Counted), np.log(rng.dirichlet(np.ones(8), 8)).view(Counted),
+                                {"x": np.zeros(8)}, np.zeros(8))
+    messages = [["x"] * 10] * 50
+    assert len(decode(messages)) == 50
+    assert Counted.searched <= 50 * 10 * len(tags)
+
+
+def test_lemmas_in_context_need_no_regrouping(spark):
+    tagger = CT.HiddenMarkovTagger(["NN", "VB"], np.log([0.9, 0.1]), np.log([[0.2, 0.8], [0.9, 0.1]]), {}, np.zeros(2))
+    lemmas = spark.createDataFrame([("saw", "v", "see"), ("saw", "n", "saw"), ("dogs", "n", "dog"), ("dogs", "v", "dogged"),
+                                    (None, "n", "x"), ("cat", "r", "y")], "word string, pos string, lemma string")
+    texts = spark.createDataFrame([(1, "dogs saw dogs"), (2, "cat"), (3, "saw saw")], "id int, text string")
+    carried = CT.lemmatize_in_context(texts, tagger, lemmas, ["id"])
+    joined = CT.lemmatize_in_context(texts, tagger, lemmas, ["id"], most_lemmas=1)
+    want = {1: "dog see dog", 2: "cat", 3: "saw see"}
+    assert dict(carried.collect()) == dict(joined.collect()) == want
+    assert "Exchange" not in carried._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_texts_and_tags_pass_through_python(spark):
     plan = batch.tag_with_context_model(spark, os.path.join(DATA, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan and "MapInPandas" not in plan
