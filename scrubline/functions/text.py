@@ -186,22 +186,34 @@ _REACHABLE_AFTER_NOISE = tuple(
 )
 
 
+def _expand_plain_words(words: Column) -> Column:
+    """The abbreviation rules over an array of words of three or more letters a-z,
+    as one text with blanks between and around the words.
+
+    Every word has a blank of its own on both sides, so a whole word is found by
+    plain string search, which is much faster than a pattern."""
+    x = F.concat(F.lit(" "), F.array_join(words, "  "), F.lit(" "))
+    for body, scope, replacement in _REACHABLE_AFTER_NOISE:
+        before, after = {"word": (" ", " "), "any": ("", ""), "end": ("", " ")}[scope]
+        found, new = before + body + after, before + replacement.replace(" ", "  ") + after
+        x = F.regexp_replace(x, found, new) if "+" in body else F.replace(x, F.lit(found), F.lit(new))
+    return x
+
+
 def clean_message_text(c: Column | str, stop_words: Iterable[str]) -> Column:
     """One cleaning pass, fused: equal to ``clean_pass`` for every input.
 
-    After noise removal the text holds only a-z words separated by spaces, and
-    every rewrite rule matches letters only, so word boundaries reduce to the
-    ASCII class [a-z], the trim step is subsumed by the final re-split, and
-    the unreachable rules are skipped.
+    After noise removal the text holds only a-z words, and every rewrite rule
+    matches letters only, so whole words are found between blanks, the trim step
+    is subsumed by the final re-split, and the unreachable rules are skipped.
     """
     words = sorted(set(stop_words))
     x = lowercase(c)
     x = remove_urls(x)
     x = remove_mentions(x)
-    x = spaces_to_blanks(F.regexp_replace(x, P.PUNCTUATION_CLASS[:-1] + P.DIGIT_CLASS + "]", ""))
+    x = spaces_to_blanks(F.regexp_replace(x, P.PUNCTUATION_CLASS[:-1] + P.DIGIT_CLASS + "]+", ""))
     kept = F.regexp_extract_all(x, F.lit("(?<![^ ])[a-z]{3,}(?![^ ])"), 0)
-    x = apply_abbreviation_rules(F.array_join(kept, " "), _REACHABLE_AFTER_NOISE, "[a-z]")
-    tokens = F.split(x, " ")
+    tokens = F.split(_expand_plain_words(kept), " ")
     if words:
         tokens = F.filter(tokens, lambda t: (t != "") & ~is_one_of(t, words))
     else:

@@ -15,9 +15,11 @@ def word_index(messages: DataFrame) -> DataFrame:
     words separated by blanks): word, id, occurrences, messages (how many hold
     the word) and weight, which grows with the occurrences and with the rarity
     of the word: occurrences * ln(all messages / messages)."""
-    words = messages.select("id", F.explode(F.split("text", " ")).alias("word"))
-    found = materialize(words.groupBy("word", "id").agg(F.count(F.lit(1)).alias("occurrences")), "word-index")
-    total = found.select("id").distinct().count()
+    words = messages.select("id", F.posexplode(F.split("text", " ")).alias("position", "word"))
+    found = materialize(words.groupBy("word", "id").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_if(F.col("position") == 0).alias("first")), "word-index")
+    # Each message has one first word.
+    total = found.agg(F.sum("first")).first()[0] or 0
     holding = found.groupBy("word").agg(F.count(F.lit(1)).alias("messages"))
     return found.join(broadcast_if_small(materialize(holding, "word-messages")), "word").select(
         "word", "id", "occurrences", "messages", (F.col("occurrences") * F.log(F.lit(float(total)) / F.col("messages"))).alias("weight"))

@@ -100,6 +100,12 @@ PIPELINE = [
 ]
 
 
+def test_fused_cleaning_needs_few_patterns(spark):
+    """Patterns that look for whole words took half of the cleaning's time."""
+    cleaned = spark.range(1).select(T.clean_message_text(F.col("id").cast("string"), ["the"]))
+    assert cleaned._jdf.queryExecution().analyzed().toString().split("\n")[0].count("regexp_replace(") <= 5
+
+
 def test_clean_pass_and_fused(spark):
     stop = M.load_stop(STOP)
     values = [p[0] for p in PIPELINE] + [None, "", "   "]
